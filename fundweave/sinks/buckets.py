@@ -1,0 +1,63 @@
+"""Hash-bucketed Parquet tables whose buckets are rewritten whole.
+
+A table is a folder partitioned by an integer ``bucket`` column.  ``rewrite`` replaces
+exactly the given buckets (dynamic partition overwrite) and leaves all others untouched,
+so an incremental job pays only for the buckets its changes touch.  Each rewritten bucket
+also gets one marker row, so a bucket whose rows all went away is emptied rather than
+left stale; readers never see marker rows.
+
+Rewriting a bucket from rows read out of the same bucket would read and overwrite one
+path in a single plan, so callers pass frames whose lineage is already cut (checkpoint).
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MARKER = "_marker"
+
+
+def bucket_of(columns: list[str] | list[Column], buckets: int) -> Column:
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+class BucketTable:
+    def __init__(self, spark: SparkSession, path: str, buckets: int):
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+
+    def _raw(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self, touched: list[int] | None = None) -> DataFrame | None:
+        """Rows of the given buckets (all buckets when None), with their ``bucket``."""
+        raw = self._raw()
+        if raw is None:
+            return None
+        if touched is not None:
+            raw = raw.where(F.col("bucket").isin(touched))
+        return raw.where(~F.col(MARKER)).drop(MARKER)
+
+    def rewrite(self, rows: DataFrame, touched: list[int]) -> None:
+        """Replace buckets ``touched`` with ``rows`` (which must carry ``bucket``)."""
+        if not touched:
+            return
+        data = rows.where(F.col("bucket").isin(touched)).withColumn(MARKER, F.lit(False))
+        markers = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+            *[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != "bucket"],
+            F.col("bucket"), F.lit(True).alias(MARKER))
+        (data.unionByName(markers)
+         .repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path))
+
+
+def touched_buckets(df: DataFrame, column: str = "bucket") -> list[int]:
+    """The distinct buckets of ``df``; at most the table's bucket count, so collected."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull())
+                  .distinct().collect())

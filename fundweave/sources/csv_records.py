@@ -3,8 +3,8 @@
 Rules: the first record is the header; double-quote quoting with doubled quotes; quoted
 cells may span lines and keep their line breaks exactly (LF or CRLF); records end with LF
 or CRLF; a leading byte-order mark is dropped; no footer; blank lines are not records;
-cells stay text and empty cells become NULL.  A record whose field count differs from its
-header's is flagged, not dropped, so callers decide whether the file or account fails.
+cells stay text and empty cells become NULL.  A header that repeats a name, or a record
+whose field count differs from its header's, is flagged, not dropped, so callers decide whether the file or account fails.
 
 Spark's CSV source was probed for this and falls short in one place that matters here:
 with line-ending detection on it rewrites a quoted CRLF to LF, and with an explicit
@@ -52,6 +52,8 @@ def parse_body(path: str, body) -> list[tuple]:
     if not rows:
         return [(path, 0, [], True, None)]
     header = rows[0]
+    if len(set(header)) != len(header):
+        return [(path, 0, header, False, "header repeats a column name")]
     out = [(path, 0, header, True, None)]
     width = len(header)
     for number, row in enumerate(rows[1:], start=1):
