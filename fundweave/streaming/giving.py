@@ -19,6 +19,7 @@ contact buckets it touched, with the same ``contact_giving`` code as the batch j
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,13 +139,21 @@ class DonorTableStream:
         for log, df in ((self.contacts, contacts), (self.gifts, gifts)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket", "batch").parquet(log.path))
-        held_contacts = self.spark.read.parquet(self.contacts.path).where(F.col("bucket").isin(touched))
-        held_gifts = self.spark.read.parquet(self.gifts.path).where(F.col("bucket").isin(touched))
+        held_contacts = self._read_log(self.contacts.path, contacts.schema, touched)
+        held_gifts = self._read_log(self.gifts.path, gifts.schema, touched)
         donors = (contact_giving(stg_contacts(held_contacts), stg_opportunities(held_gifts),
                                  self.as_of)
                   .withColumn("bucket", bucket_of(["contact_id"], self.buckets)))
         self.donors.rewrite(donors.checkpoint(), touched)
 
+    def _read_log(self, path: str, schema, touched: list[int]) -> DataFrame:
+        """The logged rows of the touched buckets; none yet when nothing was logged."""
+        try:
+            rows = self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return rows.where(F.col("bucket").isin(touched))
+
     def read(self) -> DataFrame:
         return self.donors.read().drop("bucket")
 

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fundweave.sources.tables import table_path
+
+
+def table_glob(name: str) -> str:
+    """File names of one table: ``name.parquet`` or ``name-<part>.parquet``."""
+    return f"{name}{{,-*}}.parquet"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: ``name.parquet`` itself or
-    any ``name*.parquet`` file added later, each file read once."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    """Stream the Parquet files of table ``name`` in ``folder``: ``name.parquet`` itself and
+    any ``name-<part>.parquet`` file added later, each file read once."""
+    pattern = table_glob(name)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder.rstrip("/")).schema
     reader = (spark.readStream.format("parquet").schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", pattern))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder.rstrip("/"))
