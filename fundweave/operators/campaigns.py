@@ -43,9 +43,15 @@ def pair_totals(gifts: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("pair_total")))
 
 
-def campaign_performance(campaigns: DataFrame, members: DataFrame, gifts: DataFrame) -> DataFrame:
-    """Per campaign group with at least one responder: donors, revenue, value and returns."""
-    pairs = pair_totals(gifts)
+def campaign_performance(campaigns: DataFrame, members: DataFrame, gifts: DataFrame,
+                         pairs: DataFrame | None = None) -> DataFrame:
+    """Per campaign group with at least one responder: donors, revenue, value and returns.
+
+    ``pairs`` is :func:`pair_totals` of ``gifts``.  It feeds three branches, and Catalyst
+    adds a different NOT NULL filter to each, so pass a persisted copy to read the gift
+    table once (the mart builder does); without it the gifts are read three times.
+    """
+    pairs = pair_totals(gifts) if pairs is None else pairs
     # Per contact id (NULL contact as one group): its won total.  The mean of these is the
     # historical lifetime value; the same aggregate, minus the NULL group, gives T(p).
     contact_totals = pairs.groupBy("contact_id").agg(F.sum("pair_total").alias("contact_total"))
@@ -55,11 +61,10 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, gifts: DataFr
     responders = (members.where(F.col("has_responded"))
                   .groupBy("campaign_id", "contact_id")
                   .agg(F.count(F.lit(1)).alias("n")))
-    known = contact_totals.where(F.col("contact_id").isNotNull())
-    tagged = pairs.where(F.col("contact_id").isNotNull() & F.col("campaign_id").isNotNull())
+    # NULL keys never match in these joins, so the NULL-contact group needs no filter.
     weighted = (responders
-                .join(known, "contact_id", "left")
-                .join(tagged, ["contact_id", "campaign_id"], "left")
+                .join(contact_totals, "contact_id", "left")
+                .join(pairs, ["contact_id", "campaign_id"], "left")
                 .groupBy("campaign_id")
                 .agg(F.count("contact_id").alias("donors_acquired"),
                      F.sum(F.col("n") * F.col("contact_total")).alias("revenue_once"),

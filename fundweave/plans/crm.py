@@ -8,6 +8,7 @@ with unchanged inputs gives the same rows; pass ``as_of`` to report on another d
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,10 +107,16 @@ def build_campaign_mart(spark: SparkSession, base_dir: str, root: str | None = N
                         views: dict | None = None) -> DataFrame:
     """Stage campaigns, members and gifts, compute the campaign mart, store it sorted."""
     views = views or publish_staging_views(spark, base_dir)
-    perf = camp.campaign_performance(views["stg_campaigns"], views["stg_campaign_members"],
-                                     views["stg_opportunities"])
-    return replace_table(camp.campaigns_by_ltv(perf), CAMPAIGN_MART,
-                         root or run_dir(spark, "crm"))
+    # The won-gift aggregate by (contact, campaign) feeds three branches of the mart; keep
+    # it (memory, then disk) for the build so the gift table is read once.
+    pairs = camp.pair_totals(views["stg_opportunities"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        perf = camp.campaign_performance(views["stg_campaigns"], views["stg_campaign_members"],
+                                         views["stg_opportunities"], pairs)
+        return replace_table(camp.campaigns_by_ltv(perf), CAMPAIGN_MART,
+                             root or run_dir(spark, "crm"))
+    finally:
+        pairs.unpersist()
 
 
 def build_models(spark: SparkSession, base_dir: str, as_of: str | None = None,
