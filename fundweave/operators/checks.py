@@ -60,3 +60,23 @@ def check_report(models: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     parts = [key_check_counts(name, df, key) for name, (df, key) in models.items()]
     return (reduce(DataFrame.unionByName, parts)
             .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+
+
+def email_key(email):
+    """Comparable form of an e-mail address: trimmed, lower-cased, ' at ' read as '@'."""
+    return F.regexp_replace(F.lower(F.trim(email)), r"\s+at\s+", "@")
+
+
+def shared_email_contacts(contacts: DataFrame, id_column: str = "contact_id",
+                          email_column: str = "email") -> DataFrame:
+    """Contact ids whose normalised e-mail is shared with another contact id.
+
+    One row per (email_key, contact_id) in a group of two or more distinct ids, with the
+    group size; groups are counted by aggregate and joined back, never gathered into lists.
+    """
+    keyed = (contacts.where(F.col(id_column).isNotNull() & F.col(email_column).isNotNull())
+             .select(email_key(F.col(email_column)).alias("email_key"),
+                     F.col(id_column).alias("contact_id"))
+             .where(F.col("email_key") != "").distinct())
+    sizes = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("n_contacts"))
+    return keyed.join(sizes.where(F.col("n_contacts") > 1), "email_key", "inner")

@@ -128,3 +128,23 @@ def frequency_band_summary(donors: DataFrame) -> DataFrame:
     return (donors.groupBy("donor_frequency_category")
             .agg(F.count(F.lit(1)).alias("contacts"),
                  F.coalesce(F.sum("lifetime_gift_count"), F.lit(0)).cast("bigint").alias("gifts")))
+
+
+def donor_retention_by_year(gifts: DataFrame) -> DataFrame:
+    """Per close year: donors with a won gift, how many gave again the next year, the rate.
+
+    Won gifts are first reduced to distinct (contact, year) pairs -- at most one row per
+    donor and year, combined map-side -- and the pairs are joined to themselves shifted by
+    one year, so no donor's gifts are ever paired with each other.
+    """
+    years = (won_gifts(gifts).where(F.col("contact_id").isNotNull())
+             .select("contact_id", F.year("close_date").alias("gift_year"))
+             .where(F.col("gift_year").isNotNull()).distinct())
+    following = years.select("contact_id", (F.col("gift_year") - 1).alias("gift_year"),
+                             F.lit(True).alias("gave_next_year"))
+    return (years.join(following, ["contact_id", "gift_year"], "left")
+            .groupBy("gift_year")
+            .agg(F.count(F.lit(1)).alias("donors"),
+                 F.count(F.when(F.col("gave_next_year"), 1)).alias("retained_next_year"))
+            .withColumn("retention_rate",
+                        F.col("retained_next_year").cast("double") / F.col("donors")))

@@ -24,3 +24,18 @@ def station_latest_status(status: DataFrame, information: DataFrame) -> DataFram
               .select("station_id", "r.*"))
     names = information.select("station_id", "name", "capacity")
     return latest.join(names, "station_id", "left").select(*LATEST_COLUMNS)
+
+
+def station_hourly_availability(status: DataFrame) -> DataFrame:
+    """Average bikes and docks available per station and hour of day (UTC) of the report.
+
+    Each station report counts once: repeated snapshots of one (station, last_reported)
+    are reduced to one row first, keeping the earliest fetch.
+    """
+    reports = (status.groupBy("station_id", "last_reported")
+               .agg(F.min_by(F.struct("num_bikes_available", "num_docks_available"),
+                             F.col("fetched_at")).alias("r")))
+    return (reports.groupBy("station_id", F.hour("last_reported").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("reports"),
+                 F.avg("r.num_bikes_available").alias("avg_bikes_available"),
+                 F.avg("r.num_docks_available").alias("avg_docks_available")))

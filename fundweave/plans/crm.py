@@ -216,3 +216,11 @@ def broken_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
                 .select(F.lit(f"{child}.{child_col}").alias("relation"), "key_value", "n_records"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def donor_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return giving.donor_retention_by_year(staged(spark, base_dir, "stg_opportunities"))
+
+
+def shared_email_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.shared_email_contacts(staged(spark, base_dir, "stg_contacts"))

@@ -94,3 +94,7 @@ def opportunity_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def contact_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_current_state(spark, base_dir, "crm_contact")
+
+
+def campaign_member_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_current_state(spark, base_dir, "crm_campaign_member")

@@ -92,3 +92,8 @@ def demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def supply_demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return SkillBoard(spark, base_dir).supply_demand()
+
+
+def supply_from_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skill supply as the sum of positive levels, without expanding the ladder."""
+    return ops.skill_supply_from_sheet(proficiency_rows(spark, base_dir))

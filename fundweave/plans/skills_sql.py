@@ -50,3 +50,8 @@ SELECT COALESCE(s.Skill, d.Skill) AS Skill, COALESCE(s.Value, 0) AS supply,
        COALESCE(d.Value, 0) AS demand
 FROM ({SKILL_SUPPLY}) s FULL OUTER JOIN ({SKILL_DEMAND}) d ON s.Skill = d.Skill
 """
+
+SKILL_SUPPLY_FROM_SHEET = f"""
+SELECT Skill, CAST(SUM(Proficiency) AS BIGINT) AS Value FROM ({PROFICIENCY_LONG})
+WHERE Proficiency >= 1 GROUP BY Skill
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.operators.stations import station_latest_status
+from fundweave.operators.stations import station_hourly_availability, station_latest_status
 from fundweave.session import run_dir
 from fundweave.sinks.tables import replace_table
 from fundweave.sources.tables import read_table
@@ -15,18 +15,21 @@ STATION_OBJECTS = ("station_information", "station_status")
 
 def import_objects(spark: SparkSession, base_dir: str, objects=STATION_OBJECTS,
                    schema: str = "bike", root: str | None = None,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", transform=None) -> DataFrame:
     """Land each object as table ``schema.object``, replaced whole, then report counts.
 
     Each object is read with ``fmt`` from ``base_dir`` and written unchanged (names, types
-    and list cells kept).  The report is one union of counts over the landed tables, so it
-    runs only after every object has landed.
+    and list cells kept).  ``transform``, if given, is called with the landed tables by
+    object name once every object has landed.  The report is one union of counts over the
+    landed tables.
     """
     root = root or run_dir(spark, "objects")
     landed = {}
     for name in objects:
         source = spark.read.format(fmt).load(f"{base_dir.rstrip('/')}/{name}.{fmt}")
         landed[name] = replace_table(source, f"{schema}.{name}", root)
+    if transform is not None:
+        transform(landed)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("object_name"),
                      F.lit(f"{schema}.{name}").alias("table_name"), "row_count")
@@ -40,3 +43,7 @@ def import_objects(spark: SparkSession, base_dir: str, objects=STATION_OBJECTS,
 def latest_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_latest_status(read_table(spark, base_dir, "station_status"),
                                  read_table(spark, base_dir, "station_information"))
+
+
+def hourly_availability_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_hourly_availability(read_table(spark, base_dir, "station_status"))

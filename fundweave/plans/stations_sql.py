@@ -22,3 +22,13 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id, last_reported ORDER BY fetched_at) AS rn
   FROM station_status) WHERE rn = 1
 """
+
+STATION_HOURLY_AVAILABILITY = """
+WITH r AS (SELECT station_id, last_reported,
+                  arg_min(num_bikes_available, fetched_at) AS bikes,
+                  arg_min(num_docks_available, fetched_at) AS docks
+           FROM station_status GROUP BY station_id, last_reported)
+SELECT station_id, CAST(hour(last_reported) AS INTEGER) AS hour_of_day, COUNT(*) AS reports,
+       AVG(bikes) AS avg_bikes_available, AVG(docks) AS avg_docks_available
+FROM r GROUP BY station_id, hour(last_reported)
+"""
