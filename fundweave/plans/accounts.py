@@ -4,8 +4,9 @@ Flow of ``ingest_accounts``:
 
 1. list the landed files and match them to account codes (an equi-join, see
    ``fundweave.sources.landed_files``);
-2. parse every matched file once, in parallel, and checkpoint the parsed records so the
-   checks and the per-account writes below reuse them instead of re-reading the files;
+2. parse every matched file once, in parallel, and store the parsed records partitioned
+   by account, so the checks and each account's write below read only that account's
+   records instead of re-reading the files or scanning every account;
 3. decide per account, with one aggregate: it loads only if every record has as many
    fields as its header and all of its files have the same header (names and order);
 4. write each loading account's records to ``account_<CODE>_raw_stg``, replacing the old
@@ -49,13 +50,18 @@ class ParsedAccounts:
     verdicts: DataFrame   # per account: account_code, loads, reason, header
 
 
-def parse_accounts(spark: SparkSession, landing_dir: str, codes=None) -> ParsedAccounts:
+def parse_accounts(spark: SparkSession, landing_dir: str, codes=None,
+                   work: str | None = None) -> ParsedAccounts:
+    work = work or run_dir(spark, "parsed")
     shared_dir(spark)
     files = landed_files.account_files(spark, landing_dir, codes).checkpoint()
     bodies = csv_records.read_file_bodies(spark, files.select("uri", "path").distinct())
-    records = (csv_records.parse_files(bodies, "path", "body")
-               .join(files.select("account_code", "path"), "path", "inner")
-               .checkpoint())
+    (csv_records.parse_files(bodies, "path", "body")
+     .join(files.select("account_code", "path"), "path", "inner")
+     .write.mode("errorifexists").partitionBy("account_code").parquet(f"{work}/records"))
+    # The schema keeps account codes such as '007' as text instead of inferring numbers.
+    records = spark.read.schema(f"{csv_records.RECORD_SCHEMA}, account_code string") \
+        .parquet(f"{work}/records")
     summary = csv_records.file_summary(records.drop("account_code")).join(
         files.select("account_code", "path").distinct(), "path", "inner")
     verdicts = (summary.groupBy("account_code")
@@ -110,7 +116,7 @@ def ingest_accounts(spark: SparkSession, landing_dir: str, codes=None, root: str
     """
     root = root or run_dir(spark, "accounts")
     audit_path = audit_path or f"{root}/load_audit"
-    parsed = parse_accounts(spark, landing_dir, codes)
+    parsed = parse_accounts(spark, landing_dir, codes, f"{root}/parsed-{uuid.uuid4().hex}")
 
     def attempt(item):
         code, header = item

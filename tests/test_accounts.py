@@ -104,3 +104,10 @@ def test_strict_cells_and_client_union(spark, scratch):
 
 def test_union_columns_keeps_relative_order():
     assert accounts.union_columns([["a", "c"], ["a", "b", "c"], ["c", "d"]]) == ["a", "b", "c", "d"]
+
+
+def test_numeric_looking_code_stays_text(spark, scratch):
+    write(scratch, "c1/account_007_1.csv", "a\n1\n")
+    audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out")
+    assert [(r.account_code, r.row_count) for r in audit.collect()] == [("007", 1)]
+    assert rows_of(spark, "007").count() == 1
