@@ -31,41 +31,50 @@ def to_json(struct: Column) -> Column:
 
 def nested_fragments(parents: DataFrame, children: DataFrame, key: str, child_order: str,
                      array_name: str) -> DataFrame:
-    """Fragments (doc, part, order, uid, text) of one document per parent row.
+    """Fragments (doc, copy, part, ord, tie, text) of one document per parent row.
 
-    Parent and child rows must carry a unique ``_uid`` column; each parent row (repeats
-    included) gets its own document holding every child with an equal ``key``, ordered by
-    ``child_order``.
+    Each parent row (repeats included) gets its own document holding every child with an
+    equal ``key``, ordered by ``child_order``.  Equal parent rows are counted and emitted as
+    numbered copies, and equal child rows as one fragment repeated, so no row identifiers
+    are needed and every input is read as it is.
     """
-    parent_fields = [c for c in parents.columns if c != "_uid"]
-    child_fields = [c for c in children.columns if c != "_uid"]
+    child_fields = children.columns
     empty = F.array().cast(f"array<struct<{','.join(f'`{c}`:string' for c in child_fields)}>>")
-    head_json = to_json(F.struct(*[F.col(f"`{c}`") for c in parent_fields], empty.alias(array_name)))
-    opening = parents.select(
-        F.col("_uid").alias("doc"), F.lit(0).alias("part"), F.lit(None).cast("string").alias("ord"),
-        F.lit(None).cast("long").alias("uid"),
-        F.concat(F.lit("\n"), F.regexp_replace(head_json, r"\]\}$", "")).alias("text"))
-    closing = parents.select(
-        F.col("_uid").alias("doc"), F.lit(2).alias("part"), F.lit(None).cast("string").alias("ord"),
-        F.lit(None).cast("long").alias("uid"), F.lit("]}").alias("text"))
+    head = F.regexp_replace(
+        to_json(F.struct(*[F.col(f"`{c}`") for c in parents.columns], empty.alias(array_name))),
+        r"\]\}$", "")
+    docs = (parents.select(F.col(key).alias("_k"), head.alias("head"))
+            .groupBy("_k", "head").agg(F.count(F.lit(1)).alias("copies"))
+            .select("_k", "head", F.sha2("head", 256).alias("doc"),
+                    F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    opening = docs.select("doc", "copy", F.lit(0).alias("part"),
+                          F.lit(None).cast("string").alias("ord"),
+                          F.lit(None).cast("string").alias("tie"),
+                          F.concat(F.lit("\n"), F.col("head")).alias("text"))
+    closing = docs.select("doc", "copy", F.lit(2).alias("part"),
+                          F.lit(None).cast("string").alias("ord"),
+                          F.lit(None).cast("string").alias("tie"), F.lit("]}").alias("text"))
 
-    pairs = (parents.select(F.col("_uid").alias("doc"), F.col(key).alias("_k"))
-             .join(children.withColumnRenamed(key, "_k"), "_k", "inner")
-             .withColumnRenamed("_k", key))
-    child_key = F.struct(F.col(child_order).cast("string").alias("o"), F.col("_uid").alias("u"))
-    first = pairs.groupBy("doc").agg(F.min(child_key).alias("first"))
     child_json = to_json(F.struct(*[F.col(f"`{c}`") for c in child_fields]))
-    members = (pairs.join(first, "doc", "inner")
-               .select("doc", F.lit(1).alias("part"),
-                       F.col(child_order).cast("string").alias("ord"), F.col("_uid").alias("uid"),
-                       F.when(child_key == F.col("first"), child_json)
-                        .otherwise(F.concat(F.lit(","), child_json)).alias("text")))
+    distinct = (children.select(F.col(key).alias("_k"), F.col(child_order).cast("string").alias("ord"),
+                                child_json.alias("tie"))
+                .groupBy("_k", "ord", "tie").agg(F.count(F.lit(1)).alias("n")))
+    first = distinct.groupBy("_k").agg(F.min(F.struct("ord", "tie")).alias("first"))
+    repeated = F.repeat(F.concat(F.lit(","), F.col("tie")), F.col("n").cast("int"))
+    is_first = F.struct("ord", "tie") == F.col("first")
+    member_text = F.when(is_first, F.concat(F.col("tie"), F.repeat(
+        F.concat(F.lit(","), F.col("tie")), (F.col("n") - 1).cast("int")))).otherwise(repeated)
+    members = (distinct.join(first, "_k", "inner")
+               .select("_k", "ord", "tie", member_text.alias("text"))
+               .join(docs.select("_k", "doc", "copy"), "_k", "inner")
+               .select("doc", "copy", F.lit(1).alias("part"), "ord", "tie", "text"))
     return opening.unionByName(members).unionByName(closing)
 
 
 def write_documents(fragments: DataFrame, path: str) -> None:
     """Write fragments so that each document is one line of one text file."""
-    (fragments.repartition("doc")
-     .sortWithinPartitions("doc", "part", F.asc_nulls_first("ord"), F.asc_nulls_first("uid"))
+    (fragments.repartition("doc", "copy")
+     .sortWithinPartitions("doc", "copy", "part", F.asc_nulls_first("ord"),
+                           F.asc_nulls_first("tie"))
      .select("text")
      .write.mode("errorifexists").option("lineSep", " ").text(path))

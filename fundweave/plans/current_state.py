@@ -65,17 +65,19 @@ class CurrentStateTable:
                     .withColumn("bucket", bucket_of(self.keys, self.buckets))
                     .checkpoint())
         held = self._held()
-        if held is not None:
+        if held is None:
+            # First load: the change rows already hold one row per key.
+            merged = incoming.select(*columns, "bucket").repartition("bucket")
+        else:
             touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
             combined = (held.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
                         .unionByName(incoming))
-        else:
-            combined = incoming
-        # One shuffle by bucket serves both the pick (keys include the bucket) and the write.
-        merged = (latest_by_key(combined.repartition("bucket"), ["bucket"] + self.keys,
-                                self.version, self.keep)
-                  .select(*columns, "bucket")
-                  .checkpoint())
+            # One shuffle by bucket serves both the pick (keys include the bucket) and the
+            # write; the lineage is cut because the write replaces buckets read here.
+            merged = (latest_by_key(combined.repartition("bucket"), ["bucket"] + self.keys,
+                                    self.version, self.keep)
+                      .select(*columns, "bucket")
+                      .checkpoint())
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.data_path))
 

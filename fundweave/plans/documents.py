@@ -32,10 +32,7 @@ def rebuild_campaign_documents(spark: SparkSession, base_dir: str,
     campaigns = refresh(spark, base_dir, "stg_campaigns")
     members = refresh(spark, base_dir, "stg_campaign_members")
     path = path or f"{run_dir(spark, 'documents')}/campaigns"
-    # Row ids must not change between the fragment jobs, so cut lineage once they exist.
-    parents = campaigns.withColumn("_uid", F.monotonically_increasing_id()).checkpoint()
-    children = members.withColumn("_uid", F.monotonically_increasing_id()).checkpoint()
-    write_documents(nested_fragments(parents, children, "campaign_id", "campaign_member_id",
+    write_documents(nested_fragments(campaigns, members, "campaign_id", "campaign_member_id",
                                      "members"), path)
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
     return lines.select(F.get_json_object("value", "$.campaign_id").alias("campaign_id"),

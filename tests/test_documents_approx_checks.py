@@ -116,3 +116,21 @@ def test_station_objects_land_as_tables(spark, odd):
                       "station_status": read_table(spark, odd, "station_status").count()}
     landed = spark.table("bike.station_information")
     assert landed.schema == read_table(spark, odd, "station_information").schema
+
+
+def test_documents_keep_repeats(spark, scratch):
+    from fundweave.operators.documents import nested_fragments, write_documents
+    # Made-up rows: a repeated parent, an exact repeated child and a child of no parent.
+    parents = spark.createDataFrame([("K1", "a"), ("K1", "a"), ("K2", "b"), ("K3", "c")],
+                                    "k string, name string")
+    children = spark.createDataFrame([("M2", "K1"), ("M1", "K1"), ("M1", "K1"), ("M3", "K2"),
+                                      ("M9", "KX")], "id string, k string")
+    write_documents(nested_fragments(parents, children, "k", "id", "members"), f"{scratch}/o")
+    docs = sorted((json.dumps(json.loads(r.value), sort_keys=True) for r in
+                   spark.read.text(f"{scratch}/o").collect() if r.value.strip()))
+    k1 = {"k": "K1", "name": "a", "members": [{"id": "M1", "k": "K1"}, {"id": "M1", "k": "K1"},
+                                              {"id": "M2", "k": "K1"}]}
+    want = sorted(json.dumps(d, sort_keys=True) for d in [
+        k1, k1, {"k": "K2", "name": "b", "members": [{"id": "M3", "k": "K2"}]},
+        {"k": "K3", "name": "c", "members": []}])
+    assert docs == want

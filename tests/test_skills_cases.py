@@ -60,3 +60,12 @@ def test_ladder_law_and_no_shuffle(spark, odd):
         upper = ops.skill_roster(ladder, "SQL", n + 1).select("User")
         lower = ops.skill_roster(ladder, "SQL", n).select("User")
         assert upper.subtract(lower).count() == 0
+
+
+def test_sheet_csv_round_trip(spark, odd, scratch):
+    from fundweave.sources.sheets import read_sheet, write_sheet
+    wide = spark.read.parquet(f"{odd}/skill_level.parquet")
+    write_sheet(wide, f"{scratch}/sheet")
+    back = read_sheet(spark, f"{scratch}/sheet")
+    assert back.columns == wide.columns
+    assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
