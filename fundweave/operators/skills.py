@@ -19,12 +19,22 @@ def person_columns(wide: DataFrame, skill_column: str = SKILL) -> list[str]:
     return [c for c in wide.columns if c != skill_column]
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unpivot_sheet(wide: DataFrame, value_name: str, skill_column: str = SKILL) -> DataFrame:
-    """Wide to long: one row per sheet row and person column, NULL cells kept."""
+    """Wide to long: one row per sheet row and person column, NULL cells kept.
+
+    Person columns that are not already integers are cast in one projection; the casts
+    are sent as SQL expressions so a sheet with many people is planned in one call.
+    """
     people = person_columns(wide, skill_column)
-    typed = wide.select(F.col(skill_column).alias(SKILL),
-                        *[F.col(f"`{p}`").cast("int").alias(p) for p in people])
-    return typed.unpivot([SKILL], [F.col(f"`{p}`") for p in people], "User", value_name)
+    types = dict(wide.dtypes)
+    if skill_column != SKILL or any(types[p] != "int" for p in people):
+        wide = wide.selectExpr(f"{quoted(skill_column)} AS {SKILL}",
+                               *[f"CAST({quoted(p)} AS INT) AS {quoted(p)}" for p in people])
+    return wide.unpivot([SKILL], [quoted(p) for p in people], "User", value_name)
 
 
 def unpivot_proficiency(wide: DataFrame) -> DataFrame:
