@@ -6,16 +6,17 @@ Scale notes
   filters reach the Parquet scan and the aggregate is computed map-side (partial
   aggregation) before the shuffle.  A catch-all contact holding a tenth of all gifts
   therefore shuffles one partial row per map task, not a tenth of the table.
-* The donor mart joins contacts to at most one metrics row per contact id; the number of
-  contact rows per id (k) comes from a window over the same ``contact_id`` partitioning the
-  join needs, so contacts are shuffled once.
+* The donor mart joins contacts to at most one row per contact id holding both the gift
+  metrics and the number of contact rows with that id (k).  k is a map-side-combined count,
+  so even an id (or NULL) on a third of the contact rows is never buffered in one task;
+  the contact rows only stream through the join.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundweave.functions import giving as rules
@@ -77,10 +78,11 @@ def contact_giving(contacts: DataFrame, gifts: DataFrame,
     rows meets every gift of the id.  NULL-id rows meet no gift and get NULL metrics.
     """
     as_of_col = rules.as_of_column(as_of)
-    metrics = contact_metrics(gifts)
-    per_id = Window.partitionBy("contact_id")
-    people = contacts.select(*CONTACT_COLUMNS).withColumn("k", F.count(F.lit(1)).over(per_id))
-    joined = people.join(metrics, "contact_id", "left")
+    people = contacts.select(*CONTACT_COLUMNS)
+    per_id = (people.where(F.col("contact_id").isNotNull())
+              .groupBy("contact_id").agg(F.count(F.lit(1)).alias("k"))
+              .join(contact_metrics(gifts), "contact_id", "left"))
+    joined = people.join(per_id, "contact_id", "left")
 
     known = F.col("contact_id").isNotNull()
     k = F.col("k")

@@ -6,8 +6,8 @@ wins", and rewrites just those buckets (dynamic partition overwrite).  The merge
 idempotent and order-free, so re-applying a batch after a failure, or applying batches in
 any order, gives the same table.  Rows with a NULL key are set aside in their own folder.
 
-Size ``buckets`` so one bucket holds a few hundred megabytes: a merge shuffles the touched
-buckets once and writes one file per bucket.
+Size ``buckets`` so one bucket holds a few hundred megabytes: a merge reads only the touched
+buckets and writes few files per bucket.
 """
 
 from __future__ import annotations
@@ -67,18 +67,19 @@ class CurrentStateTable:
         held = self._held()
         if held is None:
             # First load: the change rows already hold one row per key.
-            merged = incoming.select(*columns, "bucket").repartition("bucket")
+            merged = incoming.select(*columns, "bucket")
         else:
             touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
             combined = (held.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
                         .unionByName(incoming))
-            # One shuffle by bucket serves both the pick (keys include the bucket) and the
-            # write; the lineage is cut because the write replaces buckets read here.
-            merged = (latest_by_key(combined.repartition("bucket"), ["bucket"] + self.keys,
-                                    self.version, self.keep)
+            # The lineage is cut because the write replaces buckets read here.
+            merged = (latest_by_key(combined, ["bucket"] + self.keys, self.version, self.keep)
                       .select(*columns, "bucket")
                       .checkpoint())
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalance keeps a bucket's rows in few files; adaptive execution splits a bucket
+        # that holds a hot key across several writer tasks.
+        (merged.hint("rebalance", "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.data_path))
 
 

@@ -51,8 +51,10 @@ class BucketTable:
         markers = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
             *[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != "bucket"],
             F.col("bucket"), F.lit(True).alias(MARKER))
+        # Rebalance keeps a bucket's rows in few files but lets adaptive execution split a
+        # bucket that holds a hot key across several writer tasks.
         (data.unionByName(markers)
-         .repartition("bucket")
+         .hint("rebalance", "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
 
