@@ -60,15 +60,16 @@ class CurrentStateTable:
         columns = changes.columns
         (null_key_rows(changes, self.keys).write.mode("overwrite")
          .parquet(f"{self.rejects_path}/batch={batch}"))
-        # The change rows are read twice below (touched buckets, then the merge).
         incoming = (latest_by_key(changes, self.keys, self.version, self.keep)
-                    .withColumn("bucket", bucket_of(self.keys, self.buckets))
-                    .checkpoint())
+                    .withColumn("bucket", bucket_of(self.keys, self.buckets)))
         held = self._held()
         if held is None:
-            # First load: the change rows already hold one row per key.
+            # First load: the change rows already hold one row per key, and nothing stored
+            # is read, so they are written straight away.
             merged = incoming.select(*columns, "bucket")
         else:
+            # The change rows are read twice (touched buckets, then the merge).
+            incoming = incoming.checkpoint()
             touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
             combined = (held.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
                         .unionByName(incoming))

@@ -134,3 +134,13 @@ def test_documents_keep_repeats(spark, scratch):
         k1, k1, {"k": "K2", "name": "b", "members": [{"id": "M3", "k": "K2"}]},
         {"k": "K3", "name": "c", "members": []}])
     assert docs == want
+
+
+def test_failed_refresh_is_reported_and_nothing_is_written(spark, odd, scratch):
+    import shutil
+    folder = f"{scratch}/tables"
+    os.makedirs(folder)
+    shutil.copy(f"{odd}/crm_campaign.parquet", folder)
+    with pytest.raises(documents.RefreshFailed, match="stg_campaign_members"):
+        documents.rebuild_campaign_documents(spark, folder, f"{scratch}/docs")
+    assert not os.path.exists(f"{scratch}/docs")
