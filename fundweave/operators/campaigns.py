@@ -137,3 +137,11 @@ def gift_amount_quantiles(raw_gifts: DataFrame, accuracy: int = 10000) -> DataFr
             .select("gift_type", "gifts",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def response_by_status(members: DataFrame) -> DataFrame:
+    """Member rows per campaign and member status label, with how many of them the CRM
+    marks as responded, to check the status labels against the responded flag."""
+    return (members.groupBy("campaign_id", "member_status")
+            .agg(F.count(F.lit(1)).alias("member_rows"),
+                 F.count(F.when(F.col("has_responded"), 1)).alias("responding_rows")))

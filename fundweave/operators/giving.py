@@ -150,3 +150,14 @@ def donor_retention_by_year(gifts: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("gave_next_year"), 1)).alias("retained_next_year"))
             .withColumn("retention_rate",
                         F.col("retained_next_year").cast("double") / F.col("donors")))
+
+
+LAPSED_COLUMNS = ["contact_id", "first_name", "last_name", "email", "lifetime_giving_amount",
+                  "lifetime_gift_count", "last_gift_date", "days_since_last_gift", "giving_tier"]
+
+
+def lapsed_donors(donors: DataFrame, min_days: int = 365) -> DataFrame:
+    """Donor-mart rows of donors whose last won gift is more than ``min_days`` days before
+    the reporting date, for reactivation appeals."""
+    return (donors.where(F.col("is_donor") & (F.col("days_since_last_gift") > min_days))
+            .select(*LAPSED_COLUMNS))

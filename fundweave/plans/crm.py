@@ -224,3 +224,11 @@ def donor_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shared_email_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.shared_email_contacts(staged(spark, base_dir, "stg_contacts"))
+
+
+def lapsed_donor_report(spark: SparkSession, base_dir: str, min_days: int = 365) -> DataFrame:
+    return giving.lapsed_donors(contact_giving_rows(spark, base_dir), min_days)
+
+
+def response_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return camp.response_by_status(staged(spark, base_dir, "stg_campaign_members"))
