@@ -161,3 +161,32 @@ def lapsed_donors(donors: DataFrame, min_days: int = 365) -> DataFrame:
     the reporting date, for reactivation appeals."""
     return (donors.where(F.col("is_donor") & (F.col("days_since_last_gift") > min_days))
             .select(*LAPSED_COLUMNS))
+
+
+def giving_change(gifts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each donor's won giving in the last full year before ``as_of`` against the year
+    before it: new, upgraded, same, downgraded or lapsed.
+
+    Gifts are totalled per (contact, year) for the two years only -- one row per donor and
+    year, combined map-side -- and the two years are then set side by side per contact.
+    """
+    current_year = F.year(rules.as_of_column(as_of)) - 1
+    year = F.year("close_date")
+    won = (won_gifts(gifts)
+           .where(F.col("contact_id").isNotNull()
+                  & year.between(current_year - 1, current_year)))
+    totals = (won.groupBy("contact_id")
+              .agg(F.count(F.when(year == current_year - 1, 1)).alias("prev_gifts"),
+                   F.count(F.when(year == current_year, 1)).alias("cur_gifts"),
+                   F.coalesce(F.sum(F.when(year == current_year - 1, F.col("amount"))), F.lit(0))
+                   .cast(AMOUNT_TOTAL).alias("previous_year_total"),
+                   F.coalesce(F.sum(F.when(year == current_year, F.col("amount"))), F.lit(0))
+                   .cast(AMOUNT_TOTAL).alias("current_year_total")))
+    prev, cur = F.col("previous_year_total"), F.col("current_year_total")
+    band = (F.when(F.col("prev_gifts") == 0, "new")
+            .when(F.col("cur_gifts") == 0, "lapsed")
+            .when(cur > prev, "upgraded")
+            .when(cur == prev, "same")
+            .otherwise("downgraded"))
+    return totals.select("contact_id", "previous_year_total", "current_year_total",
+                         band.alias("change_band"))

@@ -232,3 +232,8 @@ def lapsed_donor_report(spark: SparkSession, base_dir: str, min_days: int = 365)
 
 def response_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return camp.response_by_status(staged(spark, base_dir, "stg_campaign_members"))
+
+
+def giving_change_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    return giving.giving_change(staged(spark, base_dir, "stg_opportunities"),
+                                report_date(spark, as_of))
