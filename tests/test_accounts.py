@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundweave.plans import accounts
 from fundweave.sinks.tables import table_location

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fundweave.plans import crm, crm_sql, stations_sql
+from fundweave.plans import crm_sql, stations_sql
 from fundweave.streaming import accounts, campaigns, giving, upserts
 from fundweave.streaming.giving import GiftTotals
 from tests.compare import assert_same, duck
