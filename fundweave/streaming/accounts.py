@@ -27,7 +27,7 @@ from fundweave.sinks.tables import replace_table
 from fundweave.session import run_dir, shared_dir
 from fundweave.sources import csv_records
 from fundweave.sources.landed_files import LEADING_CODE
-from fundweave.streaming.sources import run_available, table_stream
+from fundweave.streaming.sources import run_available, start_batches, table_stream
 
 STATUS_COLUMNS = ["account_code", "path", "landed_at", "status", "row_count"]
 
@@ -99,8 +99,7 @@ def stream_account_files(spark: SparkSession, base_dir: str, root: str | None =
     """Load account files from the delivery feed as they land; returns each path's status."""
     root = root or run_dir(spark, "account_stream")
     loader = AccountFileLoader(spark, f"{root}/tables")
-    query = (table_stream(spark, base_dir, "landed_file", max_files_per_trigger)
-             .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(loader.apply).trigger(availableNow=True).start())
+    query = start_batches(table_stream(spark, base_dir, "landed_file", max_files_per_trigger),
+                          loader.apply, f"{root}/checkpoint")
     run_available(query)
     return loader.read()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundweave.plans.current_state import CurrentStateTable
 from fundweave.session import run_dir
-from fundweave.streaming.sources import run_available, table_stream
+from fundweave.streaming.sources import run_available, start_batches, table_stream
 
 
 def pair_counts(members: DataFrame) -> DataFrame:
@@ -45,8 +45,6 @@ def stream_campaign_responses(spark: SparkSession, base_dir: str, root: str | No
                     .withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     stream = table_stream(spark, base_dir, "crm_campaign_member", max_files_per_trigger)
-    query = (pair_counts(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(upsert).trigger(availableNow=True).start())
+    query = start_batches(pair_counts(stream), upsert, f"{root}/checkpoint", output_mode="update")
     run_available(query)
     return campaign_counts(state.read())

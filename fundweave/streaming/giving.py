@@ -28,7 +28,7 @@ from fundweave.operators.giving import contact_giving
 from fundweave.operators.staging import stg_contacts, stg_opportunities
 from fundweave.sinks.buckets import BucketTable, bucket_of, touched_buckets
 from fundweave.session import run_dir, shared_dir
-from fundweave.streaming.sources import run_available, table_stream
+from fundweave.streaming.sources import run_available, start_batches, table_stream
 
 TOTAL_COLUMNS = ["contact_id", "lifetime_giving_amount", "lifetime_gift_count",
                  "first_gift_date", "last_gift_date"]
@@ -107,9 +107,8 @@ def stream_gift_totals(spark: SparkSession, base_dir: str, root: str | None = No
     """Stream gift changes into running won totals per contact; returns the totals."""
     root = root or run_dir(spark, "gift_totals")
     totals = GiftTotals(spark, f"{root}/tables")
-    query = (table_stream(spark, base_dir, "crm_opportunity", max_files_per_trigger)
-             .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(totals.apply).trigger(availableNow=True).start())
+    query = start_batches(table_stream(spark, base_dir, "crm_opportunity", max_files_per_trigger),
+                          totals.apply, f"{root}/checkpoint")
     run_available(query)
     return totals.read()
 
@@ -178,8 +177,7 @@ def stream_donor_table(spark: SparkSession, base_dir: str, as_of: str | None = N
     from fundweave.plans.crm import report_date
     root = root or run_dir(spark, "donor_stream")
     table = DonorTableStream(spark, f"{root}/tables", report_date(spark, as_of))
-    query = (appended_rows(spark, base_dir, max_files_per_trigger)
-             .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(table.apply).trigger(availableNow=True).start())
+    query = start_batches(appended_rows(spark, base_dir, max_files_per_trigger), table.apply,
+                          f"{root}/checkpoint")
     run_available(query)
     return table.read()

@@ -25,6 +25,22 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return reader.load(folder.rstrip("/"))
 
 
+def start_batches(stream: DataFrame, apply, checkpoint: str, processing_time: str | None = None,
+                  output_mode: str | None = None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``apply(batch, batch_id)``.
+
+    Without ``processing_time`` it drains what has landed and stops (``availableNow``);
+    with it, it keeps running and starts a batch at that interval.  Progress is kept in
+    ``checkpoint`` either way, so a stopped query resumes where it left off.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    if output_mode:
+        writer = writer.outputMode(output_mode)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, re-raising its failure."""
     query.awaitTermination()

@@ -11,17 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundweave.plans.current_state import CurrentStateTable
 from fundweave.session import run_dir
-from fundweave.streaming.sources import run_available, table_stream
+from fundweave.streaming.sources import run_available, start_batches, table_stream
 
 
 def stream_into_state(stream: DataFrame, state: CurrentStateTable, checkpoint: str,
-                      available_now: bool = True, processing_time: str | None = None):
-    """Start the upsert query; with ``available_now`` it drains the input and stops."""
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: state.merge(batch, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+                      processing_time: str | None = None):
+    """Start the upsert query; without ``processing_time`` it drains the input and stops."""
+    return start_batches(stream, state.merge, checkpoint, processing_time)
 
 
 def upsert_opportunity_stream(spark: SparkSession, base_dir: str, root: str | None = None,
