@@ -36,8 +36,10 @@ SOURCE_PATH = "_source_path"
 RECORD_NO = "_record_no"
 
 
-def table_name_for(code: str) -> str:
-    return f"account_{code}_raw_stg"
+def table_name_for(code: str, schema: str | None = None) -> str:
+    """``account_<CODE>_raw_stg``, in ``schema`` when one is given."""
+    name = f"account_{code}_raw_stg"
+    return f"{schema}.{name}" if schema else name
 
 
 @dataclass
@@ -84,16 +86,19 @@ def account_rows(parsed: ParsedAccounts, code: str, header: list[str]) -> DataFr
                        *[F.col("fields")[i].alias(name) for i, name in enumerate(header)])
 
 
-def load_account(parsed: ParsedAccounts, code: str, header: list[str], root: str) -> str:
+def load_account(parsed: ParsedAccounts, code: str, header: list[str], root: str,
+                 schema: str | None = None) -> str:
     """Replace one account's table with its records; returns the table name."""
-    table = table_name_for(code)
+    table = table_name_for(code, schema)
     replace_table(account_rows(parsed, code, header), table, root)
     return table
 
 
-def audit_rows(spark: SparkSession, parsed: ParsedAccounts, loaded: list[str]) -> DataFrame:
+def audit_rows(spark: SparkSession, parsed: ParsedAccounts, loaded: list[str],
+               schema: str | None = None) -> DataFrame:
     """One audit row per file of each loaded account; one load id per account."""
-    ids = spark.createDataFrame([(code, uuid.uuid4().hex, table_name_for(code)) for code in loaded],
+    ids = spark.createDataFrame([(code, uuid.uuid4().hex, table_name_for(code, schema))
+                                 for code in loaded],
                                 "account_code string, load_id string, table_name string")
     return (parsed.summary.join(ids, "account_code", "inner")
             .select("load_id", "account_code", "table_name", F.col("path").alias("file_name"),
@@ -107,7 +112,8 @@ def loaded_accounts(parsed: ParsedAccounts) -> list[tuple[str, list[str]]]:
 
 
 def ingest_accounts(spark: SparkSession, landing_dir: str, codes=None, root: str | None = None,
-                    audit_path: str | None = None, parallelism: int = 4) -> DataFrame:
+                    audit_path: str | None = None, parallelism: int = 4,
+                    schema: str | None = None) -> DataFrame:
     """Load every account's files into its own table and return this run's audit rows.
 
     An account whose checks fail, or whose table write fails, keeps its previous table and
@@ -121,14 +127,14 @@ def ingest_accounts(spark: SparkSession, landing_dir: str, codes=None, root: str
     def attempt(item):
         code, header = item
         try:
-            load_account(parsed, code, header, root)
+            load_account(parsed, code, header, root, schema)
             return code
         except Exception:  # the account keeps its previous table
             return None
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         loaded = [c for c in pool.map(attempt, loaded_accounts(parsed)) if c is not None]
-    audit = audit_rows(spark, parsed, loaded).checkpoint()
+    audit = audit_rows(spark, parsed, loaded, schema).checkpoint()
     audit.write.mode("append").parquet(audit_path)
     return audit
 

@@ -110,3 +110,10 @@ def test_numeric_looking_code_stays_text(spark, scratch):
     audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out")
     assert [(r.account_code, r.row_count) for r in audit.collect()] == [("007", 1)]
     assert rows_of(spark, "007").count() == 1
+
+
+def test_tables_in_a_schema(spark, scratch):
+    write(scratch, "c1/account_SC_1.csv", "a\n1\n")
+    audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out", schema="landing")
+    assert [r.table_name for r in audit.collect()] == ["landing.account_SC_raw_stg"]
+    assert spark.table("landing.account_SC_raw_stg").count() == 1
