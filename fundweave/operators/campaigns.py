@@ -145,3 +145,11 @@ def response_by_status(members: DataFrame) -> DataFrame:
     return (members.groupBy("campaign_id", "member_status")
             .agg(F.count(F.lit(1)).alias("member_rows"),
                  F.count(F.when(F.col("has_responded"), 1)).alias("responding_rows")))
+
+
+def campaign_responders(campaigns: DataFrame, members: DataFrame) -> DataFrame:
+    """Each staged campaign row with each of its member rows that responded (inner join on
+    campaign id); campaigns without a responder are absent."""
+    responded = members.where(F.col("has_responded")).select(
+        "campaign_id", "campaign_member_id", "contact_id", "member_status", "first_responded_date")
+    return campaigns.select(*GROUP_COLUMNS).join(responded, "campaign_id", "inner")

@@ -190,3 +190,12 @@ def giving_change(gifts: DataFrame, as_of: dt.date | str | None = None) -> DataF
             .otherwise("downgraded"))
     return totals.select("contact_id", "previous_year_total", "current_year_total",
                          band.alias("change_band"))
+
+
+def contact_gifts(contacts: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Each staged contact row with every gift (won or not) of its id; contacts without
+    gifts keep one row with NULL gift columns.  A one-to-many join for drill-down; the
+    donor mart aggregates gifts first and never builds these rows."""
+    gift_columns = [F.col(c).alias(f"gift_{c}") if c in CONTACT_COLUMNS and c != "contact_id"
+                    else F.col(c) for c in gifts.columns]
+    return contacts.select(*CONTACT_COLUMNS).join(gifts.select(*gift_columns), "contact_id", "left")

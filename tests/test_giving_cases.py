@@ -177,3 +177,16 @@ def test_plans_stay_in_the_jvm(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_drill_down_joins(spark):
+    from fundweave.operators.campaigns import campaign_responders
+    from fundweave.operators.giving import contact_gifts
+    pairs = contact_gifts(contacts_df(spark, ["C1", "C5", None]), gifts_df(spark))
+    counts = {r.contact_id: r["count"] for r in pairs.groupBy("contact_id").count().collect()}
+    assert counts == {"C1": 3, "C5": 1, None: 1}
+    campaigns, members = campaign_inputs(spark)
+    rows = campaign_responders(campaigns, members)
+    assert sorted((r.campaign_id, r.contact_id) for r in rows.collect()) == sorted(
+        [("K1", "C1"), ("K1", "C2"), ("K1", "C5"), ("K2", "C1"), ("K2", "C1"), ("K3", "C2"), ("K4", None)],
+        key=lambda t: (t[0], t[1] or ""))
