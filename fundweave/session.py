@@ -42,22 +42,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
-    A local-mode session without one gets a fresh temporary folder; a cluster session
-    without one is an error, because a machine-local folder is invisible to executors.
+    A local-mode session without one gets a fresh temporary folder as its checkpoint
+    folder; a cluster session without one is an error, because a machine-local folder is
+    invisible to executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            configured = current
-    if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="fundweave-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fundweave-"))
+        configured = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
