@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LATEST_COLUMNS = ["station_id", "name", "capacity", "num_bikes_available",
@@ -39,3 +39,63 @@ def station_hourly_availability(status: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.avg("r.num_bikes_available").alias("avg_bikes_available"),
                  F.avg("r.num_docks_available").alias("avg_docks_available")))
+
+
+def station_reports(status: DataFrame) -> DataFrame:
+    """Each station report once: rows of one (station, last_reported) reduced to the one
+    with the earliest fetch."""
+    payload = F.struct("num_bikes_available", "num_docks_available", "is_renting",
+                       "is_returning", "fetched_at")
+    return (status.groupBy("station_id", "last_reported")
+            .agg(F.min_by(payload, F.col("fetched_at")).alias("r"))
+            .select("station_id", "last_reported", "r.*"))
+
+
+def station_outage_periods(status: DataFrame) -> DataFrame:
+    """Runs of consecutive reports in which a station had no bikes or was not renting:
+    (station_id, outage_start, outage_end, reports, minutes).
+
+    Runs are found inside each (station, day) -- a group bounded by how often a station
+    reports -- and stitched across days with a window over one summary row per station
+    and day, so no task ever holds all of a station's reports.
+    """
+    reports = (station_reports(status)
+               .withColumn("down", (F.col("num_bikes_available") == 0) | ~F.col("is_renting"))
+               .withColumn("day", F.to_date("last_reported")))
+    in_day = Window.partitionBy("station_id", "day").orderBy("last_reported")
+    by_state = Window.partitionBy("station_id", "day", "down").orderBy("last_reported")
+    ranked = (reports.withColumn("pos", F.row_number().over(in_day))
+              .withColumn("grp", F.col("pos") - F.row_number().over(by_state)))
+    days = (ranked.groupBy("station_id", "day")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.min_by("down", "pos").alias("first_down"),
+                 F.max_by("down", "pos").alias("last_down"),
+                 F.min(F.col("down").cast("int")).alias("all_down")))
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    # A day continues the previous day's run when both sides of the midnight are down; a
+    # day with any up report ends every run that enters it.
+    breaks_in = (~(F.col("first_down")
+                   & F.coalesce(F.lag("last_down").over(by_day), F.lit(False)))).cast("int")
+    breaks_within = (F.col("all_down") == 0).cast("int")
+    days = (days.withColumn("b_in", breaks_in).withColumn("b_within", breaks_within)
+            .withColumn("seg_out", F.sum(F.col("b_in") + F.col("b_within")).over(
+                by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("seg_in", F.col("seg_out") - F.col("b_within")))
+    runs = (ranked.where("down").groupBy("station_id", "day", "grp")
+            .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"),
+                 F.min("last_reported").alias("run_start"),
+                 F.max("last_reported").alias("run_end"),
+                 F.count(F.lit(1)).alias("reports"))
+            .join(days.select("station_id", "day", "n", "seg_in", "seg_out"),
+                  ["station_id", "day"], "inner"))
+    key = (F.when(F.col("first_pos") == 1, F.concat(F.lit("s"), F.col("seg_in").cast("string")))
+           .when(F.col("last_pos") == F.col("n"), F.concat(F.lit("s"), F.col("seg_out").cast("string")))
+           .otherwise(F.concat_ws(":", F.lit("d"), F.col("day").cast("string"),
+                                  F.col("grp").cast("string"))))
+    return (runs.withColumn("key", key)
+            .groupBy("station_id", "key")
+            .agg(F.min("run_start").alias("outage_start"), F.max("run_end").alias("outage_end"),
+                 F.sum("reports").cast("bigint").alias("reports"))
+            .withColumn("minutes", (F.col("outage_end").cast("double")
+                                    - F.col("outage_start").cast("double")) / 60.0)
+            .select("station_id", "outage_start", "outage_end", "reports", "minutes"))

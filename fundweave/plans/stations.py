@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.operators.stations import station_hourly_availability, station_latest_status
+from fundweave.operators.stations import (station_hourly_availability, station_latest_status,
+                                          station_outage_periods)
 from fundweave.session import run_dir
 from fundweave.sinks.tables import replace_table
 from fundweave.sources.tables import read_table
@@ -47,3 +48,7 @@ def latest_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_availability_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_hourly_availability(read_table(spark, base_dir, "station_status"))
+
+
+def outage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_outage_periods(read_table(spark, base_dir, "station_status"))

@@ -32,3 +32,18 @@ SELECT station_id, CAST(hour(last_reported) AS INTEGER) AS hour_of_day, COUNT(*)
        AVG(bikes) AS avg_bikes_available, AVG(docks) AS avg_docks_available
 FROM r GROUP BY station_id, hour(last_reported)
 """
+
+STATION_OUTAGE_PERIODS = """
+WITH r AS (
+  SELECT station_id, last_reported,
+         arg_min(num_bikes_available = 0 OR NOT is_renting, fetched_at) AS down
+  FROM station_status GROUP BY station_id, last_reported),
+g AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY last_reported)
+          - ROW_NUMBER() OVER (PARTITION BY station_id, down ORDER BY last_reported) AS grp
+  FROM r)
+SELECT station_id, MIN(last_reported) AS outage_start, MAX(last_reported) AS outage_end,
+       COUNT(*) AS reports,
+       (epoch(MAX(last_reported)) - epoch(MIN(last_reported))) / 60.0 AS minutes
+FROM g WHERE down GROUP BY station_id, grp
+"""

@@ -69,3 +69,27 @@ def test_sheet_csv_round_trip(spark, odd, scratch):
     back = read_sheet(spark, f"{scratch}/sheet")
     assert back.columns == wide.columns
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
+
+
+def test_outage_runs_stitched_across_days(spark):
+    import datetime as dt
+    from fundweave.operators.stations import station_outage_periods
+    # Made-up reports: (station, time, bikes, renting); a run crosses two midnights.
+    t = dt.datetime.fromisoformat
+    rows = [("A", "2024-01-01T08:00", 3, True), ("A", "2024-01-01T23:00", 0, True),
+            ("A", "2024-01-02T01:00", 0, True), ("A", "2024-01-02T22:00", 5, False),
+            ("A", "2024-01-03T00:10", 0, True), ("A", "2024-01-03T12:00", 2, True),
+            ("A", "2024-01-03T23:50", 0, True), ("A", "2024-01-04T00:05", 0, True),
+            ("B", "2024-01-01T10:00", 0, True), ("B", "2024-01-01T10:00", 0, True),
+            ("B", "2024-01-02T10:00", 1, True)]
+    status = spark.createDataFrame(
+        [(s, b, None, 0, 1, 0, True, r, True, t(ts), t(ts)) for s, ts, b, r in rows],
+        "station_id string, num_bikes_available int, num_ebikes_available int, "
+        "num_bikes_disabled int, num_docks_available int, num_docks_disabled int, "
+        "is_installed boolean, is_renting boolean, is_returning boolean, "
+        "last_reported timestamp, fetched_at timestamp")
+    got = sorted((r.station_id, r.outage_start.isoformat(), r.outage_end.isoformat(), r.reports)
+                 for r in station_outage_periods(status).collect())
+    assert got == [("A", "2024-01-01T23:00:00", "2024-01-03T00:10:00", 4),
+                   ("A", "2024-01-03T23:50:00", "2024-01-04T00:05:00", 2),
+                   ("B", "2024-01-01T10:00:00", "2024-01-01T10:00:00", 1)]
