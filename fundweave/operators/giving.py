@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundweave.functions import giving as rules
@@ -199,3 +199,21 @@ def contact_gifts(contacts: DataFrame, gifts: DataFrame) -> DataFrame:
     gift_columns = [F.col(c).alias(f"gift_{c}") if c in CONTACT_COLUMNS and c != "contact_id"
                     else F.col(c) for c in gifts.columns]
     return contacts.select(*CONTACT_COLUMNS).join(gifts.select(*gift_columns), "contact_id", "left")
+
+
+def donor_cohort_giving(gifts: DataFrame) -> DataFrame:
+    """Won giving per first-gift-year cohort and years since that first gift.
+
+    Gifts are first totalled per (contact, year), so a donor is at most one row per year;
+    the first year of each donor is a window over those few rows, and no raw gift row is
+    joined or regrouped by contact.
+    """
+    per_year = (won_gifts(gifts).where(F.col("contact_id").isNotNull())
+                .groupBy("contact_id", F.year("close_date").alias("gift_year"))
+                .agg(F.count(F.lit(1)).alias("gifts"), F.sum("amount").alias("amount")))
+    first = F.min("gift_year").over(Window.partitionBy("contact_id"))
+    return (per_year.withColumn("cohort_year", first)
+            .groupBy("cohort_year",
+                     (F.col("gift_year") - F.col("cohort_year")).alias("years_since_first"))
+            .agg(F.count(F.lit(1)).alias("donors"), F.sum("gifts").alias("gifts"),
+                 F.sum("amount").cast("decimal(38,2)").alias("total_giving")))

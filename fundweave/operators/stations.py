@@ -99,3 +99,20 @@ def station_outage_periods(status: DataFrame) -> DataFrame:
             .withColumn("minutes", (F.col("outage_end").cast("double")
                                     - F.col("outage_start").cast("double")) / 60.0)
             .select("station_id", "outage_start", "outage_end", "reports", "minutes"))
+
+
+def station_capacity_mismatch(status: DataFrame, information: DataFrame) -> DataFrame:
+    """Per station with a listed capacity: reports, and how many of them show bikes plus
+    docks (available and disabled) different from that capacity.  Each report counts once.
+    """
+    reports = station_reports(status.withColumn(
+        "num_bikes_available",
+        F.col("num_bikes_available") + F.coalesce("num_bikes_disabled", F.lit(0))
+        + F.coalesce("num_docks_disabled", F.lit(0))))
+    listed = information.where(F.col("capacity").isNotNull()).select("station_id", "capacity")
+    total = F.col("num_bikes_available") + F.col("num_docks_available")
+    return (reports.join(listed, "station_id", "inner")
+            .groupBy("station_id", "capacity")
+            .agg(F.count(F.lit(1)).alias("reports"),
+                 F.count(F.when(total != F.col("capacity"), 1)).alias("mismatched_reports"))
+            .where(F.col("mismatched_reports") > 0))

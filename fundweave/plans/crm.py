@@ -237,3 +237,7 @@ def response_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def giving_change_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     return giving.giving_change(staged(spark, base_dir, "stg_opportunities"),
                                 report_date(spark, as_of))
+
+
+def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return giving.donor_cohort_giving(staged(spark, base_dir, "stg_opportunities"))

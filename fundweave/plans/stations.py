@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.operators.stations import (station_hourly_availability, station_latest_status,
+from fundweave.operators.stations import (station_capacity_mismatch,
+                                          station_hourly_availability, station_latest_status,
                                           station_outage_periods)
 from fundweave.session import run_dir
 from fundweave.sinks.tables import replace_table
@@ -52,3 +53,8 @@ def hourly_availability_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_outage_periods(read_table(spark, base_dir, "station_status"))
+
+
+def capacity_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_capacity_mismatch(read_table(spark, base_dir, "station_status"),
+                                     read_table(spark, base_dir, "station_information"))

@@ -47,3 +47,17 @@ SELECT station_id, MIN(last_reported) AS outage_start, MAX(last_reported) AS out
        (epoch(MAX(last_reported)) - epoch(MIN(last_reported))) / 60.0 AS minutes
 FROM g WHERE down GROUP BY station_id, grp
 """
+
+STATION_CAPACITY_MISMATCH = """
+WITH r AS (
+  SELECT station_id, last_reported,
+         arg_min(num_bikes_available + COALESCE(num_bikes_disabled, 0)
+                 + COALESCE(num_docks_disabled, 0) + num_docks_available, fetched_at) AS total
+  FROM station_status GROUP BY station_id, last_reported)
+SELECT r.station_id, i.capacity, COUNT(*) AS reports,
+       COUNT(CASE WHEN r.total <> i.capacity THEN 1 END) AS mismatched_reports
+FROM r JOIN station_information i ON i.station_id = r.station_id
+WHERE i.capacity IS NOT NULL
+GROUP BY r.station_id, i.capacity
+HAVING COUNT(CASE WHEN r.total <> i.capacity THEN 1 END) > 0
+"""
