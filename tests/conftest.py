@@ -39,7 +39,11 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"no odd tables under {data_root()}")
+    return folder
 
 
 @pytest.fixture()
