@@ -85,9 +85,10 @@ class CurrentStateTable:
 
 
 def merge_current_state(spark: SparkSession, base_dir: str, table: str,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge every raw row of ``table`` into a new current-state table and return it."""
-    state = CurrentStateTable(spark, f"{root or run_dir(spark, 'state')}/{table}")
+    state = CurrentStateTable(spark, f"{root or run_dir(spark, 'state')}/{table}",
+                              buckets=buckets)
     state.merge(read_table(spark, base_dir, table))
     return state.read()
 

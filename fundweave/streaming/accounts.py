@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundweave.plans.accounts import table_name_for, union_columns
-from fundweave.plans.current_state import CurrentStateTable
+from fundweave.plans.current_state import DEFAULT_BUCKETS, CurrentStateTable
 from fundweave.sinks.tables import replace_table
 from fundweave.session import run_dir, shared_dir
 from fundweave.sources import csv_records
@@ -33,11 +33,11 @@ STATUS_COLUMNS = ["account_code", "path", "landed_at", "status", "row_count"]
 
 
 class AccountFileLoader:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         shared_dir(spark)
         self.spark, self.root = spark, root.rstrip("/")
         self.state = CurrentStateTable(spark, f"{self.root}/deliveries", keys=("path",),
-                                       version="landed_at")
+                                       version="landed_at", buckets=buckets)
         self.records_path = f"{self.root}/records"
         self.quarantine_path = f"{self.root}/quarantine"
 

@@ -103,10 +103,10 @@ class GiftTotals:
 
 
 def stream_gift_totals(spark: SparkSession, base_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Stream gift changes into running won totals per contact; returns the totals."""
     root = root or run_dir(spark, "gift_totals")
-    totals = GiftTotals(spark, f"{root}/tables")
+    totals = GiftTotals(spark, f"{root}/tables", buckets)
     query = start_batches(table_stream(spark, base_dir, "crm_opportunity", max_files_per_trigger),
                           totals.apply, f"{root}/checkpoint")
     run_available(query)
@@ -172,11 +172,11 @@ def appended_rows(spark: SparkSession, base_dir: str, max_files_per_trigger: int
 
 def stream_donor_table(spark: SparkSession, base_dir: str, as_of: str | None = None,
                        root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep the donor mart current from streamed contact and gift rows; returns it."""
     from fundweave.plans.crm import report_date
     root = root or run_dir(spark, "donor_stream")
-    table = DonorTableStream(spark, f"{root}/tables", report_date(spark, as_of))
+    table = DonorTableStream(spark, f"{root}/tables", report_date(spark, as_of), buckets)
     query = start_batches(appended_rows(spark, base_dir, max_files_per_trigger), table.apply,
                           f"{root}/checkpoint")
     run_available(query)
