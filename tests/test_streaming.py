@@ -118,3 +118,31 @@ def test_account_file_stream_matches_brute_force(spark, odd, scratch):
     out = accounts.stream_account_files(spark, inbox, root=root, max_files_per_trigger=1)
     got = {r.path: (r.status, r.row_count) for r in out.collect()}
     assert got == expected_statuses(odd)
+
+
+def test_account_file_stream_replay_after_failure(spark, odd, scratch):
+    from fundweave.streaming.accounts import AccountFileLoader
+    from fundweave.streaming.sources import start_batches, table_stream
+    inbox, root = f"{scratch}/inbox", f"{scratch}/job"
+    split_table(odd, "landed_file", inbox, 3)
+    loader = AccountFileLoader(spark, f"{root}/tables")
+    failed = []
+
+    def flaky(batch, batch_id):
+        loader.apply(batch, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated loss after the batch wrote its tables")
+
+    query = start_batches(table_stream(spark, inbox, "landed_file", 1), flaky, f"{root}/checkpoint")
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    out = accounts.stream_account_files(spark, inbox, root=root, max_files_per_trigger=1)
+    assert failed == [1]
+    assert {r.path: (r.status, r.row_count) for r in out.collect()} == expected_statuses(odd)
+    per_account = {}
+    for r in out.collect():
+        if r.status == "loaded":
+            per_account[r.account_code] = per_account.get(r.account_code, 0) + r.row_count
+    for code, rows in per_account.items():
+        assert spark.table(f"account_{code}_raw_stg").count() == rows, code
