@@ -123,11 +123,12 @@ def approx_donors_per_campaign(raw_members: DataFrame, relative_sd: float = 0.01
                  F.count(F.lit(1)).alias("responding_rows")))
 
 
-def gift_amount_quantiles(raw_gifts: DataFrame, accuracy: int = 10000) -> DataFrame:
+def gift_amount_quantiles(raw_gifts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p90 and p99 of won gift amounts per gift type (NULL type included).
 
     ``percentile_approx`` keeps a mergeable quantile summary per group with rank error
-    at most n / accuracy, and merges summaries map-side.
+    at most n / accuracy, and merges summaries map-side.  The default keeps ranks within
+    0.1% of n, ten times inside a 1% allowance, with summaries a tenth the size of 10000's.
     """
     amount = F.col("Amount").cast("double")
     quantiles = F.percentile_approx(amount, [0.5, 0.9, 0.99], accuracy)
