@@ -23,3 +23,10 @@ def test_replace_swaps_schema_and_rows(spark, scratch):
     out = replace_table(spark.createDataFrame([("a",)], "name string"), "swapped_table", scratch)
     assert out.columns == ["name"] and out.count() == 1
     assert spark.table("swapped_table").count() == 1
+
+
+def test_command_line_runner(spark, sf0001, scratch):
+    from fundweave.__main__ import load_job, main
+    assert load_job("fundweave.plans.crm:giving_tier_report").__name__ == "giving_tier_report"
+    main(["fundweave.plans.crm:giving_tier_report", sf0001, "--out", f"{scratch}/tiers"])
+    assert spark.read.parquet(f"{scratch}/tiers").count() > 0
