@@ -52,30 +52,37 @@ def publish_staging_views(spark: SparkSession, base_dir: str) -> dict[str, DataF
 
 
 def staged_contacts_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish and return the staged contacts view."""
     return publish_view(staged(spark, base_dir, "stg_contacts"), "stg_contacts")
 
 
 def staged_opportunities_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish and return the staged gifts view."""
     return publish_view(staged(spark, base_dir, "stg_opportunities"), "stg_opportunities")
 
 
 def staged_campaigns_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish and return the staged campaigns view."""
     return publish_view(staged(spark, base_dir, "stg_campaigns"), "stg_campaigns")
 
 
 def staged_campaign_members_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish and return the staged campaign members view."""
     return publish_view(staged(spark, base_dir, "stg_campaign_members"), "stg_campaign_members")
 
 
 def won_gift_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged gifts whose is_won is true, every row kept."""
     return giving.won_gifts(staged(spark, base_dir, "stg_opportunities"))
 
 
 def donor_totals_by_contact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Won total and won row count per contact id, NULL contact as one group."""
     return giving.donor_totals(staged(spark, base_dir, "stg_opportunities"))
 
 
 def average_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: the mean of the per-contact won totals (NULL contact as one donor)."""
     return giving.historical_ltv(donor_totals_by_contact(spark, base_dir))
 
 
@@ -165,22 +172,27 @@ def campaign_performance_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def giving_tier_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts, donors and total giving per giving tier of the donor mart."""
     return giving.giving_tier_summary(contact_giving_rows(spark, base_dir))
 
 
 def frequency_band_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts and gift counts per frequency band of the donor mart."""
     return giving.frequency_band_summary(contact_giving_rows(spark, base_dir))
 
 
 def campaign_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member rows, responding rows, distinct responders and response rate per campaign."""
     return camp.campaign_response_rate(staged(spark, base_dir, "stg_campaign_members"))
 
 
 def approx_donors_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct responding contacts and exact responding rows per campaign."""
     return camp.approx_donors_per_campaign(read_table(spark, base_dir, "crm_campaign_member"))
 
 
 def gift_quantile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of won gift amounts per gift type."""
     return camp.gift_amount_quantiles(read_table(spark, base_dir, "crm_opportunity"))
 
 
@@ -195,6 +207,7 @@ def raw_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def contacts_missing_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged contact rows whose contact_id is NULL."""
     return checks.check_not_null(staged(spark, base_dir, "stg_contacts"), "contact_id")
 
 
@@ -219,25 +232,31 @@ def broken_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def donor_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Donors per close year and how many gave again the next year."""
     return giving.donor_retention_by_year(staged(spark, base_dir, "stg_opportunities"))
 
 
 def shared_email_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact ids whose normalised e-mail is shared with another contact id."""
     return checks.shared_email_contacts(staged(spark, base_dir, "stg_contacts"))
 
 
 def lapsed_donor_report(spark: SparkSession, base_dir: str, min_days: int = 365) -> DataFrame:
+    """Donors whose last won gift is more than ``min_days`` before the reporting date."""
     return giving.lapsed_donors(contact_giving_rows(spark, base_dir), min_days)
 
 
 def response_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member and responding rows per campaign and member status label."""
     return camp.response_by_status(staged(spark, base_dir, "stg_campaign_members"))
 
 
 def giving_change_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each donor's last full year of giving against the year before, as a change band."""
     return giving.giving_change(staged(spark, base_dir, "stg_opportunities"),
                                 report_date(spark, as_of))
 
 
 def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Won giving per first-gift-year cohort and years since the first gift."""
     return giving.donor_cohort_giving(staged(spark, base_dir, "stg_opportunities"))

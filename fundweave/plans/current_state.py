@@ -94,12 +94,15 @@ def merge_current_state(spark: SparkSession, base_dir: str, table: str,
 
 
 def opportunity_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state gift table: newest version of each Id."""
     return merge_current_state(spark, base_dir, "crm_opportunity")
 
 
 def contact_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state contact table: newest version of each Id."""
     return merge_current_state(spark, base_dir, "crm_contact")
 
 
 def campaign_member_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state membership table: newest version of each Id."""
     return merge_current_state(spark, base_dir, "crm_campaign_member")

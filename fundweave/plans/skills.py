@@ -55,42 +55,52 @@ class SkillBoard:
 
 
 def proficiency_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The proficiency sheet as (Skill, User, Proficiency) rows."""
     return ops.unpivot_proficiency(read_table(spark, base_dir, "skill_level"))
 
 
 def interest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wish-to-learn sheet as (Skill, User, Flag) rows."""
     return ops.unpivot_interest(read_table(spark, base_dir, "skill_interest"))
 
 
 def ladder_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The level ladder: every rung up to each person's level."""
     return SkillBoard(spark, base_dir).ladder
 
 
 def profile_panel(spark: SparkSession, base_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+    """One person's held ladder rows."""
     return SkillBoard(spark, base_dir).profile(user)
 
 
 def roster_panels(spark: SparkSession, base_dir: str, skill: str = DEFAULT_SKILL) -> DataFrame:
+    """The people on rungs 1 to 4 of one skill, each with weight 1."""
     return SkillBoard(spark, base_dir).rosters(skill)
 
 
 def user_selector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The people in the proficiency sheet, with their column position."""
     return SkillBoard(spark, base_dir).users()
 
 
 def skill_selector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The skill column of the proficiency sheet, as written."""
     return SkillBoard(spark, base_dir).skills()
 
 
 def supply_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held ladder rows per skill (the sum of levels)."""
     return SkillBoard(spark, base_dir).supply()
 
 
 def demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wishes to learn per skill (cells flagged exactly 1)."""
     return SkillBoard(spark, base_dir).demand()
 
 
 def supply_demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supply beside demand for every skill held or wanted."""
     return SkillBoard(spark, base_dir).supply_demand()
 
 

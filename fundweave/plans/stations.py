@@ -43,18 +43,22 @@ def import_objects(spark: SparkSession, base_dir: str, objects=STATION_OBJECTS,
 
 
 def latest_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest report of every station, with its name and capacity."""
     return station_latest_status(read_table(spark, base_dir, "station_status"),
                                  read_table(spark, base_dir, "station_information"))
 
 
 def hourly_availability_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average bikes and docks available per station and hour of day."""
     return station_hourly_availability(read_table(spark, base_dir, "station_status"))
 
 
 def outage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of reports in which a station had no bikes or was not renting."""
     return station_outage_periods(read_table(spark, base_dir, "station_status"))
 
 
 def capacity_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations whose reported bikes plus docks differ from their listed capacity."""
     return station_capacity_mismatch(read_table(spark, base_dir, "station_status"),
                                      read_table(spark, base_dir, "station_information"))
