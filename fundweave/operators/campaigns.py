@@ -154,3 +154,19 @@ def campaign_responders(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     responded = members.where(F.col("has_responded")).select(
         "campaign_id", "campaign_member_id", "contact_id", "member_status", "first_responded_date")
     return campaigns.select(*GROUP_COLUMNS).join(responded, "campaign_id", "inner")
+
+
+def campaign_cost_per_donor(performance: DataFrame, members: DataFrame) -> DataFrame:
+    """For campaign groups with a positive cost: cost per acquired donor and per responding
+    member row, beside their return.  ``performance`` is the campaign mart; responding rows
+    are counted per campaign id (combined map-side) and joined on that id."""
+    responses = (members.where(F.col("has_responded")).groupBy("campaign_id")
+                 .agg(F.count(F.lit(1)).alias("responding_rows")))
+    cost = F.col("campaign_cost")
+    return (performance.where(cost > 0)
+            .join(responses, "campaign_id", "left")
+            .select("campaign_id", "campaign_name", "campaign_cost", "donors_acquired",
+                    F.coalesce(F.col("responding_rows"), F.lit(0)).alias("responding_rows"),
+                    rules.ratio(cost, F.col("donors_acquired")).alias("cost_per_donor"),
+                    rules.ratio(cost, F.col("responding_rows")).alias("cost_per_response"),
+                    "roi_percent"))

@@ -260,3 +260,9 @@ def giving_change_report(spark: SparkSession, base_dir: str, as_of: str | None =
 def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Won giving per first-gift-year cohort and years since the first gift."""
     return giving.donor_cohort_giving(staged(spark, base_dir, "stg_opportunities"))
+
+
+def cost_per_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost per acquired donor and per responding member for campaigns with a positive cost."""
+    return camp.campaign_cost_per_donor(campaign_performance_rows(spark, base_dir),
+                                        staged(spark, base_dir, "stg_campaign_members"))
