@@ -217,3 +217,24 @@ def donor_cohort_giving(gifts: DataFrame) -> DataFrame:
                      (F.col("gift_year") - F.col("cohort_year")).alias("years_since_first"))
             .agg(F.count(F.lit(1)).alias("donors"), F.sum("gifts").alias("gifts"),
                  F.sum("amount").cast("decimal(38,2)").alias("total_giving")))
+
+
+def second_gift_conversion(gifts: DataFrame, within_days: int = 365) -> DataFrame:
+    """Per month of a donor's first won gift: donors, how many gave another won gift within
+    ``within_days`` days of the first, and that share.
+
+    Gifts are first counted per (contact, close date), so the per-contact window that finds
+    the first gift holds at most one row per gift date of the donor.
+    """
+    per_day = (won_gifts(gifts).where(F.col("contact_id").isNotNull()
+                                      & F.col("close_date").isNotNull())
+               .groupBy("contact_id", "close_date").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min("close_date").over(Window.partitionBy("contact_id"))
+    within = F.datediff(F.col("close_date"), F.col("first_gift")) <= within_days
+    donors = (per_day.withColumn("first_gift", first)
+              .groupBy("contact_id", "first_gift")
+              .agg(F.sum(F.when(within, F.col("n"))).alias("gifts_in_window")))
+    return (donors.groupBy(F.date_format("first_gift", "yyyy-MM").alias("first_gift_month"))
+            .agg(F.count(F.lit(1)).alias("donors"),
+                 F.count(F.when(F.col("gifts_in_window") >= 2, 1)).alias("converted"))
+            .withColumn("conversion_rate", F.col("converted").cast("double") / F.col("donors")))

@@ -266,3 +266,8 @@ def cost_per_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost per acquired donor and per responding member for campaigns with a positive cost."""
     return camp.campaign_cost_per_donor(campaign_performance_rows(spark, base_dir),
                                         staged(spark, base_dir, "stg_campaign_members"))
+
+
+def second_gift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first-gift month: donors, how many gave again within a year, and the share."""
+    return giving.second_gift_conversion(staged(spark, base_dir, "stg_opportunities"))
