@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,3 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``; nothing is reused."""
     return f"{shared_dir(spark)}/fundweave/{job}/{uuid.uuid4().hex}"
+
+
+def store_step(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back: later steps start from the
+    stored rows, and a lost executor costs no more than its own unfinished tasks."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
