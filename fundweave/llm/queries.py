@@ -7,11 +7,48 @@ and returns one row per document, piece, page or neighbour.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundweave.llm import simhash
+from fundweave.llm import pii, quality, sharding, simhash
 from fundweave.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest document id of its near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's shard and slot; the eight shards hold nearly equal numbers of bytes."""
+    placed = sharding.balanced_shards(read_table(spark, base_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, positions and a digest of the positions of personal data in every document."""
+    found = read_table(spark, base_dir, "documents").select(
+        "doc_id", pii.personal_spans("text").alias("found"))
+    counts = [F.size(F.filter("found", _is_kind(kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.BASE_KINDS]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("found", _is_kind(*pii.BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def _is_kind(*kinds: str):
+    return lambda span: span["kind"].isin(*kinds)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is kept."""
+    docs = read_table(spark, base_dir, "documents")
+    report = docs.select("doc_id", quality.repetition("text").alias("report"))
+    return report.select("doc_id", *(f"report.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "dup_line_share", "dup_ngram_share")))
