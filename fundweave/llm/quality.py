@@ -34,7 +34,7 @@ class RepetitionLimits:
     min_words: int = 50
     repeat_words_percent: int = 50
     lines: float = 0.30
-    ngrams: tuple[tuple[int, float], ...] = ((5, 0.30), (7, 0.28), (10, 0.25))
+    ngrams: tuple[tuple[int, float], ...] = ((5, 0.40), (7, 0.40), (10, 0.40))
 
 
 def repeated_words(hashes: np.ndarray, length: int) -> np.ndarray:

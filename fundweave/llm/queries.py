@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.llm import pii, quality, sharding, simhash
+from fundweave.llm import language, packing, pii, quality, sharding, simhash
 from fundweave.sources.tables import read_table
 
 
@@ -52,3 +52,23 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.select("doc_id", *(f"report.{name}" for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "dup_line_share", "dup_ngram_share")))
+
+
+def pack_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"),
+                                  packing.tokenizer_file("word_bpe_49k.json"), length=2048)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    The quarter whose ids hash to remainder 2 is held out, to measure the predictions.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language.detect_language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+                        F.col("found.score").alias("score"))
