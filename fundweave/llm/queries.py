@@ -6,13 +6,21 @@ and returns one row per document, piece, page or neighbour.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.llm import language, packing, pii, quality, sharding, simhash
+from fundweave.llm import byte_bpe, language, packing, pii, quality, sharding, simhash, warc
+from fundweave.session import run_dir
 from fundweave.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names, the same on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest document id of its near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
@@ -57,7 +65,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"),
-                                  packing.tokenizer_file("word_bpe_49k.json"), length=2048)
+                                  tokenizer_file("word_bpe_49k.json"), length=2048)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +80,26 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
                         language.detect_language("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
                         F.col("found.score").alias("score"))
+
+
+def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number and digest of every document's byte-level BPE ids, and of their decoded bytes."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(read_table(spark, base_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to web archives in the shared folder, then list what they hold."""
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), folder)
+    stored = warc.read_archives(spark.read.format("binaryFile").load(folder))
+
+    def page_of(name):
+        return F.split(name, ":")[2].cast("long")
+
+    return stored.select(page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                         "record_type", page_of("refers_to").alias("refers_to"))
