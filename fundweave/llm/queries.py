@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.llm import byte_bpe, language, packing, pii, quality, sharding, simhash, warc
+from fundweave.llm import (byte_bpe, language, licenses, neighbours, packing, pii, quality, sharding,
+                           simhash, warc)
 from fundweave.session import run_dir
 from fundweave.sources.tables import read_table
 
@@ -103,3 +104,13 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return stored.select(page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                          "record_type", page_of("refers_to").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest_vectors(read_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every license notice in the documents, with the words in which it departs from the known one."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
