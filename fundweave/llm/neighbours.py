@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundweave.session import store_step
+
 KEY_BITS = 4
 
 
@@ -32,12 +34,14 @@ class CurveIndex:
     bounds: list[np.ndarray]    # upper keys of the ranges of each curve
     window: float
 
-    def keys(self, units: np.ndarray, curve: int, tie: np.ndarray) -> np.ndarray:
-        """Positions along one curve; vectors in one grid cell are spread by ``tie``."""
+    def keys(self, units: np.ndarray, curve: int) -> np.ndarray:
+        """Positions along one curve; different vectors in one grid cell are spread by a hash."""
         points = units @ self.projections[curve]
         steps = np.stack([np.searchsorted(levels, column) for levels, column in
                           zip(self.levels[curve], points.T)], axis=1)
-        return (hilbert_position(steps, KEY_BITS) << np.uint64(20)) | (tie & np.uint64(0xFFFFF))
+        weights = np.arange(1, units.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        spread = (units.view(np.uint64) * (weights | np.uint64(1))).sum(axis=1, dtype=np.uint64)
+        return (hilbert_position(steps, KEY_BITS) << np.uint64(20)) | (spread >> np.uint64(44))
 
 
 def hilbert_position(points: np.ndarray, bits: int) -> np.ndarray:
@@ -64,13 +68,7 @@ def hilbert_position(points: np.ndarray, bits: int) -> np.ndarray:
     return position
 
 
-def mixed(ids: np.ndarray) -> np.ndarray:
-    """Well-spread hashes of ids, to order vectors whose curve positions are equal."""
-    mixed_ids = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return mixed_ids ^ (mixed_ids >> np.uint64(32))
-
-
-def fit_curves(sample: np.ndarray, ids: np.ndarray, ranges: int, curves: int, dimensions: int,
+def fit_curves(sample: np.ndarray, ranges: int, curves: int, dimensions: int,
                window: float) -> CurveIndex:
     """Random projections, and grid steps and key ranges that split the sample evenly."""
     rng = np.random.default_rng(7)
@@ -84,7 +82,7 @@ def fit_curves(sample: np.ndarray, ids: np.ndarray, ranges: int, curves: int, di
         levels.append([np.quantile(column, share) for column, share in zip(points.T, shares)])
     index = CurveIndex(projections, np.array(levels), [], window)
     for curve in range(curves):
-        keys = np.sort(index.keys(sample, curve, mixed(ids)))
+        keys = np.sort(index.keys(sample, curve))
         index.bounds.append(keys[np.arange(1, ranges) * len(keys) // ranges])
     return index
 
@@ -108,18 +106,21 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
         F.size("vector") > 0).where(F.forall(
             "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))).where(
         F.exists("vector", lambda x: x != 0))
-    # Of equal vectors, only the smallest ids can be among the nearest.
-    same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-    candidates = (usable.withColumn("copy", F.row_number().over(same))
-                  .where(F.col("copy") <= nearest + 1).select("id", "vector", F.lit(False).alias("query")))
-    total, size = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    # Of equal vectors only the smallest ids can be among the nearest, and the vector is
+    # searched once, under its smallest id, whatever the number of its copies.
+    same = Window.partitionBy("vector").orderBy("id")
+    candidates = store_step(usable.withColumn("copy", F.row_number().over(same))
+                            .where(F.col("copy") <= nearest + 1).select("id", "vector", "copy"), "vectors")
+    firsts = candidates.where("copy = 1").select(F.col("id").alias("first"), "vector")
+    queries = store_step(usable.where("query").join(firsts, "vector")
+                         .select(F.col("id").alias("query_id"), "first"), "queries")
+    total, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     schema = f"query_id long, rank int, {id_col} long, score double"
     if not total:
         return spark.createDataFrame([], schema)
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("id", "vector").toPandas()
+    sample = candidates.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()
     ranges = max(1, math.ceil(total / range_rows))
-    index = fit_curves(unit_vectors(sample["vector"], size), sample["id"].to_numpy(), ranges, curves,
-                       dimensions, window)
+    index = fit_curves(unit_vectors(sample["vector"], size), ranges, curves, dimensions, window)
     # A query's own range and the ones beside it together hold the window.
     reach = window * ranges / 2
 
@@ -130,7 +131,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
                 continue
             units = unit_vectors(batch.column(1).to_pylist(), size)
             for curve in range(curves):
-                keys = index.keys(units, curve, mixed(ids))
+                keys = index.keys(units, curve)
                 own = np.searchsorted(index.bounds[curve], keys, side="right")
                 middle = own + _place_in_range(keys, own, index.bounds[curve])
                 first = np.where(query, np.clip(np.round(middle - max(reach, 1)), 0, ranges - 1), own)
@@ -151,17 +152,22 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
         found = [(asked[:0], ids[:0], np.zeros(0))]
         for start in range(0, len(asked), 256):
             scores = units_asked[start:start + 256] @ units.T
-            scores[asked[start:start + 256, None] == ids[None, :]] = -np.inf
-            best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :nearest]
-            top = np.take_along_axis(scores, best, axis=1)
-            keep = np.isfinite(top)
-            found.append((np.repeat(asked[start:start + 256], keep.sum(axis=1)), ids[best][keep], top[keep]))
-        return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
-
-    rows = candidates.unionByName(usable.where("query"))
+            # Matrix products may round equal cosines apart, so they only choose; the score
+            # itself is summed the same way for every pair.
+            best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores.round(12)), axis=1)[:, :nearest + 1]
+            top = np.einsum("qd,qnd->qn", units_asked[start:start + 256], units[best])
+            found.append((np.repeat(asked[start:start + 256], best.shape[1]), ids[best].ravel(), top.ravel()))
+        return pa.table(dict(zip(("first", "id", "score"), map(np.concatenate, zip(*found)))))
+
+    searched = firsts.join(queries.select("first").distinct(), "first", "left_semi")
+    rows = (candidates.select("id", "vector", F.lit(False).alias("query"))
+            .unionByName(searched.select(F.col("first").alias("id"), "vector", F.lit(True).alias("query"))))
     compared = (rows.mapInArrow(place, "curve int, range long, id long, query boolean, vector array<double>")
-                .groupBy("curve", "range").applyInArrow(compare, "query_id long, id long, score double"))
-    merged = compared.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+                .groupBy("curve", "range").applyInArrow(compare, "first long, id long, score double"))
+    by_score = Window.partitionBy("first").orderBy(F.desc("score"), "id")
+    best = (compared.groupBy("first", "id").agg(F.max("score").alias("score"))
+            .withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= nearest + 1))
+    merged = queries.join(best, "first").where("id != query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -9,7 +9,9 @@ sequences.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_OF_DOCUMENT = 1
 #: Windows kept open at a time; beyond it their documents are joined into full windows.
@@ -26,6 +29,12 @@ PIECES_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens
               "sequence_id long, offset long")
 
 
+#: Letters of western European languages, then ASCII punctuation without apostrophes, which may start a contraction,
+#: and without "<", which may start a special token.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=>?@\[-`{-~]*)")
+BYTES_AS_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False)
+
+
 class WordTokenizer:
     """Token ids of texts, by a tokenizer whose tokens never span white space.
 
@@ -33,7 +42,7 @@ class WordTokenizer:
     ``capacity`` words.  Ids are kept as little-endian 32-bit integers.
     """
 
-    def __init__(self, path: str, capacity: int = 400_000):
+    def __init__(self, path: str, capacity: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
@@ -53,12 +62,21 @@ class WordTokenizer:
         return found
 
     def _encode_word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            # Plain letters need no normalizing or splitting, so the model takes them directly.
-            ids = [token.id for token in self.model.tokenize(word.lower())]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        # Such a word needs no normalizing but lower case, and splits into its letters and its
+        # punctuation, so the model takes the parts directly.
+        letters, marks = plain.groups()
+        found = self.known.get(letters) if marks else None
+        if found is None:
+            found = self._model_ids(letters.lower())
+        return found + self._model_ids(marks) if marks else found
+
+    def _model_ids(self, part: str) -> bytes:
+        if not part.isascii():
+            part = BYTES_AS_LETTERS.pre_tokenize_str(part)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
 
 
 class Packer:
