@@ -2,13 +2,15 @@
 
 Texts are split into words (the matches of the split pattern) in blocks of documents.  A
 block keeps its documents as sequences of word numbers and sends only its distinct words
-out.  Those are shuffled by word, encoded once each, and their ids go back to the blocks,
-where every document is put together again from its word numbers.
+out.  Those are shuffled by a hash of the word, so that equal words of all blocks meet and
+are encoded once, and their ids go back to the blocks, where every document is put together
+again from its word numbers.  Words, numbers and ids travel in compressed lists.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,7 +32,10 @@ WORDS = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
                       .replace(r"\S", r"\P{White_Space}"))
 #: A space inside a run of white space; elsewhere a space always starts a new word.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
+WORD_ROW = "block long, mark long, bucket int, numbers binary, words binary"
+IDS_ROW = "block long, mark long, numbers binary, sizes binary, ids binary"
+DOCS_ROW = "block long, mark long, doc long, numbers binary"
 
 
 class Block:
@@ -82,28 +87,48 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
         yield name, block
 
 
-def _distinct_words(batches):
+def pack_ints(values: np.ndarray) -> bytes:
+    """Non-negative 32-bit integers, compressed.
+
+    Bytes of equal weight lie together, so the mostly zero high bytes cost nothing.
+    """
+    planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack_ints(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _batch(ddl: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [field.split() for field in ddl.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.record_batch([pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)],
+                           names=[name for name, _ in fields])
+
+
+def _distinct_words(batches, buckets: int):
+    """A row per bucket of a block's distinct words; the bucket depends on the word alone."""
+    compressor = zstandard.ZstdCompressor(level=3)
     for name, block in _blocks(batches):
-        words = list(block.numbers)
-        for start in range(0, max(1, len(words)), 50_000):
-            part = words[start:start + 50_000]
-            yield pa.record_batch([
-                pa.array(np.full(len(part), name)), pa.array(np.full(len(part), block.mark, np.int64)),
-                pa.array(np.arange(start, start + len(part), dtype=np.int32)), pa.array(part, pa.string())],
-                names=["block", "mark", "number", "word"])
+        words = np.array(list(block.numbers), object)
+        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
+        order = np.argsort(bucket, kind="stable")
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+        rows = []
+        for i, own in enumerate(np.split(order, ends[:-1])):
+            if len(own):
+                rows.append((name, block.mark, i, pack_ints(np.diff(own, prepend=0)),
+                             compressor.compress(json.dumps(words[own].tolist()).encode())))
+        yield _batch(WORD_ROW, rows)
 
 
 def _numbered_documents(batches):
-    packer = zstandard.ZstdCompressor(level=1)
     for name, block in _blocks(batches):
-        # Bytes of equal weight lie together, so the mostly zero high bytes cost nothing.
-        packed = [packer.compress(np.frombuffer(found, np.uint8).reshape(-1, 4).T.tobytes())
-                  for _, found in block.docs]
-        n = len(packed)
-        yield pa.record_batch([
-            pa.array(np.full(n, name)), pa.array(np.full(n, block.mark, np.int64)),
-            pa.array([doc for doc, _ in block.docs], pa.int64()), pa.array(packed, pa.binary())],
-            names=["block", "mark", "doc", "numbers"])
+        yield _batch(DOCS_ROW, [(name, block.mark, doc, pack_ints(np.frombuffer(found, "<u4")))
+                                for doc, found in block.docs])
 
 
 @lru_cache(maxsize=2)
@@ -118,54 +143,64 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 buckets: int = 256) -> DataFrame:
     """(id, ids) per document: the ids of the whole text, without special tokens.
 
     A NULL or empty text has no ids, and an empty table gives no rows.  The ranks file must
     be readable on every machine.  ``docs`` is read twice and must give the same rows in the
-    same order both times, as a stored table does; if it doesn't, the job fails.
+    same order both times, as a stored table does; if it doesn't, the job fails.  A task
+    holds the distinct words of one of the ``buckets`` at a time.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    words = texts.mapInArrow(_distinct_words, "block long, mark long, number int, word string")
-    numbered = texts.mapInArrow(_numbered_documents, "block long, mark long, doc long, numbers binary")
+    words = texts.mapInArrow(lambda batches: _distinct_words(batches, buckets), WORD_ROW)
+    numbered = texts.mapInArrow(_numbered_documents, DOCS_ROW)
 
     def encode(batches):
-        encoding, last, ids = load_encoding(ranks_path), None, b""
+        encoding, bucket, known = load_encoding(ranks_path), None, {}
         for batch in batches:
-            found = []
-            for word in batch.column(3).to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encoding.encode_ordinary(word), "<i4").tobytes()
-                found.append(ids)
-            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.binary())],
-                                  names=["block", "mark", "number", "ids"])
-
-    encoded = (words.repartition("word").sortWithinPartitions("word")
-               .mapInArrow(encode, "block long, mark long, number int, ids binary"))
+            rows = []
+            for block, mark, own, numbers, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != bucket:
+                    bucket, known = own, {}
+                ids = []
+                for word in json.loads(zstandard.ZstdDecompressor().decompress(packed)):
+                    if word not in known:
+                        known[word] = np.array(encoding.encode_ordinary(word), "<u4").tobytes()
+                    ids.append(known[word])
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+                rows.append((block, mark, numbers, pack_ints(sizes),
+                             pack_ints(np.frombuffer(b"".join(ids), "<u4"))))
+            yield _batch(IDS_ROW, rows)
+
+    encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, IDS_ROW)
 
     def reassemble(own_words: pa.Table, own_docs: pa.Table) -> pa.Table:
-        if not own_docs.num_rows:
-            raise RuntimeError("the documents changed between two reads; store them first")
-        order = np.argsort(own_words["number"].to_numpy())
-        ids = own_words["ids"].combine_chunks().take(pa.array(order))
-        sizes = pa.compute.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-        starts = np.cumsum(sizes) - sizes
-        flat = np.frombuffer(b"".join(ids.to_pylist()), "<i4")
-        unpacker, batches = zstandard.ZstdDecompressor(), []
+        lists = [[unpack_ints(x) for x in own_words[name].to_pylist()] for name in ("numbers", "sizes", "ids")]
+        total = sum(map(len, lists[0]))
+        sizes, starts = np.zeros(total, np.int64), np.zeros(total, np.int64)
+        flat, begin = np.concatenate([*lists[2], np.zeros(0, np.int64)]).astype(np.int32), 0
+        for steps, size, ids in zip(*lists):
+            number = np.cumsum(steps)
+            sizes[number] = size
+            starts[number] = begin + np.cumsum(size) - size
+            begin += len(ids)
+        del lists
+        batches = []
         for batch in own_docs.select(["doc", "numbers"]).to_batches(max_chunksize=500):
             parts = []
-            for packed in batch.column(1).to_pylist():
-                raw = np.frombuffer(unpacker.decompress(packed), np.uint8)
-                number = np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").ravel()
-                if len(number) and number.max() >= len(sizes):
+            for packed in batch.column(1):
+                number = unpack_ints(packed.as_py())
+                if len(number) and number.max() >= total:
                     raise RuntimeError("the documents changed between two reads; store them first")
                 size = sizes[number]
                 ends = np.cumsum(size)
                 parts.append(flat[np.repeat(starts[number] - ends + size, size) + np.arange(size.sum())])
             offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts), pa.int32()))
-            batches.append(pa.record_batch([batch.column(0), lists], names=["doc", "ids"]))
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts), pa.int32()))
+            batches.append(pa.record_batch([batch.column(0), ids], names=["doc", "ids"]))
+        if not batches:
+            raise RuntimeError("the documents changed between two reads; store them first")
         return pa.Table.from_batches(batches)
 
     keys = ("block", "mark")
