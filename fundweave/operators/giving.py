@@ -238,3 +238,12 @@ def second_gift_conversion(gifts: DataFrame, within_days: int = 365) -> DataFram
             .agg(F.count(F.lit(1)).alias("donors"),
                  F.count(F.when(F.col("gifts_in_window") >= 2, 1)).alias("converted"))
             .withColumn("conversion_rate", F.col("converted").cast("double") / F.col("donors")))
+
+
+def open_pledges(gifts: DataFrame) -> DataFrame:
+    """Gifts that are not closed, per first day of their close month and stage label as written:
+    how many, and the sum of their known amounts."""
+    return (gifts.where(~F.col("is_closed"))
+            .groupBy(F.trunc("close_date", "month").alias("close_month"), "stage_name")
+            .agg(F.count(F.lit(1)).alias("gift_count"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT_TOTAL).alias("total_amount")))

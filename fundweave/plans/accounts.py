@@ -19,17 +19,21 @@ many small accounts share the cluster instead of running one after another.
 
 from __future__ import annotations
 
+import logging
 import uuid
-from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.sinks.tables import quote_name, replace_table
+from fundweave.plans.crm import report_date
+from fundweave.sinks.tables import replace_table
 from fundweave.sources import csv_records, landed_files
 from fundweave.session import run_dir, shared_dir
+from fundweave.sources.tables import read_table
+
+LOG = logging.getLogger(__name__)
 
 AUDIT_COLUMNS = ["load_id", "account_code", "table_name", "file_name", "row_count"]
 SOURCE_PATH = "_source_path"
@@ -46,39 +50,52 @@ def table_name_for(code: str, schema: str | None = None) -> str:
 class ParsedAccounts:
     """Parsed records of every matched file, with per-file and per-account verdicts."""
 
-    files: DataFrame      # account_code, path, bytes, uri
+    files: DataFrame      # account_code, path, bytes
     records: DataFrame    # path, record_no, fields, well_formed, error (+ account_code)
     summary: DataFrame    # per file: account_code, path, header, row_count, bad_records, error
     verdicts: DataFrame   # per account: account_code, loads, reason, header
 
 
+class AccountLoadError(RuntimeError):
+    """Raised when tables of accepted accounts could not be written; names each with its reason."""
+
+
 def parse_accounts(spark: SparkSession, landing_dir: str, codes=None,
                    work: str | None = None) -> ParsedAccounts:
     work = work or run_dir(spark, "parsed")
     shared_dir(spark)
     files = landed_files.account_files(spark, landing_dir, codes).checkpoint()
-    bodies = csv_records.read_file_bodies(spark, files.select("uri", "path").distinct())
+    bodies = landed_files.list_files(spark, landing_dir).join(files.select("path"), "path", "left_semi")
     (csv_records.parse_files(bodies, "path", "body")
      .join(files.select("account_code", "path"), "path", "inner")
      .write.mode("errorifexists").partitionBy("account_code").parquet(f"{work}/records"))
     # The schema keeps account codes such as '007' as text instead of inferring numbers.
     records = spark.read.schema(f"{csv_records.RECORD_SCHEMA}, account_code string") \
         .parquet(f"{work}/records")
-    summary = csv_records.file_summary(records.drop("account_code")).join(
-        files.select("account_code", "path").distinct(), "path", "inner")
+    summary = csv_records.file_summary(records, ("account_code", "path"))
     verdicts = (summary.groupBy("account_code")
                 .agg(F.count_distinct("header").alias("headers"),
                      F.sum("bad_records").alias("bad_records"),
                      F.first("header").alias("header"),
                      F.first("error", ignorenulls=True).alias("error"))
-                .select("account_code", "header",
-                        ((F.col("headers") == 1) & (F.col("bad_records") == 0)).alias("loads"),
-                        F.when(F.col("bad_records") > 0, F.col("error"))
-                         .when(F.col("headers") > 1, F.lit("files have different headers"))
-                         .alias("reason")))
+                .join(_codes_by_spelling(files), F.lower("account_code") == F.col("lower_code")))
+    names = F.transform("header", F.lower)
+    reason = (F.when(F.col("bad_records") > 0, F.col("error"))
+              .when(F.col("headers") > 1, F.lit("files have different headers"))
+              .when(F.col("spellings") > 1, F.lit("another account code differs only in case"))
+              .when(F.size(F.array_distinct(names)) < F.size(names),
+                    F.lit("header names differ only in case")))
+    verdicts = verdicts.select("account_code", "header", reason.isNull().alias("loads"),
+                               reason.alias("reason"))
     return ParsedAccounts(files, records, summary, verdicts)
 
 
+def _codes_by_spelling(files: DataFrame) -> DataFrame:
+    """How many codes share one table name, which ignores case."""
+    return (files.groupBy(F.lower("account_code").alias("lower_code"))
+            .agg(F.count_distinct("account_code").alias("spellings")))
+
+
 def account_rows(parsed: ParsedAccounts, code: str, header: list[str]) -> DataFrame:
     """The records of one account as a wide all-text frame, with their source file."""
     rows = parsed.records.where((F.col("account_code") == code) & (F.col("record_no") > 0))
@@ -116,36 +133,52 @@ def ingest_accounts(spark: SparkSession, landing_dir: str, codes=None, root: str
                     schema: str | None = None) -> DataFrame:
     """Load every account's files into its own table and return this run's audit rows.
 
-    An account whose checks fail, or whose table write fails, keeps its previous table and
-    gets no audit rows; the other accounts still load.  The audit rows of all loaded
-    accounts are appended in one write once their tables are replaced.
+    An account whose checks fail keeps its previous table and gets no audit rows; its code and
+    the reason are appended to ``<root>/rejected_accounts`` and logged.  The other accounts
+    still load, and their audit rows are appended in one write once their tables are replaced.
+    If a table could not be written, the call then fails and names the accounts.
     """
-    root = root or run_dir(spark, "accounts")
-    audit_path = audit_path or f"{root}/load_audit"
+    return _load_accounts(spark, landing_dir, codes, root or run_dir(spark, "accounts"),
+                          audit_path, parallelism, schema)[1]
+
+
+def _load_accounts(spark: SparkSession, landing_dir: str, codes, root: str, audit_path: str | None = None,
+                   parallelism: int = 4, schema: str | None = None) -> tuple[ParsedAccounts, DataFrame]:
     parsed = parse_accounts(spark, landing_dir, codes, f"{root}/parsed-{uuid.uuid4().hex}")
+    rejected = parsed.verdicts.where(~F.col("loads")).select("account_code", "reason")
+    rejected.write.mode("append").parquet(f"{root}/rejected_accounts")
+    for row in rejected.orderBy("account_code").collect():
+        LOG.warning("account %s not loaded: %s", row["account_code"], row["reason"])
 
     def attempt(item):
         code, header = item
         try:
             load_account(parsed, code, header, root, schema)
-            return code
-        except Exception:  # the account keeps its previous table
-            return None
+            return code, None
+        except Exception as error:
+            return code, error
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        loaded = [c for c in pool.map(attempt, loaded_accounts(parsed)) if c is not None]
-    audit = audit_rows(spark, parsed, loaded, schema).checkpoint()
-    audit.write.mode("append").parquet(audit_path)
-    return audit
+        outcomes = list(pool.map(attempt, loaded_accounts(parsed)))
+    audit = audit_rows(spark, parsed, [code for code, error in outcomes if error is None], schema).checkpoint()
+    audit.write.mode("append").parquet(audit_path or f"{root}/load_audit")
+    failed = [(code, error) for code, error in outcomes if error is not None]
+    if failed:
+        raise AccountLoadError("; ".join(f"account {code}: {error}" for code, error in failed)) from failed[0][1]
+    return parsed, audit
 
 
 def strict_cells(spark: SparkSession, landing_dir: str, codes=None) -> DataFrame:
     """One row per file, record and header column of every account that would load:
-    (path, record_no, column_name, value).  Accounts that fail their checks give no rows.
+    (path, record_no, column_name, value).  Accounts that fail their checks give no rows,
+    and a file that belongs to several accounts is listed once.
     """
     parsed = parse_accounts(spark, landing_dir, codes)
     good = parsed.verdicts.where("loads").select("account_code", "header")
-    rows = parsed.records.where(F.col("record_no") > 0).join(good, "account_code", "inner")
+    once = (parsed.files.join(good, "account_code", "left_semi").groupBy("path")
+            .agg(F.min("account_code").alias("account_code")))
+    rows = (parsed.records.where(F.col("record_no") > 0).join(once, ["path", "account_code"], "left_semi")
+            .join(good, "account_code", "inner"))
     cell = F.explode(F.arrays_zip(F.col("header").alias("column_name"),
                                   F.col("fields").alias("value"))).alias("cell")
     return rows.select("path", "record_no", cell).select(
@@ -186,23 +219,38 @@ def client_staging(spark: SparkSession, landing_dir: str, codes=None,
                    root: str | None = None) -> DataFrame:
     """One staging layer from every loaded account, stored as table ``client_staging``.
 
-    Runs after every account import has finished and reads the account tables they
-    replaced: each record is tagged with its client (the folder above its file) and
-    account, columns are matched by header name and missing ones are NULL.
+    Runs after every account import has finished.  The layer comes from the same parsed
+    records as the account tables, in one pass whatever the number of accounts: each record
+    is tagged with its client (the folder above its file) and account, columns are matched by
+    header name and missing ones are NULL.
     """
     root = root or run_dir(spark, "staging")
-    audit = ingest_accounts(spark, landing_dir, codes, root=root)
-    tables = [(r["account_code"], r["table_name"]) for r in
-              audit.select("account_code", "table_name").distinct().orderBy("account_code").collect()]
-    frames = [spark.table(quote_name(table))
-              .select(client_of(F.col(SOURCE_PATH)).alias("client"),
-                      F.lit(code).alias("account_code"),
-                      *[F.col(f"`{c}`") for c in spark.table(quote_name(table)).columns
-                        if c not in (SOURCE_PATH, RECORD_NO)])
-              for code, table in tables]
-    if not frames:
+    parsed, _ = _load_accounts(spark, landing_dir, codes, root)
+    loaded = parsed.verdicts.where("loads").select("account_code", "header")
+    headers = [list(row["header"]) for row in loaded.orderBy("account_code").collect()]
+    if not headers:
         raise ValueError("no account loaded, so there is no staging layer to build")
-    columns = ["client", "account_code"] + union_columns(
-        [[c for c in f.columns if c not in ("client", "account_code")] for f in frames])
-    staged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return replace_table(staged.select(*[F.col(f"`{c}`") for c in columns]), "client_staging", root)
+    cells = F.map_from_arrays("header", "fields")
+    rows = parsed.records.where(F.col("record_no") > 0).join(loaded, "account_code")
+    return replace_table(
+        rows.select(client_of(F.col("path")).alias("client"), "account_code",
+                    *[cells.getItem(name).alias(name) for name in union_columns(headers)]),
+        "client_staging", root)
+
+
+def freshness_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """When each account's latest file landed, and how many days before ``as_of`` (today)."""
+    return landed_files.account_freshness(read_table(spark, base_dir, "landed_file"),
+                                          report_date(spark, as_of))
+
+
+# Reporting date 2026-07-01.
+ACCOUNT_FILE_FRESHNESS_SQL = r"""
+WITH named AS (SELECT landed_at, regexp_extract(path, '([^/]*)$', 1) AS name FROM landed_file),
+     codes AS (SELECT DISTINCT regexp_extract(name, '^account_([A-Za-z0-9]+)_', 1) AS account_code
+               FROM named WHERE regexp_matches(name, '^account_[A-Za-z0-9]+_'))
+SELECT account_code, MAX(landed_at) AS last_landed_at,
+       CAST(DATE '2026-07-01' - CAST(MAX(landed_at) AS DATE) AS BIGINT) AS days_since_landed
+FROM codes JOIN named ON regexp_matches(name, 'account_' || account_code || '([^A-Za-z0-9]|$)')
+GROUP BY account_code
+"""

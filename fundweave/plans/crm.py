@@ -2,12 +2,14 @@
 
 The marts are stored as tables that are replaced whole (see ``fundweave.sinks.tables``);
 staging models are views, so they always reflect the raw tables.  The reporting date
-defaults to ``REPORT_DATE`` (or the session setting ``fundweave.as_of``) so that a rebuild
-with unchanged inputs gives the same rows; pass ``as_of`` to report on another date.
+defaults to today (UTC) or the session setting ``fundweave.as_of``; pass ``as_of`` to report
+on another date.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,11 @@ from fundweave.operators import campaigns as camp
 from fundweave.operators import checks
 from fundweave.operators import giving
 from fundweave.operators import staging
+from fundweave.operators.current_state import latest_by_key
 from fundweave.session import run_dir
 from fundweave.sinks.tables import publish_view, replace_table
 from fundweave.sources.tables import read_table
 
-REPORT_DATE = "2026-07-01"
-
 CONTACT_MART = "contact"
 CAMPAIGN_MART = "campaign_performance"
 
@@ -37,7 +38,8 @@ MODEL_KEYS = {
 
 
 def report_date(spark: SparkSession, as_of: str | None = None) -> str:
-    return as_of or spark.conf.get("fundweave.as_of", None) or REPORT_DATE
+    return (as_of or spark.conf.get("fundweave.as_of", None)
+            or dt.datetime.now(dt.timezone.utc).date().isoformat())
 
 
 def staged(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
@@ -45,6 +47,13 @@ def staged(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
     return staging.stage(model, read_table(spark, base_dir, staging.STAGED_SOURCE[model]))
 
 
+def staged_once(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
+    """A staging model over the newest version of each record, so that copies and earlier
+    versions don't count; rows without an id are left out."""
+    raw = read_table(spark, base_dir, staging.STAGED_SOURCE[model])
+    return staging.stage(model, latest_by_key(raw, ["Id"], "LastModifiedDate"))
+
+
 def publish_staging_views(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Publish the four staging models as views and return them by name."""
     return {model: publish_view(staged(spark, base_dir, model), model)
@@ -161,9 +170,9 @@ def crm_model_test(spark: SparkSession, base_dir: str, as_of: str | None = None,
     return checks.check_report({name: (models[name], key) for name, key in MODEL_KEYS.items()})
 
 
-def contact_giving_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def contact_giving_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Build the stored donor mart and return it."""
-    return build_contact_mart(spark, base_dir)
+    return build_contact_mart(spark, base_dir, as_of)
 
 
 def campaign_performance_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,9 +250,16 @@ def shared_email_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.shared_email_contacts(staged(spark, base_dir, "stg_contacts"))
 
 
-def lapsed_donor_report(spark: SparkSession, base_dir: str, min_days: int = 365) -> DataFrame:
-    """Donors whose last won gift is more than ``min_days`` before the reporting date."""
-    return giving.lapsed_donors(contact_giving_rows(spark, base_dir), min_days)
+def lapsed_donor_report(spark: SparkSession, base_dir: str, min_days: int = 365,
+                        as_of: str | None = None) -> DataFrame:
+    """Donors whose last won gift is more than ``min_days`` before the reporting date.
+
+    Each donor is listed once and each gift counts once, in its newest version.
+    """
+    donors = giving.contact_giving(staged_once(spark, base_dir, "stg_contacts"),
+                                   staged_once(spark, base_dir, "stg_opportunities"),
+                                   report_date(spark, as_of))
+    return giving.lapsed_donors(donors, min_days)
 
 
 def response_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,14 +268,16 @@ def response_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def giving_change_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """Each donor's last full year of giving against the year before, as a change band."""
-    return giving.giving_change(staged(spark, base_dir, "stg_opportunities"),
+    """Each donor's last full year of giving against the year before, as a change band;
+    each gift counts once, in its newest version."""
+    return giving.giving_change(staged_once(spark, base_dir, "stg_opportunities"),
                                 report_date(spark, as_of))
 
 
 def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Won giving per first-gift-year cohort and years since the first gift."""
-    return giving.donor_cohort_giving(staged(spark, base_dir, "stg_opportunities"))
+    """Won giving per first-gift-year cohort and years since the first gift;
+    each gift counts once, in its newest version."""
+    return giving.donor_cohort_giving(staged_once(spark, base_dir, "stg_opportunities"))
 
 
 def cost_per_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,5 +287,11 @@ def cost_per_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def second_gift_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per first-gift month: donors, how many gave again within a year, and the share."""
-    return giving.second_gift_conversion(staged(spark, base_dir, "stg_opportunities"))
+    """Per first-gift month: donors, how many gave again within a year, and the share;
+    each gift counts once, in its newest version."""
+    return giving.second_gift_conversion(staged_once(spark, base_dir, "stg_opportunities"))
+
+
+def open_pledge_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open gifts by close month and stage label; each gift counts once, in its newest version."""
+    return giving.open_pledges(staged_once(spark, base_dir, "stg_opportunities"))

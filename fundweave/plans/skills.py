@@ -1,22 +1,16 @@
-"""Skills dashboard jobs: both sheets are loaded once and the ladder is shared by every
-panel query, as the dashboard does at start-up.
+"""Skills dashboard jobs over the proficiency and interest sheets.
 
-``SkillBoard`` reads the proficiency and interest sheets, builds the ladder once and keeps
-it persisted (memory, spilling to disk), so the profile, roster, supply and demand panels
-reuse it instead of re-reading and re-expanding the sheet.
+``SkillBoard`` describes both sheets and the ladder that every panel starts from.  Nothing is
+cached: a panel reads only the sheet columns it needs, and always the sheet as it is now.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fundweave.operators import skills as ops
-from fundweave.sources.tables import read_table
+from fundweave.sources.tables import read_table, table_path
 
-# The selection the panel jobs show when the caller names none.
-DEFAULT_USER = "e_veviova"
-DEFAULT_SKILL = "SQL"
 ROSTER_LEVELS = (1, 2, 3, 4)
 
 
@@ -26,11 +20,13 @@ class SkillBoard:
     def __init__(self, spark: SparkSession, base_dir: str,
                  proficiency_table: str = "skill_level", interest_table: str = "skill_interest"):
         self.spark = spark
+        for table in (proficiency_table, interest_table):
+            spark.catalog.refreshByPath(table_path(base_dir, table))
         self.proficiency_sheet = read_table(spark, base_dir, proficiency_table)
         self.interest_sheet = read_table(spark, base_dir, interest_table)
         self.proficiency = ops.unpivot_proficiency(self.proficiency_sheet)
         self.interest = ops.unpivot_interest(self.interest_sheet)
-        self.ladder = ops.level_ladder(self.proficiency).persist(StorageLevel.MEMORY_AND_DISK)
+        self.ladder = ops.level_ladder(self.proficiency)
 
     def profile(self, user: str) -> DataFrame:
         return ops.user_profile(self.ladder, user)
@@ -69,12 +65,12 @@ def ladder_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return SkillBoard(spark, base_dir).ladder
 
 
-def profile_panel(spark: SparkSession, base_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+def profile_panel(spark: SparkSession, base_dir: str, user: str) -> DataFrame:
     """One person's held ladder rows."""
     return SkillBoard(spark, base_dir).profile(user)
 
 
-def roster_panels(spark: SparkSession, base_dir: str, skill: str = DEFAULT_SKILL) -> DataFrame:
+def roster_panels(spark: SparkSession, base_dir: str, skill: str) -> DataFrame:
     """The people on rungs 1 to 4 of one skill, each with weight 1."""
     return SkillBoard(spark, base_dir).rosters(skill)
 

@@ -43,10 +43,26 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: list[str] |
 
 
 def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Make catalog name ``name`` an external table over ``path`` (data is never dropped)."""
+    """Make catalog name ``name`` an external table over ``path`` (data is never dropped).
+
+    With unchanged columns the name is re-pointed in one step.  Otherwise it is created anew,
+    and if that fails it gets its previous folder back.
+    """
     ensure_schema(spark, name)
+    before = table_location(spark, name)
+    columns = spark.read.format(fmt).load(path).dtypes
+    if before and spark.table(quote_name(name)).dtypes == columns:
+        location = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(quote_name(name))
+        return
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    try:
+        spark.catalog.createTable(name, path=path, source=fmt)
+    except Exception:
+        if before:
+            spark.catalog.createTable(name, path=before, source=fmt)
+        raise
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:

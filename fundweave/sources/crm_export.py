@@ -9,8 +9,12 @@ the read parallel.  An empty cell reads as NULL.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Raw field types shared by the CRM objects; every other field is text.
 FIELD_TYPES = {
@@ -58,14 +62,39 @@ def field_type(name: str) -> str:
     return FIELD_TYPES.get(name, "string")
 
 
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header) with the first line of every export file that has one."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    return lines.groupBy("file").agg(F.regexp_replace(F.min_by("value", "place"), "^\ufeff|\r$", "")
+                                     .alias("header"))
+
+
 def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read one object's export and type it; columns come out in the object's order."""
-    text = spark.read.options(**CSV_OPTIONS).csv(path)
-    missing = [f for f in OBJECT_FIELDS[entity] if f not in text.columns]
-    if missing:
-        raise MissingColumnError(f"{entity} export at {path} lacks column(s): {', '.join(missing)}")
-    return text.select(*[F.col(f"`{f}`").cast(field_type(f)).alias(f)
-                         for f in OBJECT_FIELDS[entity]])
+    """Read one object's export and type it; columns come out in the object's order.
+
+    Files of one export may order their columns differently.  Each order that occurs is read
+    with its own column names, and only from the files that have it.
+    """
+    headers = file_headers(spark, path)
+    orders = [row["header"] for row in headers.select("header").distinct().orderBy("header").collect()]
+    parts = []
+    for order in orders:
+        names = next(csv.reader([order]))
+        missing = [f for f in OBJECT_FIELDS[entity] if f not in names]
+        if missing:
+            raise MissingColumnError(f"{entity} export at {path} lacks column(s): {', '.join(missing)}")
+        columns = StructType([StructField(name, StringType()) for name in names])
+        text = spark.read.options(**CSV_OPTIONS).schema(columns).csv(path)
+        if len(orders) > 1:
+            own = headers.where(F.col("header") == order).select("file")
+            text = text.withColumn("file", F.col("_metadata.file_path")).join(own, "file", "left_semi")
+        parts.append(text.select(*[F.col(f"`{f}`").cast(field_type(f)).alias(f)
+                                   for f in OBJECT_FIELDS[entity]]))
+    if not parts:
+        raise MissingColumnError(f"{entity} export at {path} has no header")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_export(df: DataFrame, path: str) -> None:

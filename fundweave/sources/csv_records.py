@@ -78,19 +78,9 @@ def parse_files(files: DataFrame, path_column: str = "path", body_column: str =
     return inputs.mapInPandas(lambda it: parse_batches(it, "path", "body"), RECORD_SCHEMA)
 
 
-def read_file_bodies(spark, files: DataFrame) -> DataFrame:
-    """Attach each listed file's bytes (``uri`` column) as ``body``."""
-    uris = [r["uri"] for r in files.select("uri").distinct().collect()]
-    if not uris:
-        return files.withColumn("body", F.lit(None).cast("binary"))
-    content = spark.read.format("binaryFile").load(uris).select(
-        F.col("path").alias("uri"), F.col("content").alias("body"))
-    return files.join(content, "uri", "inner")
-
-
-def file_summary(records: DataFrame) -> DataFrame:
+def file_summary(records: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
     """Per file: header, record count and malformed record count."""
-    return (records.groupBy("path")
+    return (records.groupBy(*keys)
             .agg(F.max(F.when(F.col("record_no") == 0, F.col("fields"))).alias("header"),
                  F.count(F.when(F.col("record_no") > 0, 1)).alias("row_count"),
                  F.count(F.when(~F.col("well_formed"), 1)).alias("bad_records"),

@@ -9,8 +9,6 @@ matching into an equi-join on the extracted run instead of a files x codes regex
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +20,38 @@ class UnmatchedCodeError(ValueError):
     """Raised when an account code matches no landed file."""
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark writes it in file listings, with its scheme and host."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every file under ``landing_dir`` as (path relative to it, file_name, bytes, uri).
+    """Every account file under ``landing_dir``: (path relative to it, file_name, bytes, body).
 
-    The ``binaryFile`` listing is used without its ``content`` column, so nothing but
-    file metadata is read.
+    ``body`` is the file's content; a caller that leaves the column out reads nothing but
+    file metadata.  A listed file outside the folder is an error, never skipped.
     """
-    root = landing_dir.rstrip("/")
+    root = qualified(spark, landing_dir)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length"))
-    relative = F.regexp_extract(F.col("path"), "^.*?" + re.escape(root) + "/(.*)$", 1)
+             .option("pathGlobFilter", "*account_*").load(landing_dir))
+    relative = F.when(F.startswith("path", F.lit(root + "/")), F.substring("path", len(root) + 2, 1 << 30)) \
+        .otherwise(F.raise_error(F.concat(F.lit(f"not under {root}: "), F.col("path"))))
     return files.select(relative.alias("path"),
-                        F.regexp_extract(relative, r"([^/]*)$", 1).alias("file_name"),
-                        F.col("length").alias("bytes"),
-                        F.col("path").alias("uri"))
+                        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+                        F.col("length").alias("bytes"), F.col("content").alias("body"))
+
+
+def account_freshness(deliveries: DataFrame, as_of: str) -> DataFrame:
+    """(account_code, last_landed_at, days_since_landed) per account of a delivery log with the
+    columns path and landed_at; every delivery of a file counts, whatever it holds."""
+    files = deliveries.select("path", "landed_at", F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
+    runs = files.select("landed_at", F.explode(F.array_distinct(F.regexp_extract_all(
+        "file_name", F.lit(CODE_IN_NAME), 1))).alias("account_code"))
+    latest = runs.groupBy("account_code").agg(F.max("landed_at").alias("last_landed_at"))
+    return (latest.join(account_codes(files), "account_code", "left_semi")
+            .withColumn("days_since_landed", F.datediff(
+                F.lit(as_of).cast("date"), F.col("last_landed_at").cast("date")).cast("long")))
 
 
 def account_codes(files: DataFrame) -> DataFrame:
@@ -45,11 +61,11 @@ def account_codes(files: DataFrame) -> DataFrame:
 
 
 def files_for_codes(files: DataFrame, codes: DataFrame) -> DataFrame:
-    """(account_code, path, bytes, uri) for every file that belongs to a code."""
+    """(account_code, path, bytes) for every file that belongs to a code."""
     runs = files.select("*", F.explode(F.regexp_extract_all(F.col("file_name"),
                                                             F.lit(CODE_IN_NAME), 1))
-                        .alias("account_code")).dropDuplicates(["account_code", "uri"])
-    return runs.join(codes, "account_code", "inner").select("account_code", "path", "bytes", "uri")
+                        .alias("account_code")).dropDuplicates(["account_code", "path"])
+    return runs.join(codes, "account_code", "inner").select("account_code", "path", "bytes")
 
 
 def codes_frame(spark: SparkSession, codes) -> DataFrame:
@@ -67,7 +83,7 @@ def require_matches(codes: DataFrame, matched: DataFrame) -> None:
 
 def account_files(spark: SparkSession, landing_dir: str, codes=None) -> DataFrame:
     """The files of each account code; codes default to those found in the file names."""
-    files = list_files(spark, landing_dir)
+    files = list_files(spark, landing_dir).drop("body")
     wanted = account_codes(files) if codes is None else codes_frame(spark, codes)
     matched = files_for_codes(files, wanted)
     if codes is not None:

@@ -29,6 +29,8 @@ from fundweave.sources import csv_records
 from fundweave.sources.landed_files import LEADING_CODE
 from fundweave.streaming.sources import run_available, start_batches, table_stream
 
+LOGGED_RECORDS = ("delivery string, record_no bigint, header array<string>, fields array<string>, "
+                  "account_code string, batch bigint")
 STATUS_COLUMNS = ["account_code", "path", "landed_at", "status", "row_count"]
 
 
@@ -78,7 +80,8 @@ class AccountFileLoader:
                                           & (F.col("status") == "loaded"))
         headers = [list(r["header"]) for r in current.select("header").distinct().collect()]
         columns = union_columns(headers)
-        records = (self.spark.read.parquet(self.records_path)
+        # The schema is stated because a first batch may hold no record to take it from.
+        records = (self.spark.read.schema(LOGGED_RECORDS).parquet(self.records_path)
                    .where(F.col("account_code") == code)
                    .join(current.select("delivery", "path"), "delivery", "inner"))
         cells = F.map_from_arrays(F.col("header"), F.col("fields"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-
+from fundweave.sources.tables import table_path
 
 def table_glob(name: str) -> str:
     """File names of one table: ``name.parquet`` or ``name-<part>.parquet``."""
@@ -14,9 +14,16 @@ def table_glob(name: str) -> str:
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: ``name.parquet`` itself and
-    any ``name-<part>.parquet`` file added later, each file read once."""
+    """Stream the Parquet files of table ``name`` in ``folder``, each file read once.
+
+    A table stored as a folder ``name.parquet`` is streamed with every part file added to it;
+    otherwise ``name.parquet`` itself and any ``name-<part>.parquet`` file added later.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
     pattern = table_glob(name)
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        folder, pattern = table_path(folder, name), "*"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder.rstrip("/")).schema
     reader = (spark.readStream.format("parquet").schema(schema)
               .option("pathGlobFilter", pattern))

@@ -21,7 +21,7 @@ def spark():
     session = build_session(
         "fundweave-tests", master="local[8]", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": f"{folder}/warehouse",
-               "spark.driver.memory": "8g"})
+               "spark.driver.memory": "8g", "fundweave.as_of": "2026-07-01"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

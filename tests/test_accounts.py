@@ -117,3 +117,48 @@ def test_tables_in_a_schema(spark, scratch):
     audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out", schema="landing")
     assert [r.table_name for r in audit.collect()] == ["landing.account_SC_raw_stg"]
     assert spark.table("landing.account_SC_raw_stg").count() == 1
+
+
+def test_file_of_two_accounts_counts_once_for_each(spark, scratch):
+    write(scratch, "c1/account_TA_for_account_TB_1.csv", "a,b\n1,2\n3,4\n")
+    write(scratch, "c1/account_TB_1.csv", "a,b\n5,6\n")
+    audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out").collect()
+    assert sorted((r.account_code, r.row_count) for r in audit) == [("TA", 2), ("TB", 1), ("TB", 2)]
+    assert len(accounts.strict_cells(spark, scratch).collect()) == 6
+
+
+def test_brackets_in_names_and_uri_forms(spark, scratch):
+    write(scratch, "in/c1/account_BR_[1].csv", "a\n1\n")
+    for folder in (f"{scratch}/in", f"file://{scratch}/in", f"file:{scratch}/in/"):
+        assert [r.path for r in landed_files.account_files(spark, folder).collect()] == \
+            ["c1/account_BR_[1].csv"]
+    audit = accounts.ingest_accounts(spark, f"file://{scratch}/in", root=f"{scratch}/out")
+    assert [(r.account_code, r.row_count) for r in audit.collect()] == [("BR", 1)]
+
+
+def test_every_account_not_loaded_is_named(spark, scratch):
+    write(scratch, "c1/account_Xy_1.csv", "a\n1\n")
+    write(scratch, "c1/account_XY_1.csv", "a\n2\n")
+    write(scratch, "c1/account_DC_1.csv", "id,ID\n1,2\n")
+    write(scratch, "c1/account_FN_1.csv", "a\n1\n")
+    audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out")
+    assert [r.account_code for r in audit.collect()] == ["FN"]
+    rejected = {r.account_code: r.reason for r in
+                spark.read.parquet(f"{scratch}/out/rejected_accounts").collect()}
+    assert set(rejected) == {"Xy", "XY", "DC"} and all(rejected.values())
+
+
+def test_failed_table_write_is_raised(spark, scratch, monkeypatch):
+    write(scratch, "c1/account_WA_1.csv", "a\n1\n")
+    write(scratch, "c1/account_WB_1.csv", "a\n1\n")
+    load = accounts.load_account
+
+    def full_disk(parsed, code, *rest):
+        if code == "WA":
+            raise OSError("no space left")
+        return load(parsed, code, *rest)
+
+    monkeypatch.setattr(accounts, "load_account", full_disk)
+    with pytest.raises(accounts.AccountLoadError, match="WA.*no space left"):
+        accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out")
+    assert [r.account_code for r in spark.read.parquet(f"{scratch}/out/load_audit").collect()] == ["WB"]

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fundweave.plans import crm_sql, stations_sql
 from fundweave.streaming import accounts, campaigns, giving, upserts
@@ -146,3 +147,24 @@ def test_account_file_stream_replay_after_failure(spark, odd, scratch):
             per_account[r.account_code] = per_account.get(r.account_code, 0) + r.row_count
     for code, rows in per_account.items():
         assert spark.table(f"account_{code}_raw_stg").count() == rows, code
+
+
+def test_table_stored_as_a_folder_streams_added_files(spark, sf0001, scratch):
+    gifts = spark.read.parquet(f"{sf0001}/crm_opportunity.parquet")
+    first, second = gifts.where("pmod(hash(Id), 2) = 0"), gifts.where("pmod(hash(Id), 2) = 1")
+    first.repartition(3).write.parquet(f"{scratch}/in/crm_opportunity.parquet")
+    upserts.upsert_opportunity_stream(spark, f"{scratch}/in", root=f"{scratch}/job")
+    second.write.mode("append").parquet(f"{scratch}/in/crm_opportunity.parquet")
+    state = upserts.upsert_opportunity_stream(spark, f"{scratch}/in", root=f"{scratch}/job")
+    assert state.count() == gifts.select("Id").distinct().count()
+
+
+def test_account_files_without_records(spark, scratch):
+    # Made-up deliveries: one with a header only, one with a record that is too short.
+    rows = [("c/account_HO_1.csv", 1, "2026-01-01", "a,b\n"), ("c/account_MF_1.csv", 2, "2026-01-01", "a,b\n1\n")]
+    (spark.createDataFrame(rows, "path string, transfer_id long, landed_at string, body string")
+     .withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+     .write.parquet(f"{scratch}/in/landed_file.parquet"))
+    status = accounts.stream_account_files(spark, f"{scratch}/in", root=f"{scratch}/job").collect()
+    assert {r.account_code: (r.status, r.row_count) for r in status} == {
+        "HO": ("loaded", 0), "MF": ("quarantined", None)}
