@@ -22,16 +22,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose main language is recognised and makes up at least half of the text."""
+    """Documents in a recognised language; texts in several languages stay."""
     model = language.learn_languages(docs)
     found = language.detect_language(F.col("text"), model)
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= 0.5))
-            .select(*docs.columns))
+    return docs.where(found["lang"] != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows without an id can't be told apart and are left out.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
