@@ -117,3 +117,20 @@ def skill_supply_demand(supply: DataFrame, demand: DataFrame) -> DataFrame:
             .select(SKILL,
                     F.coalesce(F.col("supply"), F.lit(0)).cast("bigint").alias("supply"),
                     F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand")))
+
+
+def mentor_matches(proficiency: DataFrame, interest: DataFrame) -> DataFrame:
+    """One row per skill, learner and mentor whose level is above the learner's.
+
+    Both inputs are long rows (Skill, User, Proficiency or Flag).  Rows of the same skill
+    count together; a missing, blank or negative level is 0.
+    """
+    levels = (proficiency.where(F.col("Proficiency") >= 1).groupBy("Skill", "User")
+              .agg(F.max("Proficiency").alias("level")))
+    learners = (interest.where(F.col("Flag") == 1).select("Skill", F.col("User").alias("learner")).distinct()
+                .join(levels.select("Skill", F.col("User").alias("learner"), F.col("level").alias("own")),
+                      ["Skill", "learner"], "left")
+                .select("Skill", "learner", F.coalesce("own", F.lit(0)).alias("learner_level")))
+    mentors = levels.select("Skill", F.col("User").alias("mentor"), F.col("level").alias("mentor_level"))
+    return learners.join(mentors, "Skill").where("mentor_level > learner_level").select(
+        "Skill", "learner", "mentor", "learner_level", "mentor_level")

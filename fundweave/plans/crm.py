@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fundweave.operators import campaigns as camp
 from fundweave.operators import checks
 from fundweave.operators import giving
+from fundweave.operators import people
 from fundweave.operators import staging
 from fundweave.operators.current_state import latest_by_key
 from fundweave.session import run_dir
@@ -295,3 +296,14 @@ def second_gift_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def open_pledge_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open gifts by close month and stage label; each gift counts once, in its newest version."""
     return giving.open_pledges(staged_once(spark, base_dir, "stg_opportunities"))
+
+
+def merged_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts with the person they belong to and that person's won giving.
+
+    The map from contact to person is stored as table ``contact_person``.
+    """
+    contacts = latest_by_key(read_table(spark, base_dir, "crm_contact"), ["Id"], "LastModifiedDate")
+    gifts = latest_by_key(read_table(spark, base_dir, "crm_opportunity"), ["Id"], "LastModifiedDate")
+    stored = replace_table(people.person_of_contact(contacts), "contact_person", run_dir(spark, "people"))
+    return people.person_giving(stored, gifts)

@@ -103,3 +103,8 @@ def supply_demand_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def supply_from_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skill supply as the sum of positive levels, without expanding the ladder."""
     return ops.skill_supply_from_sheet(proficiency_rows(spark, base_dir))
+
+
+def mentor_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everyone who wants to learn a skill, with each colleague who knows it better."""
+    return ops.mentor_matches(proficiency_rows(spark, base_dir), interest_rows(spark, base_dir))

@@ -55,3 +55,13 @@ SKILL_SUPPLY_FROM_SHEET = f"""
 SELECT Skill, CAST(SUM(Proficiency) AS BIGINT) AS Value FROM ({PROFICIENCY_LONG})
 WHERE Proficiency >= 1 GROUP BY Skill
 """
+
+MENTOR_MATCHES = f"""
+WITH levels AS (SELECT Skill, "User" AS person, MAX(Proficiency) AS level
+                FROM ({PROFICIENCY_LONG}) GROUP BY ALL),
+     wishes AS (SELECT DISTINCT Skill, "User" AS learner FROM ({INTEREST_LONG}) WHERE Flag = 1)
+SELECT w.Skill, w.learner, m.person AS mentor,
+       GREATEST(COALESCE(own.level, 0), 0) AS learner_level, m.level AS mentor_level
+FROM wishes w LEFT JOIN levels own ON own.Skill = w.Skill AND own.person = w.learner
+JOIN levels m ON m.Skill = w.Skill AND m.level > GREATEST(COALESCE(own.level, 0), 0)
+"""
