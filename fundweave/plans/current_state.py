@@ -1,94 +1,54 @@
 """Current-state tables: one row per key, the newest (or first) version winning.
 
-The table is stored hash-bucketed by key (``bucket`` partition column).  A merge reads only
-the buckets its change rows touch, combines them with the changes by "newest version
-wins", and rewrites just those buckets (dynamic partition overwrite).  The merge is
-idempotent and order-free, so re-applying a batch after a failure, or applying batches in
-any order, gives the same table.  Rows with a NULL key are set aside in their own folder.
-
-Size ``buckets`` so one bucket holds a few hundred megabytes: a merge reads only the touched
-buckets and writes few files per bucket.
+A merge appends the changes it brings and reads nothing that is already held; which version
+of a key counts is settled when the table is read or its changes are merged into larger
+folders (see ``fundweave.sinks.changes``).  "Newest version wins" gives the same table
+whatever the order of the batches, and also if one is applied again after a failure.  Rows
+with a NULL key are set aside.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundweave.operators.current_state import latest_by_key, null_key_rows
 from fundweave.session import run_dir, shared_dir
+from fundweave.sinks.changes import ChangeTable
 from fundweave.sources.tables import read_table
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
 
 class CurrentStateTable:
-    """A bucketed current-state table at ``path``, keyed by ``keys``, ordered by ``version``."""
+    """A current-state table at ``path``, keyed by ``keys``, ordered by ``version``."""
 
     def __init__(self, spark: SparkSession, path: str, keys=("Id",),
-                 version: str = "LastModifiedDate", buckets: int = DEFAULT_BUCKETS,
-                 keep: str = "last"):
+                 version: str = "LastModifiedDate", keep: str = "last"):
         shared_dir(spark)
-        self.spark, self.path, self.version = spark, path.rstrip("/"), version
-        self.keys = list(keys)
-        self.buckets, self.keep = buckets, keep
-        self.data_path = f"{self.path}/data"
-        self.rejects_path = f"{self.path}/rejects"
-
-    def _held(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.data_path)
-        except AnalysisException:
-            return None
+        self.keys, self.version, self.keep = list(keys), version, keep
+        self.changes = ChangeTable(spark, f"{path.rstrip('/')}/data", self.newest)
+        self.set_aside = ChangeTable(spark, f"{path.rstrip('/')}/rejects")
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self.keys, self.version, self.keep)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path).drop("bucket")
+        return self.changes.read()
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path).drop("batch")
-
-    def merge(self, changes: DataFrame, batch_id: int | str | None = None) -> None:
-        """Upsert ``changes`` (raw rows, any order, repeats allowed)."""
-        batch = str(batch_id if batch_id is not None else uuid.uuid4().hex)
-        columns = changes.columns
-        (null_key_rows(changes, self.keys).write.mode("overwrite")
-         .parquet(f"{self.rejects_path}/batch={batch}"))
-        incoming = (latest_by_key(changes, self.keys, self.version, self.keep)
-                    .withColumn("bucket", bucket_of(self.keys, self.buckets)))
-        held = self._held()
-        if held is None:
-            # First load: the change rows already hold one row per key, and nothing stored
-            # is read, so they are written straight away.
-            merged = incoming.select(*columns, "bucket")
-        else:
-            # The change rows are read twice (touched buckets, then the merge).
-            incoming = incoming.checkpoint()
-            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-            combined = (held.where(F.col("bucket").isin(touched)).select(*columns, "bucket")
-                        .unionByName(incoming))
-            # The lineage is cut because the write replaces buckets read here.
-            merged = (latest_by_key(combined, ["bucket"] + self.keys, self.version, self.keep)
-                      .select(*columns, "bucket")
-                      .checkpoint())
-        # Rebalance keeps a bucket's rows in few files; adaptive execution splits a bucket
-        # that holds a hot key across several writer tasks.
-        (merged.hint("rebalance", "bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.data_path))
+        return self.set_aside.read()
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert ``changes`` (raw rows, any order, repeats allowed).
+
+        ``batch_id`` keeps the rows set aside from being stored twice if a batch is repeated.
+        """
+        self.set_aside.append(null_key_rows(changes, self.keys), batch_id)
+        self.changes.append(self.newest(changes))
 
 
 def merge_current_state(spark: SparkSession, base_dir: str, table: str,
-                        root: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        root: str | None = None) -> DataFrame:
     """Merge every raw row of ``table`` into a new current-state table and return it."""
-    state = CurrentStateTable(spark, f"{root or run_dir(spark, 'state')}/{table}",
-                              buckets=buckets)
+    state = CurrentStateTable(spark, f"{root or run_dir(spark, 'state')}/{table}")
     state.merge(read_table(spark, base_dir, table))
     return state.read()
 

@@ -1,0 +1,87 @@
+"""Stored tables that grow by appended changes.
+
+Each batch of changes goes to a folder of its own, so a write costs what the batch holds and
+never touches held rows.  Every ``fan_in`` batches are merged into one folder, every
+``fan_in`` of those into a larger one, and so on: a row is rewritten once per level, and a
+reader opens at most ``fan_in - 1`` folders per level.  A folder counts only once its write
+has finished, so a job lost at any point leaves the table as it was before.
+
+Merged folders stay where they are, because running readers may still use them; retiring
+them is a retention decision for whoever owns the path.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class ChangeTable:
+    """Changes stored under ``path``; ``fold`` reduces the rows of several batches to the
+    ones that still count.  It must give the same result in any grouping of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str,
+                 fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = 8):
+        self.spark, self.path, self.fold, self.fan_in = spark, path.rstrip("/"), fold, fan_in
+
+    def stored(self) -> list[tuple[int, int, str]]:
+        """(first batch, end, folder) of the finished folders that hold every batch once."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(self.path)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        finished = []
+        for status in files.listStatus(root) if files.exists(root) else ():
+            folder = status.getPath()
+            if files.exists(hadoop.Path(folder, "_SUCCESS")):
+                first, end, _ = folder.getName().split("-")
+                finished.append((int(first), int(end), folder.toString()))
+        cover, reached = [], 0
+        for first, end, folder in sorted(finished, key=lambda f: (f[0], -f[1], f[2])):
+            if first >= reached:
+                cover.append((first, end, folder))
+                reached = end
+        return cover
+
+    def next_number(self) -> int:
+        stored = self.stored()
+        return stored[-1][1] if stored else 0
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store a batch, under the next free number unless one is given.
+
+        A batch whose number is already stored is a repeated delivery and changes nothing.
+        """
+        free = self.next_number()
+        if number is None:
+            number = free
+        elif number < free:
+            return
+        self._write(rows, number, number + 1)
+        size = self.fan_in
+        while (number + 1) % size == 0:
+            first = number + 1 - size
+            merged = self._load([part for part in self.stored() if part[0] >= first])
+            self._write(self.fold(merged), first, number + 1)
+            size *= self.fan_in
+
+    def rows(self) -> DataFrame | None:
+        """All held rows, outdated ones included; None before the first batch."""
+        stored = self.stored()
+        return self._load(stored) if stored else None
+
+    def read(self) -> DataFrame | None:
+        """The rows that count; None before the first batch."""
+        stored = self.stored()
+        if not stored:
+            return None
+        rows = self._load(stored)
+        return self.fold(rows) if len(stored) > 1 else rows
+
+    def _load(self, parts: list[tuple[int, int, str]]) -> DataFrame:
+        return self.spark.read.parquet(*[folder for _, _, folder in parts])
+
+    def _write(self, rows: DataFrame, first: int, end: int) -> None:
+        rows.write.parquet(f"{self.path}/{first}-{end}-{uuid.uuid4().hex}")

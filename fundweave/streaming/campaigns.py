@@ -3,7 +3,7 @@
 The exact distinct count of responding contacts cannot be a streaming aggregate, so the
 stream is aggregated per (campaign, contact) instead: Spark's state store keeps member and
 responding row counts for every pair and, in update mode, emits the pairs a batch changed
-with their new absolute counts.  Each batch upserts those pairs into a bucketed table
+with their new absolute counts.  Each batch upserts those pairs into a stored table
 (the newest batch wins per pair), which is idempotent, and the per-campaign result is a
 plain aggregate over that table.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.plans.current_state import DEFAULT_BUCKETS, CurrentStateTable
+from fundweave.plans.current_state import CurrentStateTable
 from fundweave.session import run_dir
 from fundweave.streaming.sources import run_available, start_batches, table_stream
 
@@ -34,13 +34,11 @@ def campaign_counts(pairs: DataFrame) -> DataFrame:
 
 
 def stream_campaign_responses(spark: SparkSession, base_dir: str, root: str | None = None,
-                              max_files_per_trigger: int | None = None,
-                              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Count members and responders per campaign as membership rows stream in."""
     root = root or run_dir(spark, "campaign_responses")
     # The pair key may hold a NULL contact, so it is wrapped in a struct that is never NULL.
-    state = CurrentStateTable(spark, f"{root}/pairs", keys=("pair",), version="batch",
-                              buckets=buckets)
+    state = CurrentStateTable(spark, f"{root}/pairs", keys=("pair",), version="batch")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state.merge(batch.withColumn("pair", F.struct("campaign_id", "contact_id"))

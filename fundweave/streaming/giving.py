@@ -1,35 +1,31 @@
 """Running donor totals from change streams.
 
-``GiftTotals`` keeps three bucketed tables under one folder:
+``GiftTotals`` keeps the current version of every gift and the won totals per contact.  A
+batch appends the new totals of the contacts it touches, those that a changed gift belongs to
+now or belonged to before, and then its gift changes.
 
-* ``versions``  (Id, ContactId, LastModifiedDate) by bucket of Id: the held version of
-  every gift, used to find which contact a changed gift used to belong to;
-* ``gifts``     the current version of every gift, by bucket of its contact;
-* ``totals``    won totals per contact, by bucket of contact.
+``DonorTableStream`` keeps the donor mart current as contact and gift rows are appended: each
+batch recomputes the mart rows of the contacts it brings rows for, with the same
+``contact_giving`` code as the batch job.
 
-A batch touches only the Id buckets of its changes and the contact buckets of the old and
-new contacts of the gifts it changes.  Steps run in an order that makes a re-run safe:
-gifts and totals are rewritten before the version index moves on, so a batch replayed
-after a failure finds the same old contacts and writes the same buckets again.
-
-``DonorTableStream`` keeps the donor mart current as contact and gift rows are appended:
-both are logged by bucket of contact id, and each batch recomputes the mart only for the
-contact buckets it touched, with the same ``contact_giving`` code as the batch job.
+Both write in proportion to the touched contacts.  A batch that is applied again after a
+failure brings the same rows and gives the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundweave.operators.current_state import latest_by_key
 from fundweave.operators.giving import contact_giving
 from fundweave.operators.staging import stg_contacts, stg_opportunities
-from fundweave.sinks.buckets import BucketTable, bucket_of, touched_buckets
+from fundweave.plans.current_state import CurrentStateTable
 from fundweave.session import run_dir, shared_dir
+from fundweave.sinks.changes import ChangeTable
 from fundweave.streaming.sources import run_available, start_batches, table_stream
 
+GIFT_COLUMNS = ["Id", "ContactId", "Amount", "CloseDate", "IsWon", "LastModifiedDate"]
 TOTAL_COLUMNS = ["contact_id", "lifetime_giving_amount", "lifetime_gift_count",
                  "first_gift_date", "last_gift_date"]
 
@@ -46,115 +42,81 @@ def won_totals(gifts: DataFrame) -> DataFrame:
 
 
 class GiftTotals:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        shared_dir(spark)
-        self.spark, self.buckets = spark, buckets
-        self.versions = BucketTable(spark, f"{root}/versions", buckets)
-        self.gifts = BucketTable(spark, f"{root}/gifts", buckets)
-        self.totals = BucketTable(spark, f"{root}/totals", buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.gifts = CurrentStateTable(spark, f"{root}/gifts")
+        self.totals = CurrentStateTable(spark, f"{root}/totals", keys=("contact_id",), version="step")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = (latest_by_key(batch, ["Id"], "LastModifiedDate")
-                   .withColumn("bucket", bucket_of(["Id"], self.buckets))
-                   .checkpoint())
-        id_buckets = touched_buckets(changes)
-        held = self.versions.read(id_buckets)
-        if held is None:
-            held = self.spark.createDataFrame(
-                [], "Id string, ContactId string, LastModifiedDate timestamp, bucket int")
-        held = held.select("Id", F.col("ContactId").alias("old_contact"),
-                           F.col("LastModifiedDate").alias("held_version"))
-        # A change wins unless the held version is newer; an equal version wins again, so
-        # a replayed batch repeats its writes.
-        winners = (changes.join(held, "Id", "left")
-                   .where(F.col("held_version").isNull()
-                          | (F.col("LastModifiedDate") >= F.col("held_version")))
-                   .checkpoint())
-        gift_columns = batch.columns
-        contact_bucket = bucket_of(["ContactId"], self.buckets)
-        touched = sorted(set(touched_buckets(winners.select(contact_bucket.alias("b")), "b"))
-                         | set(touched_buckets(
-                             winners.where(F.col("held_version").isNotNull())
-                             .select(bucket_of(["old_contact"], self.buckets).alias("b")), "b")))
-        if touched:
-            current = self.gifts.read(touched)
-            fresh = winners.select(*gift_columns).withColumn("bucket", contact_bucket)
-            kept = (current.join(winners.select("Id"), "Id", "left_anti")
-                    if current is not None else None)
-            gifts = (kept.unionByName(fresh) if kept is not None else fresh).checkpoint()
-            self.gifts.rewrite(gifts, touched)
-            totals = won_totals(gifts).withColumn("bucket", bucket_of(["contact_id"], self.buckets))
-            self.totals.rewrite(totals, touched)
-        versions = changes.select("Id", "ContactId", "LastModifiedDate")
-        prior = self.versions.read(id_buckets)
-        if prior is not None:
-            versions = prior.select("Id", "ContactId", "LastModifiedDate").unionByName(versions)
-        merged = (latest_by_key(versions, ["Id"], "LastModifiedDate")
-                  .withColumn("bucket", bucket_of(["Id"], self.buckets)))
-        self.versions.rewrite(merged.checkpoint(), id_buckets)
+        changes = batch.select(*GIFT_COLUMNS)
+        held = self.gifts.changes.rows()
+        held = changes if held is None else held.unionByName(changes)
+        touched = (held.join(changes.select("Id").distinct(), "Id", "left_semi")
+                   .select("ContactId").where("ContactId IS NOT NULL").distinct().checkpoint())
+        # A gift may have left a touched contact, so all versions of it decide.
+        gifts = held.join(touched, "ContactId", "left_semi").select("Id").distinct()
+        current = latest_by_key(held.join(gifts, "Id", "left_semi"), ["Id"], "LastModifiedDate")
+        # A contact without a won gift left gets a row without a count, which hides its old total.
+        totals = (touched.withColumnRenamed("ContactId", "contact_id")
+                  .join(won_totals(current), "contact_id", "left")
+                  .withColumn("step", F.lit(self.totals.changes.next_number())))
+        # The gifts come last: merging them may drop the version that names the old contact,
+        # which a batch that failed before its totals were stored still needs.
+        self.totals.merge(totals, batch_id)
+        self.gifts.merge(changes, batch_id)
 
     def read(self) -> DataFrame:
-        totals = self.totals.read()
-        if totals is None:
-            return self.spark.createDataFrame(
-                [], "contact_id string, lifetime_giving_amount decimal(28,2), "
-                    "lifetime_gift_count bigint, first_gift_date date, last_gift_date date")
-        return totals.select(*TOTAL_COLUMNS)
+        return self.totals.read().where("lifetime_gift_count > 0").select(*TOTAL_COLUMNS)
 
 
 def stream_gift_totals(spark: SparkSession, base_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream gift changes into running won totals per contact; returns the totals."""
     root = root or run_dir(spark, "gift_totals")
-    totals = GiftTotals(spark, f"{root}/tables", buckets)
+    totals = GiftTotals(spark, f"{root}/tables")
     query = start_batches(table_stream(spark, base_dir, "crm_opportunity", max_files_per_trigger),
                           totals.apply, f"{root}/checkpoint")
     run_available(query)
     return totals.read()
 
 
+def newest_batch_rows(donors: DataFrame) -> DataFrame:
+    """Each contact's rows of the last batch that recomputed it; rows without an id all count."""
+    known = donors.where("contact_id IS NOT NULL")
+    newest = known.groupBy("contact_id").agg(F.max("batch").alias("batch"))
+    return (known.join(newest, ["contact_id", "batch"], "left_semi").select(*donors.columns)
+            .unionByName(donors.where("contact_id IS NULL")))
+
+
 class DonorTableStream:
-    """The donor mart kept current from appended contact and gift rows."""
+    """The donor mart kept current from appended contact and gift rows.
+
+    Batches are known by their number, so one ``root`` belongs to one stream checkpoint.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, as_of: str):
         shared_dir(spark)
-        self.spark, self.as_of, self.buckets = spark, as_of, buckets
-        self.contacts = BucketTable(spark, f"{root}/contacts_log", buckets)
-        self.gifts = BucketTable(spark, f"{root}/gifts_log", buckets)
-        self.donors = BucketTable(spark, f"{root}/donors", buckets)
+        self.as_of = as_of
+        self.contacts = ChangeTable(spark, f"{root}/contacts")
+        self.gifts = ChangeTable(spark, f"{root}/gifts")
+        self.donors = ChangeTable(spark, f"{root}/donors", newest_batch_rows)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint()
-        contacts = (rows.where(F.col("kind") == "contact").select("contact.*")
-                    .withColumn("batch", F.lit(batch_id))
-                    .withColumn("bucket", bucket_of(["Id"], self.buckets)))
-        gifts = (rows.where(F.col("kind") == "gift").select("gift.*")
-                 .withColumn("batch", F.lit(batch_id))
-                 .withColumn("bucket", bucket_of(["ContactId"], self.buckets)))
-        touched = sorted(set(touched_buckets(contacts)) | set(touched_buckets(gifts)))
-        if not touched:
-            return
-        # Logs are partitioned by (bucket, batch): a replayed batch overwrites its own rows.
-        for log, df in ((self.contacts, contacts), (self.gifts, gifts)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "batch").parquet(log.path))
-        held_contacts = self._read_log(self.contacts.path, contacts.schema, touched)
-        held_gifts = self._read_log(self.gifts.path, gifts.schema, touched)
-        donors = (contact_giving(stg_contacts(held_contacts), stg_opportunities(held_gifts),
-                                 self.as_of)
-                  .withColumn("bucket", bucket_of(["contact_id"], self.buckets)))
-        self.donors.rewrite(donors.checkpoint(), touched)
-
-    def _read_log(self, path: str, schema, touched: list[int]) -> DataFrame:
-        """The logged rows of the touched buckets; none yet when nothing was logged."""
-        try:
-            rows = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return rows.where(F.col("bucket").isin(touched))
+        contacts = rows.where("kind = 'contact'").select("contact.*")
+        gifts = rows.where("kind = 'gift'").select("gift.*")
+        self.contacts.append(contacts, batch_id)
+        self.gifts.append(gifts, batch_id)
+        touched = (contacts.select("Id").union(gifts.select("ContactId"))
+                   .where("Id IS NOT NULL").distinct().checkpoint())
+        # Contacts without an id meet no gift, so those of earlier batches never change.
+        people = (self.contacts.read().join(touched, "Id", "left_semi").select(*contacts.columns)
+                  .unionByName(contacts.where("Id IS NULL")))
+        given = self.gifts.read().join(touched.withColumnRenamed("Id", "ContactId"), "ContactId", "left_semi")
+        donors = contact_giving(stg_contacts(people), stg_opportunities(given), self.as_of)
+        self.donors.append(donors.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.donors.read().drop("bucket")
+        return self.donors.read().drop("batch")
 
 
 def appended_rows(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None):
@@ -172,11 +134,11 @@ def appended_rows(spark: SparkSession, base_dir: str, max_files_per_trigger: int
 
 def stream_donor_table(spark: SparkSession, base_dir: str, as_of: str | None = None,
                        root: str | None = None,
-                       max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the donor mart current from streamed contact and gift rows; returns it."""
     from fundweave.plans.crm import report_date
     root = root or run_dir(spark, "donor_stream")
-    table = DonorTableStream(spark, f"{root}/tables", report_date(spark, as_of), buckets)
+    table = DonorTableStream(spark, f"{root}/tables", report_date(spark, as_of))
     query = start_batches(appended_rows(spark, base_dir, max_files_per_trigger), table.apply,
                           f"{root}/checkpoint")
     run_available(query)

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundweave.plans import crm_sql, stations_sql
+from fundweave.plans.current_state import CurrentStateTable
+from fundweave.sinks.changes import ChangeTable
 from fundweave.streaming import accounts, campaigns, giving, upserts
 from fundweave.streaming.giving import GiftTotals
 from tests.compare import assert_same, duck
@@ -168,3 +170,46 @@ def test_account_files_without_records(spark, scratch):
     status = accounts.stream_account_files(spark, f"{scratch}/in", root=f"{scratch}/job").collect()
     assert {r.account_code: (r.status, r.row_count) for r in status} == {
         "HO": ("loaded", 0), "MF": ("quarantined", None)}
+
+
+def test_small_batches_leave_held_rows_alone(spark, sf0001, scratch):
+    """Fifty batches: each writes only its own rows, and few folders are read in the end."""
+    gifts = spark.read.parquet(f"{sf0001}/crm_opportunity.parquet").select("Id", "LastModifiedDate").checkpoint()
+    state = CurrentStateTable(spark, f"{scratch}/state")
+    state.merge(gifts)
+    for i in range(1, 50):
+        state.merge(gifts.where(F.pmod(F.hash("Id"), F.lit(50)) == i))
+        first, end, folder = state.changes.stored()[-1]
+        if end - first == 1:
+            assert spark.read.parquet(folder).count() < gifts.count() / 10
+    assert len(state.changes.stored()) <= 14
+    assert state.read().count() == gifts.select("Id").distinct().count()
+
+
+def test_unfinished_write_is_not_read(spark, scratch):
+    table = ChangeTable(spark, f"{scratch}/t", fan_in=2)
+    for i in range(3):
+        table.append(spark.range(i, i + 1), i)
+    before = sorted(r.id for r in table.read().collect())
+    # A merged folder and a batch that a lost job left without their completion marks.
+    for name in ("0-4-lost", "3-4-lost"):
+        spark.range(100).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            f"{scratch}/t/{name}")
+    assert sorted(r.id for r in table.read().collect()) == before == [0, 1, 2]
+    table.append(spark.range(3, 4), 3)
+    table.append(spark.range(3, 4), 3)
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3]
+
+
+def test_gift_that_moves_leaves_its_old_donor(spark, scratch):
+    """Made-up gifts; the move arrives with the batch that merges all earlier ones."""
+    totals = GiftTotals(spark, f"{scratch}/totals")
+
+    def gift(number, contact, day):
+        return spark.sql(f"""SELECT '{number}' AS Id, '{contact}' AS ContactId, 5.00BD AS Amount,
+            DATE '2026-01-01' AS CloseDate, true AS IsWon, TIMESTAMP '2026-01-{day:02d}' AS LastModifiedDate""")
+
+    for i in range(7):
+        totals.apply(gift(i, "first" if i == 0 else "other", 1), i)
+    totals.apply(gift(0, "second", 2), 7)
+    assert {r.contact_id: r.lifetime_gift_count for r in totals.read().collect()} == {"other": 6, "second": 1}
