@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from fundweave.operators import campaigns as camp
 from fundweave.operators import checks
+from fundweave.operators import gift_credit
 from fundweave.operators import giving
 from fundweave.operators import people
+from fundweave.operators import repeat_giving
 from fundweave.operators import staging
 from fundweave.operators.current_state import latest_by_key
 from fundweave.session import run_dir
@@ -51,8 +53,7 @@ def staged(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
 def staged_once(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
     """A staging model over the newest version of each record, so that copies and earlier
     versions don't count; rows without an id are left out."""
-    raw = read_table(spark, base_dir, staging.STAGED_SOURCE[model])
-    return staging.stage(model, latest_by_key(raw, ["Id"], "LastModifiedDate"))
+    return staging.stage(model, newest_rows(spark, base_dir, staging.STAGED_SOURCE[model]))
 
 
 def publish_staging_views(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -303,7 +304,27 @@ def merged_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The map from contact to person is stored as table ``contact_person``.
     """
-    contacts = latest_by_key(read_table(spark, base_dir, "crm_contact"), ["Id"], "LastModifiedDate")
-    gifts = latest_by_key(read_table(spark, base_dir, "crm_opportunity"), ["Id"], "LastModifiedDate")
+    contacts = newest_rows(spark, base_dir, "crm_contact")
     stored = replace_table(people.person_of_contact(contacts), "contact_person", run_dir(spark, "people"))
-    return people.person_giving(stored, gifts)
+    return people.person_giving(stored, newest_rows(spark, base_dir, "crm_opportunity"))
+
+
+def newest_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """The raw rows of ``table``, each record only in its newest version."""
+    return latest_by_key(read_table(spark, base_dir, table), ["Id"], "LastModifiedDate")
+
+
+def gift_credit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Won gifts and their amount per credited campaign and kind of credit.
+
+    Each gift's credited campaign is stored as table ``gift_credit``.
+    """
+    credited = gift_credit.credited_gifts(newest_rows(spark, base_dir, "crm_opportunity"),
+                                          newest_rows(spark, base_dir, "crm_campaign_member"))
+    return gift_credit.credit_totals(replace_table(credited, "gift_credit", run_dir(spark, "credit")))
+
+
+def repeat_score_report(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
+    """How likely each donor is to give again in the year from ``cutoff`` (the reporting date)."""
+    return repeat_giving.repeat_scores(newest_rows(spark, base_dir, "crm_opportunity"),
+                                       dt.date.fromisoformat(report_date(spark, cutoff)))
