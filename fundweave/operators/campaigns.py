@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fundweave.functions import campaigns as rules
 from fundweave.functions.giving import decimal_mean
-from fundweave.operators.giving import won_gifts
+from fundweave.operators.giving import pair_totals
 
 GROUP_COLUMNS = ["campaign_id", "campaign_name", "campaign_type", "campaign_status",
                  "start_date", "end_date", "actual_cost"]
@@ -37,18 +37,12 @@ PERFORMANCE_COLUMNS = [
 REVENUE = "decimal(28,2)"
 
 
-def pair_totals(gifts: DataFrame) -> DataFrame:
-    """Won total per (contact, campaign); both keys may be NULL."""
-    return (won_gifts(gifts).groupBy("contact_id", "campaign_id")
-            .agg(F.sum("amount").alias("pair_total")))
-
-
 def campaign_performance(campaigns: DataFrame, members: DataFrame, gifts: DataFrame,
                          pairs: DataFrame | None = None) -> DataFrame:
     """Per campaign group with at least one responder: donors, revenue, value and returns.
 
     ``pairs`` is :func:`pair_totals` of ``gifts``.  It feeds three branches, and Catalyst
-    adds a different NOT NULL filter to each, so pass a persisted copy to read the gift
+    adds a different NOT NULL filter to each, so pass a stored copy to read the gift
     table once (the mart builder does); without it the gifts are read three times.
     """
     pairs = pair_totals(gifts) if pairs is None else pairs

@@ -57,31 +57,44 @@ def historical_ltv(totals: DataFrame) -> DataFrame:
                       .alias("avg_lifetime_value"))
 
 
-def contact_metrics(gifts: DataFrame) -> DataFrame:
-    """Per non-NULL contact id, the won-gift aggregates before any multiplicity."""
-    won = won_gifts(gifts).where(F.col("contact_id").isNotNull())
-    return (won.groupBy("contact_id")
-            .agg(F.sum("amount").alias("m_sum"),
-                 F.count("opportunity_id").alias("m_count"),
+def pair_totals(gifts: DataFrame) -> DataFrame:
+    """Won gifts summed up per (contact, campaign); both keys may be NULL.
+
+    Both marts are derived from these rows, so a build that stores them reads the gifts once.
+    """
+    return (won_gifts(gifts).groupBy("contact_id", "campaign_id")
+            .agg(F.sum("amount").alias("pair_total"),
+                 F.count("opportunity_id").alias("pair_gifts"),
+                 F.count("amount").alias("pair_amounts"),
                  F.min("close_date").alias("first_gift_date"),
-                 F.max("close_date").alias("last_gift_date"),
-                 F.count("amount").alias("m_amounts"),
-                 F.count_distinct("campaign_id").alias("campaigns_supported")))
+                 F.max("close_date").alias("last_gift_date")))
+
+
+def contact_metrics(pairs: DataFrame) -> DataFrame:
+    """Per non-NULL contact id, the won-gift aggregates before any multiplicity."""
+    return (pairs.where(F.col("contact_id").isNotNull()).groupBy("contact_id")
+            .agg(F.sum("pair_total").cast(AMOUNT_TOTAL).alias("m_sum"),
+                 F.sum("pair_gifts").alias("m_count"),
+                 F.min("first_gift_date").alias("first_gift_date"),
+                 F.max("last_gift_date").alias("last_gift_date"),
+                 F.sum("pair_amounts").alias("m_amounts"),
+                 F.count("campaign_id").alias("campaigns_supported")))
 
 
-def contact_giving(contacts: DataFrame, gifts: DataFrame,
-                   as_of: dt.date | str | None = None) -> DataFrame:
+def contact_giving(contacts: DataFrame, gifts: DataFrame, as_of: dt.date | str | None = None,
+                   pairs: DataFrame | None = None) -> DataFrame:
     """Every staged contact row with lifetime giving, dates, average, segments and recency.
 
     One output row per contact row: repeats and NULL ids included, nothing deduplicated.
     A contact id on k rows has its sum and count multiplied by k, because each of those
     rows meets every gift of the id.  NULL-id rows meet no gift and get NULL metrics.
+    ``pairs`` is :func:`pair_totals` of ``gifts``, if it is already at hand.
     """
     as_of_col = rules.as_of_column(as_of)
     people = contacts.select(*CONTACT_COLUMNS)
     per_id = (people.where(F.col("contact_id").isNotNull())
               .groupBy("contact_id").agg(F.count(F.lit(1)).alias("k"))
-              .join(contact_metrics(gifts), "contact_id", "left"))
+              .join(contact_metrics(pair_totals(gifts) if pairs is None else pairs), "contact_id", "left"))
     joined = people.join(per_id, "contact_id", "left")
 
     known = F.col("contact_id").isNotNull()

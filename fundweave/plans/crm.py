@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from fundweave.operators import people
 from fundweave.operators import repeat_giving
 from fundweave.operators import staging
 from fundweave.operators.current_state import latest_by_key
-from fundweave.session import run_dir
+from fundweave.session import run_dir, store_step
 from fundweave.sinks.tables import publish_view, replace_table
 from fundweave.sources.tables import read_table
 
@@ -104,37 +103,37 @@ def contact_giving_rows(spark: SparkSession, base_dir: str, as_of: str | None =
                                  report_date(spark, as_of))
 
 
+def stored_pair_totals(gifts: DataFrame) -> DataFrame:
+    """The gift sums that both marts start from, stored so that the gifts are read once."""
+    return store_step(giving.pair_totals(gifts), "pair_totals")
+
+
 def campaign_performance_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The campaign mart as a lazy frame (not stored)."""
+    gifts = staged(spark, base_dir, "stg_opportunities")
     return camp.campaign_performance(staged(spark, base_dir, "stg_campaigns"),
                                      staged(spark, base_dir, "stg_campaign_members"),
-                                     staged(spark, base_dir, "stg_opportunities"))
+                                     gifts, stored_pair_totals(gifts))
 
 
-def build_contact_mart(spark: SparkSession, base_dir: str, as_of: str | None = None,
-                       root: str | None = None, views: dict | None = None) -> DataFrame:
+def build_contact_mart(spark: SparkSession, base_dir: str, as_of: str | None = None, root: str | None = None,
+                       views: dict | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Stage contacts and gifts, compute the donor mart, store it sorted by giving."""
     views = views or publish_staging_views(spark, base_dir)
     donors = giving.contact_giving(views["stg_contacts"], views["stg_opportunities"],
-                                   report_date(spark, as_of))
+                                   report_date(spark, as_of), pairs)
     return replace_table(giving.contacts_by_giving(donors), CONTACT_MART,
                          root or run_dir(spark, "crm"))
 
 
 def build_campaign_mart(spark: SparkSession, base_dir: str, root: str | None = None,
-                        views: dict | None = None) -> DataFrame:
+                        views: dict | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """Stage campaigns, members and gifts, compute the campaign mart, store it sorted."""
     views = views or publish_staging_views(spark, base_dir)
-    # The won-gift aggregate by (contact, campaign) feeds three branches of the mart; keep
-    # it (memory, then disk) for the build so the gift table is read once.
-    pairs = camp.pair_totals(views["stg_opportunities"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        perf = camp.campaign_performance(views["stg_campaigns"], views["stg_campaign_members"],
-                                         views["stg_opportunities"], pairs)
-        return replace_table(camp.campaigns_by_ltv(perf), CAMPAIGN_MART,
-                             root or run_dir(spark, "crm"))
-    finally:
-        pairs.unpersist()
+    gifts = views["stg_opportunities"]
+    performance = camp.campaign_performance(views["stg_campaigns"], views["stg_campaign_members"], gifts,
+                                            stored_pair_totals(gifts) if pairs is None else pairs)
+    return replace_table(camp.campaigns_by_ltv(performance), CAMPAIGN_MART, root or run_dir(spark, "crm"))
 
 
 def build_models(spark: SparkSession, base_dir: str, as_of: str | None = None,
@@ -142,9 +141,9 @@ def build_models(spark: SparkSession, base_dir: str, as_of: str | None = None,
     """Publish the four staging views, then store both marts; returns every model."""
     root = root or run_dir(spark, "crm")
     models = publish_staging_views(spark, base_dir)
-    models[CONTACT_MART] = build_contact_mart(spark, base_dir, as_of, root, models)
-    models[CAMPAIGN_MART] = build_campaign_mart(spark, base_dir, root, models)
-    return models
+    pairs = stored_pair_totals(models["stg_opportunities"])
+    return models | {CONTACT_MART: build_contact_mart(spark, base_dir, as_of, root, models, pairs),
+                     CAMPAIGN_MART: build_campaign_mart(spark, base_dir, root, models, pairs)}
 
 
 def crm_model_build(spark: SparkSession, base_dir: str, as_of: str | None = None,
