@@ -22,8 +22,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; texts in several languages stay."""
+    """Documents in a recognised language; texts in several languages stay.
+
+    The languages are learned from the labelled documents.  If none is labelled, no text can
+    be told from another and all stay.
+    """
     model = language.learn_languages(docs)
+    if not model.names:
+        return docs
     found = language.detect_language(F.col("text"), model)
     return docs.where(found["lang"] != language.UNKNOWN)
 

@@ -175,3 +175,8 @@ def test_pipeline_on_odd_rows(spark):
             assert kept[first] == good and kept[first + 3].endswith("mail <email>")
         packed = corpus_pipeline.STAGES[-1][1](spark, rows, "")
         assert {r.doc_id for r in packed.collect()} == set(kept)
+
+
+def test_corpus_without_labels_is_kept(spark):
+    docs = spark.createDataFrame([(1, "any text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
