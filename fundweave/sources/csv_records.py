@@ -19,6 +19,8 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORD_SCHEMA = ("path string, record_no bigint, fields array<string>, "
                  "well_formed boolean, error string")
+#: Parsed records of a file that a task holds before it hands them on.
+RECORDS_AT_ONCE = 10_000
 
 
 def decode_body(body) -> str:
@@ -40,28 +44,30 @@ def decode_body(body) -> str:
     return text[1:] if text.startswith("﻿") else text
 
 
-def parse_body(path: str, body) -> list[tuple]:
-    """Rows of (path, record_no, fields, well_formed, error); record 0 is the header."""
+def parse_body(path: str, body) -> Iterator[tuple]:
+    """Rows of (path, record_no, fields, well_formed, error); record 0 is the header.
+
+    A file that can't be read to its end gives its records up to there, then one with the error.
+    """
+    header, number = [], 0
     try:
-        text = decode_body(body)
-        reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
-                            doublequote=True, strict=True)
-        rows = [r for r in reader if r]
+        for row in filter(None, csv.reader(io.StringIO(decode_body(body), newline=""), delimiter=",",
+                                           quotechar='"', doublequote=True, strict=True)):
+            if number == 0:
+                header = row
+                if len(set(header)) != len(header):
+                    yield path, 0, header, False, "header repeats a column name"
+                    return
+                yield path, 0, header, True, None
+            else:
+                ok = len(row) == len(header)
+                yield (path, number, [c if c != "" else None for c in row], ok,
+                       None if ok else f"record {number} has {len(row)} fields, header has {len(header)}")
+            number += 1
+        if number == 0:
+            yield path, 0, [], True, None
     except (UnicodeDecodeError, csv.Error) as exc:
-        return [(path, 0, [], False, f"unreadable: {exc}")]
-    if not rows:
-        return [(path, 0, [], True, None)]
-    header = rows[0]
-    if len(set(header)) != len(header):
-        return [(path, 0, header, False, "header repeats a column name")]
-    out = [(path, 0, header, True, None)]
-    width = len(header)
-    for number, row in enumerate(rows[1:], start=1):
-        cells = [c if c != "" else None for c in row]
-        ok = len(row) == width
-        out.append((path, number, cells, ok,
-                    None if ok else f"record {number} has {len(row)} fields, header has {width}"))
-    return out
+        yield path, number, [], False, f"unreadable: {exc}"
 
 
 def parse_batches(batches, path_column: str, body_column: str):
@@ -69,7 +75,8 @@ def parse_batches(batches, path_column: str, body_column: str):
     for pdf in batches:
         for path, body in zip(pdf[path_column], pdf[body_column]):
             rows = parse_body(path, body)
-            yield pd.DataFrame(rows, columns=["path", "record_no", "fields", "well_formed", "error"])
+            while part := list(islice(rows, RECORDS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=["path", "record_no", "fields", "well_formed", "error"])
 
 
 def parse_files(files: DataFrame, path_column: str = "path", body_column: str = "body") -> DataFrame:

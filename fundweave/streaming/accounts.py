@@ -4,13 +4,16 @@ Each row of the feed is one delivery of a file: its path, transfer, landing time
 text.  A micro-batch:
 
 1. keeps deliveries whose file name is ``account_CODE_...`` and parses each one alone;
-   a record whose field count differs from its header quarantines that delivery;
+   a record whose field count differs from its header quarantines that delivery, and so
+   does a code that differs only in case from that of another account, because table names
+   ignore case;
 2. upserts the newest delivery of every path into a delivery-state table keyed by path
    (a late, older delivery never replaces a newer one);
 3. logs the parsed records of loaded deliveries by (account, batch) and the quarantined
    deliveries with their reason by batch -- both overwrite their own batch on a re-run;
 4. rebuilds the table of every account the batch touched from the records of each path's
-   current delivery, columns matched by header name (missing ones NULL).
+   current delivery, columns matched by header name (missing ones NULL), several accounts
+   at a time.
 
 Progress is kept in the stream checkpoint; every write above is keyed by batch, path or
 account, so a re-run batch reproduces the same tables.
@@ -18,6 +21,8 @@ account, so a re-run batch reproduces the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +40,9 @@ STATUS_COLUMNS = ["account_code", "path", "landed_at", "status", "row_count"]
 
 
 class AccountFileLoader:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallelism: int = 4):
         shared_dir(spark)
+        self.parallelism = parallelism
         self.spark, self.root = spark, root.rstrip("/")
         self.state = CurrentStateTable(spark, f"{self.root}/deliveries", keys=("path",),
                                        version="landed_at")
@@ -51,12 +57,17 @@ class AccountFileLoader:
                       .withColumn("delivery", F.concat_ws("@", "path",
                                                           F.col("landed_at").cast("string"))))
         parsed = csv_records.parse_files(deliveries, "delivery", "body").checkpoint()
+        owners = self.table_owners(deliveries).checkpoint()
+        error = (F.when(F.col("bad_records") > 0, F.col("error"))
+                 .when(F.col("account_code") != F.col("owner"), "another account code differs only in case"))
         judged = (csv_records.file_summary(parsed).withColumnRenamed("path", "delivery")
                   .join(deliveries.drop("body"), "delivery", "inner")
+                  .join(owners, F.lower("account_code") == F.col("lower_code"))
+                  .withColumn("error", error)
                   .select("account_code", "path", "landed_at", "delivery", "header", "error",
-                          F.when(F.col("bad_records") > 0, "quarantined").otherwise("loaded")
+                          F.when(F.col("error").isNotNull(), "quarantined").otherwise("loaded")
                           .alias("status"),
-                          F.when(F.col("bad_records") == 0, F.col("row_count"))
+                          F.when(F.col("error").isNull(), F.col("row_count"))
                           .cast("bigint").alias("row_count"))
                   .checkpoint())
         (judged.where(F.col("status") == "quarantined")
@@ -70,9 +81,23 @@ class AccountFileLoader:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("account_code", "batch").parquet(self.records_path))
         self.state.merge(judged, batch_id)
-        touched = [r["account_code"] for r in judged.select("account_code").distinct().collect()]
-        for code in sorted(touched):
-            self.rebuild(code)
+        touched = judged.join(owners, F.col("account_code") == F.col("owner"), "left_semi")
+        codes = [r["account_code"] for r in touched.select("account_code").distinct().collect()]
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            list(pool.map(self.rebuild, sorted(codes)))
+
+    def table_owners(self, deliveries: DataFrame) -> DataFrame:
+        """(lower_code, owner): which spelling of a code owns the table of that name.
+
+        A spelling with loaded files keeps it; otherwise the one that landed first gets it.
+        """
+        codes = deliveries.select("account_code", F.lit(True).alias("new"), "landed_at")
+        held = self.state.read()
+        if held is not None:
+            codes = codes.unionByName(held.select(
+                "account_code", (F.col("status") != "loaded").alias("new"), "landed_at"))
+        return codes.groupBy(F.lower("account_code").alias("lower_code")).agg(
+            F.min_by("account_code", F.struct("new", "landed_at", "account_code")).alias("owner"))
 
     def rebuild(self, code: str) -> None:
         """Replace one account's table with the records of each path's current delivery."""

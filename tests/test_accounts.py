@@ -45,6 +45,17 @@ def test_bad_line_keeps_old_table_and_writes_no_audit(spark, scratch, bad):
     assert spark.read.parquet(f"{root}/load_audit").count() == 1
 
 
+def test_long_and_broken_files(spark, scratch):
+    # Made-up files: one longer than a task holds at once, one whose last quote never closes.
+    write(scratch, "c1/account_LG_1.csv", "a,b\n" + "".join(f"{i},x\n\n" for i in range(25_000)))
+    write(scratch, "c1/account_BQ_1.csv", 'a,b\n1,2\n3,"4\n')
+    audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out").collect()
+    assert [(r.account_code, r.row_count) for r in audit] == [("LG", 25_000)]
+    assert spark.table("account_LG_raw_stg").agg({"_record_no": "max"}).first()[0] == 25_000
+    rejected = spark.read.parquet(f"{scratch}/out/rejected_accounts").collect()
+    assert [r.account_code for r in rejected] == ["BQ"] and rejected[0].reason.startswith("unreadable")
+
+
 def test_header_drift_fails_the_account(spark, scratch):
     write(scratch, "c1/account_HD_1.csv", "a,b\n1,2\n")
     write(scratch, "c1/account_HD_2.csv", "b,a\n2,1\n")

@@ -172,6 +172,22 @@ def test_account_files_without_records(spark, scratch):
         "HO": ("loaded", 0), "MF": ("quarantined", None)}
 
 
+def test_account_codes_that_differ_in_case(spark, scratch):
+    # Made-up deliveries of two accounts whose tables would share one name.
+    for day, path, body in [(1, "c/account_Cs_1.csv", "a\n1\n"), (2, "c/account_CS_1.csv", "a\n2\n3\n"),
+                            (3, "c/account_Cs_1.csv", "a,b\n4,5\n")]:
+        (spark.createDataFrame([(path, day, f"2026-01-0{day}", body)],
+                               "path string, transfer_id long, landed_at string, body string")
+         .withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+         .write.mode("append").parquet(f"{scratch}/in/landed_file.parquet"))
+        status = accounts.stream_account_files(spark, f"{scratch}/in", root=f"{scratch}/job").collect()
+    assert {r.account_code: (r.status, r.row_count) for r in status} == {
+        "Cs": ("loaded", 1), "CS": ("quarantined", None)}
+    assert [(r.a, r.b) for r in spark.table("account_Cs_raw_stg").collect()] == [("4", "5")]
+    reasons = spark.read.parquet(f"{scratch}/job/tables/quarantine").collect()
+    assert [(r.account_code, r.reason) for r in reasons] == [("CS", "another account code differs only in case")]
+
+
 def test_small_batches_leave_held_rows_alone(spark, sf0001, scratch):
     """Fifty batches: each writes only its own rows, and few folders are read in the end."""
     gifts = spark.read.parquet(f"{sf0001}/crm_opportunity.parquet").select("Id", "LastModifiedDate").checkpoint()
