@@ -35,12 +35,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One document of each near-duplicate group, the one with the smallest id.
 
-    Rows without an id can't be told apart and are left out.
+    Every stored row gets a key of its own, so rows without an id are compared like any other
+    (they only yield to a copy that has one), and of a row that came twice one stays.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    keyed = store_step(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus")
+    groups = simhash.near_duplicate_groups(keyed, id_col="row_key", shingle_words=4, max_bits=4)
+    first = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -177,6 +177,19 @@ def test_pipeline_on_odd_rows(spark):
         assert {r.doc_id for r in packed.collect()} == set(kept)
 
 
+def test_one_row_stays_of_each_group_of_copies(spark):
+    def text(seed):
+        return " ".join(hashlib.md5(f"{seed} {i}".encode()).hexdigest()[:6] for i in range(100))
+
+    rows = [(None, text(1)), (None, text(2)), (None, text(2)), (7, text(3)), (7, text(3)), (None, text(4)),
+            (9, text(4)), (8, text(4)), (5, text(5)), (5, text(6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(None, text(1)), (None, text(2)), (7, text(3)), (8, text(4)), (5, text(5)), (5, text(6))], key=str)
+
+
 def test_corpus_without_labels_is_kept(spark):
     docs = spark.createDataFrame([(1, "any text", None), (2, None, None)], "doc_id long, text string, lang string")
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
