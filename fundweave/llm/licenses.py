@@ -1,14 +1,15 @@
-"""License notices in texts, found by how well known notices help to compress them.
+"""License notices in texts, found by their wording and measured by compression.
 
-Blocks of lines that mention licensing are compressed once plainly and once with each known
-notice as a raw dictionary.  A notice that shares long passages with the block saves most,
-so notices are ranked by their saving; the wording differences of the best ones decide.
+Passages that mention licensing are aligned word by word with every known notice, and the
+differences in wording decide.  What was found is compressed once plainly and once with the
+notice as a raw dictionary; the saving tells how much of it the notice explains.  Compression
+doesn't choose the notices: amid other text, a short one saves too few bytes to be noticed.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -42,10 +43,14 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 )
-CUE = re.compile(r"licen[cs]e|permission is hereby|redistribut|copyright|public domain|\bCC0\b|spdx", re.I)
+CUE = re.compile(r"licen[cs]e|permission\s+is\s+hereby|redistribut|copyright|public domain|\bCC0\b|spdx", re.I)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: Lines without a cue that may lie between two lines of one block.
-GAP_LINES = 3
+#: Words in which versions and variants of a license differ.
+VARIANT = re.compile(r"[\d-]")
+#: Share of a notice's words that may be missing or added.
+TOLERANCE = 0.1
+#: No notice takes up more words than this, added ones included.
+REACH = max(int(len(WORD.findall(notice)) * (1 + TOLERANCE)) for _, notice in NOTICES)
 MATCHES_DDL = ("array<struct<license:string,start:long,end:long,saving:double,"
                "missing:array<string>,added:array<string>>>")
 MATCH = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
@@ -53,21 +58,18 @@ MATCH = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.i
                    ("added", pa.list_(pa.string()))])
 
 
-def candidate_blocks(text: str) -> list[tuple[int, int]]:
-    """Offsets of the runs of lines that mention licensing."""
-    blocks, start, gap = [], 0, GAP_LINES + 1
-    for line in text.splitlines(keepends=True):
-        end = start + len(line)
-        if CUE.search(line):
-            if gap <= GAP_LINES:
-                blocks[-1] = (blocks[-1][0], start + len(line.rstrip()))
-            else:
-                blocks.append((start, start + len(line.rstrip())))
-            gap = 0
-        else:
-            gap += 1
-        start = end
-    return blocks
+def candidate_passages(text: str, words: list[re.Match]) -> list[tuple[int, int]]:
+    """Ranges of words that mention licensing.
+
+    Passages are twice ``REACH`` long and start every ``REACH`` words, so each notice lies
+    whole in one of them, wherever its lines break.
+    """
+    starts = [word.start() for word in words]
+    firsts = set()
+    for cue in CUE.finditer(text):
+        part = max(bisect_right(starts, cue.start()) - 1, 0) // REACH
+        firsts.update((max(part - 1, 0), part))
+    return [(part * REACH, min((part + 2) * REACH, len(words))) for part in sorted(firsts)]
 
 
 @lru_cache(maxsize=1)
@@ -77,64 +79,80 @@ def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompres
         notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, notice in NOTICES]
 
 
-def savings(block: str) -> list[tuple[float, int]]:
-    """(share of the notice that compression saves, notice) of each notice, best first."""
+@lru_cache(maxsize=20_000)
+def saving_of(found: str, notice: int) -> float:
+    """The share of a notice's length that it saves when the found text is compressed."""
     plain, primed = _compressors()
-    data = " ".join(block.lower().split()).encode()
-    size = len(plain.compress(data))
-    saved = [(size - len(c.compress(data))) / len(notice) for c, (_, notice) in zip(primed, NOTICES)]
-    return sorted(((share, i) for i, share in enumerate(saved)), key=lambda x: (-x[0], x[1]))
+    data = " ".join(found.lower().split()).encode("utf-8", "replace")
+    return (len(plain.compress(data)) - len(primed[notice].compress(data))) / len(NOTICES[notice][1])
 
 
-def wording_differences(block: str, notice: str) -> tuple[list[str], list[str]]:
-    """(words of the notice missing from the block, words put between its words)."""
-    ours, theirs = ([w.lower() for w in WORD.findall(t)] for t in (block, notice))
-    same = [m for m in difflib.SequenceMatcher(None, theirs, ours, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return theirs, []
-    found = {m.a + i for m in same for i in range(m.size)}
-    added = [w for before, after in zip(same, same[1:]) for w in ours[before.b + before.size:after.b]]
-    return [w for i, w in enumerate(theirs) if i not in found], added
+@lru_cache(maxsize=None)
+def _words_of(notice: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in WORD.findall(notice))
 
 
-@lru_cache(maxsize=20_000)
-def match_block(block: str, most_tried: int = 4, tolerance: float = 0.1) -> tuple | None:
-    """(license, saving, missing, added) of the best notice that the wording confirms.
+def find_wording(ours: list[str], theirs: tuple[str, ...]) -> list[tuple[int, int, tuple, tuple]]:
+    """(start, end, missing words, added words) of each place where ``theirs`` stands in ``ours``.
 
-    At most ``tolerance`` of a notice's words may differ, and none that holds a digit or a
-    hyphen, so that versions and variants are told apart.  A longer confirmed notice wins.
+    At most ``TOLERANCE`` of its words may differ, and none that holds a digit or a hyphen, so
+    that versions and variants are told apart.  Places don't overlap; the closest wording wins.
     """
-    confirmed = []
-    for saving, i in savings(block)[:most_tried]:
-        name, notice = NOTICES[i]
-        missing, added = wording_differences(block, notice)
-        if (len(missing) + len(added) <= tolerance * len(WORD.findall(notice))
-                and not any(re.search(r"[\d-]", word) for word in missing + added)):
-            confirmed.append((len(notice), saving, name, missing, added))
-    if not confirmed:
-        return None
-    _, saving, name, missing, added = max(confirmed, key=lambda x: x[:2])
-    return name, saving, missing, added
+    most = int(TOLERANCE * len(theirs))
+    # The best way to each end so far: (differences, -start, missing, added).
+    ways = {at: (0, -at, (), ()) for at in range(len(ours))}
+    for word in theirs:
+        longer = {}
+        for at, (cost, start, missing, added) in ways.items():
+            if cost < most and not VARIANT.search(word):
+                way = (cost + 1, start, (*missing, word), added)
+                longer[at] = min(longer.get(at, way), way)
+            for end in range(at, min(at + most - cost + 1, len(ours))):
+                if ours[end] == word:
+                    way = (cost + end - at, start, missing, (*added, *ours[at:end]))
+                    longer[end + 1] = min(longer.get(end + 1, way), way)
+                if VARIANT.search(ours[end]):
+                    break
+        ways = longer
+    places = []
+    for (cost, start, missing, added), end in sorted((way, end) for end, way in ways.items()):
+        if all(end <= s or e <= -start for s, e, _, _ in places):
+            places.append((-start, end, missing, added))
+    return places
+
+
+def find_notices(text: str) -> list[dict]:
+    """All confirmed notices of a text by place, without those inside a longer one."""
+    if not CUE.search(text):
+        return []
+    words, found = list(WORD.finditer(text)), []
+    for first, last in candidate_passages(text, words):
+        ours = [word[0].lower() for word in words[first:last]]
+        for i, (name, notice) in enumerate(NOTICES):
+            for start, end, missing, added in find_wording(ours, _words_of(notice)):
+                # What starts in the second half is seen whole by the next passage.
+                if start < REACH:
+                    begin, stop = words[first + start].start(), words[first + end - 1].end()
+                    stop += text.startswith(notice[-1], stop)
+                    found.append({"license": name, "start": begin, "end": stop,
+                                  "saving": saving_of(text[begin:stop], i),
+                                  "missing": list(missing), "added": list(added)})
+    kept, reached = [], 0
+    for match in sorted(found, key=lambda m: (m["start"], -m["end"])):
+        if match["end"] > reached:
+            kept.append(match)
+            reached = match["end"]
+    return kept
 
 
 def license_notices(column: Column | str) -> Column:
     """The confirmed license notices of a text column, with their place and wording changes.
 
-    Offsets count code points and cover the whole block of lines.  NULL and empty texts have
-    none.
+    Offsets count code points and cover the notice itself.  NULL and empty texts have none.
     """
     @F.arrow_udf(MATCHES_DDL)
     def notices(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.to_pylist():
-            found = []
-            for start, end in candidate_blocks(text or "") if text and CUE.search(text) else ():
-                if match := match_block(text[start:end]):
-                    name, saving, missing, added = match
-                    found.append({"license": name, "start": start, "end": end, "saving": saving,
-                                  "missing": missing, "added": added})
-            rows.append(found)
-        return pa.array(rows, pa.list_(MATCH))
+        return pa.array([find_notices(text or "") for text in texts.to_pylist()], pa.list_(MATCH))
 
     return notices(column)
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -130,6 +131,22 @@ def test_licenses(spark):
     assert rows[4].added == ["any"] and rows[4].missing == []
 
 
+def test_wrapped_license_notices_amid_prose():
+    # Invented prose around each notice, which is wrapped at several widths.
+    rng = random.Random(8)
+    for name, notice in licenses.NOTICES:
+        for width in (30, 60, 72, 79, 10_000):
+            for mark in ("", "# ", " * "):
+                before, after = (" ".join(rng.choice(["data", "für", "a", "model", "the", "12"]) for _ in range(n))
+                                 for n in (rng.randrange(300), rng.randrange(300)))
+                wrapped = "\n".join(mark + line for line in textwrap.wrap(
+                    notice, width, break_on_hyphens=False, break_long_words=False))
+                text = f"{before}\n{wrapped}\n{after}"
+                found = licenses.find_notices(text)
+                assert [(m["license"], m["missing"], m["added"]) for m in found] == [(name, [], [])], text
+                assert text[found[0]["start"]:found[0]["end"]] == wrapped[len(mark):]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = [v.tolist() for v in rng.normal(size=(3000, 24))]
