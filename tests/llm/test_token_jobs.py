@@ -147,6 +147,16 @@ def test_wrapped_license_notices_amid_prose():
                 assert text[found[0]["start"]:found[0]["end"]] == wrapped[len(mark):]
 
 
+def test_every_license_of_a_text_is_found():
+    dual = "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."
+    assert [m["license"] for m in licenses.find_notices(dual)] == ["MIT", "Apache-2.0"]
+    for between in (" ", "\n", "\n\n\n", " and some more words "):
+        text = between.join(notice for _, notice in licenses.NOTICES * 2)
+        found = licenses.find_notices(text)
+        assert [m["license"] for m in found] == [name for name, _ in licenses.NOTICES * 2]
+        assert [text[m["start"]:m["end"]] for m in found] == [notice for _, notice in licenses.NOTICES * 2]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = [v.tolist() for v in rng.normal(size=(3000, 24))]
