@@ -29,7 +29,15 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Words that announce an account number, in the languages of the corpus.
 ACCOUNT_CUES = ("IBAN", "account no", "account number", "Kontonummer", "numéro de compte",
                 "número de cuenta")
+IBAN_HEAD = re.compile(r"[\s:#]*([A-Z]{2})[0-9]{2}")
 IBAN = re.compile(r"[\s:#]*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+#: Characters of an IBAN in each country of the ISO 13616 registry.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 ACCOUNT = re.compile(r"[\s:#.]*([0-9](?:[\x20-]?[0-9]){5,19})(?![0-9])")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 SCHEME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
@@ -68,6 +76,25 @@ def valid_iban(item: str) -> bool:
     return len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+@lru_cache(maxsize=None)
+def _iban_of(length: int, end: str) -> re.Pattern:
+    return re.compile(r"[\s:#]*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){%d})(?!%s)" % (length - 4, end))
+
+
+def match_iban(text: str, at: int) -> re.Match | None:
+    """The valid IBAN at this place, without words in capitals or digits that follow it.
+
+    Its country gives its length.  For other countries the longest stretch that passes the
+    check and ends with a word is taken.
+    """
+    head = IBAN_HEAD.match(text, at)
+    if not head:
+        return None
+    own = IBAN_LENGTHS.get(head[1])
+    tried = [_iban_of(own, "[0-9]")] if own else [_iban_of(n, "[A-Za-z0-9]") for n in range(34, 14, -1)]
+    return next((m for m in (p.match(text, at) for p in (*tried, IBAN)) if m and valid_iban(m[1])), None)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all items, by kind and start; offsets count code points.
 
@@ -104,9 +131,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 take("phone", match, match and 8 <= len(digits_of(match[0])) <= 15)
         elif anchor == "account":
             if at + 1 >= done["account"]:
-                match = IBAN.match(text, at + 1)
-                if not (match and valid_iban(match[1])):
-                    match = ACCOUNT.match(text, at + 1)
+                match = match_iban(text, at + 1) or ACCOUNT.match(text, at + 1)
                 take("account", match, True, match and match.start(1))
         else:
             start = at - 2

@@ -153,6 +153,17 @@ def test_added_personal_data():
     assert pii.masked("nothing here") == "nothing here"
 
 
+def test_account_numbers_before_capitals():
+    # Example numbers from public IBAN documentation; the last one's country code is made up.
+    for number in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947",
+                   "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "ZZ22 3704 0044 0532 0130 00"):
+        for after in ("", ".", " BIC COBADEFFXXX", " EUR", " EUR 250", " A", " 12 EUR", " and more", "\nBIC X"):
+            text = f"IBAN {number}{after}"
+            assert pii.masked(text) == f"IBAN <account>{after}", text
+    assert pii.masked("IBAN DE89370400440532013000EUR") == "IBAN <account>EUR"
+    assert pii.masked("IBAN DE88 3704 0044 0532 0130 00 BIC") == "IBAN DE88 3704 0044 0532 0130 00 BIC"
+
+
 def test_mask_keeps_rows_and_columns(spark):
     docs = documents(spark, [None, "", "a@b.org", "plain"])
     rows = {r.doc_id: r for r in pii.mask_personal_data(docs).collect()}
