@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.llm import (byte_bpe, language, licenses, neighbours, packing, pii, quality, sharding,
-                           simhash, warc)
+from fundweave.llm import (byte_bpe, clusters, language, licenses, merkle, neighbours, packing, pii, quality,
+                           sharding, simhash, warc)
 from fundweave.session import run_dir
 from fundweave.sources.tables import read_table
 
@@ -114,3 +114,28 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every license notice in the documents, with the words in which it departs from the known one."""
     return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, after ten rounds over eight centroids."""
+    return clusters.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest by language, and a check of the manifest.
+
+    To show that changes are noticed, the A-Z of a third of the texts is lower-cased before
+    their leaves are checked against the root.
+    """
+    docs = read_table(spark, base_dir, "documents")
+
+    def leaf(text):
+        return merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"),
+                         leaf(F.when(changed, merkle.lower_ascii("text")).otherwise(F.col("text"))).alias("checked"))
+    listed = merkle.manifest(leaves, "lang", "doc_id")
+    return listed.select("doc_id", "leaf", "subroot", "root", merkle.witness_digest("witness").alias("proof_sha256"),
+                         merkle.folded("checked", "witness").alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
