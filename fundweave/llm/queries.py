@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.llm import (byte_bpe, clusters, language, licenses, merkle, neighbours, packing, pii, quality,
-                           sharding, simhash, warc)
+from fundweave.llm import (byte_bpe, clusters, jaccard, language, licenses, merkle, neighbours, packing, pii,
+                           quality, sharding, simhash, warc)
 from fundweave.session import run_dir
 from fundweave.sources.tables import read_table
 
@@ -116,6 +116,11 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
 
 
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of distinct shingles and the smallest id of its group of overlapping texts."""
+    return jaccard.similar_text_groups(read_table(spark, base_dir, "documents"))
+
+
 def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cluster of every vector of 64 components, after ten rounds over eight centroids."""
     return clusters.cluster_vectors(read_table(spark, base_dir, "embeddings"))
