@@ -79,12 +79,9 @@ def parse_accounts(spark: SparkSession, landing_dir: str, codes=None,
                      F.first("header").alias("header"),
                      F.first("error", ignorenulls=True).alias("error"))
                 .join(_codes_by_spelling(files), F.lower("account_code") == F.col("lower_code")))
-    names = F.transform("header", F.lower)
     reason = (F.when(F.col("bad_records") > 0, F.col("error"))
               .when(F.col("headers") > 1, F.lit("files have different headers"))
-              .when(F.col("spellings") > 1, F.lit("another account code differs only in case"))
-              .when(F.size(F.array_distinct(names)) < F.size(names),
-                    F.lit("header names differ only in case")))
+              .when(F.col("spellings") > 1, F.lit("another account code differs only in case")))
     verdicts = verdicts.select("account_code", "header", reason.isNull().alias("loads"),
                                reason.alias("reason"))
     return ParsedAccounts(files, records, summary, verdicts)
@@ -96,11 +93,30 @@ def _codes_by_spelling(files: DataFrame) -> DataFrame:
             .agg(F.count_distinct("account_code").alias("spellings")))
 
 
+def stored_names(headers: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """Names under which header cells are stored side by side, in the same order.
+
+    Stored columns are told apart without regard to case.  A header that equals an earlier one,
+    or a ``taken`` name, but for case gets a number: ``Email, email`` become ``Email, email_2``.
+    """
+    wanted, used, names = {h.lower() for h in headers}, {t.lower() for t in taken}, []
+    for header in headers:
+        name, number = header or "unnamed", 2
+        while name.lower() in used or (name != header and name.lower() in wanted):
+            name, number = f"{header or 'unnamed'}_{number}", number + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def account_rows(parsed: ParsedAccounts, code: str, header: list[str]) -> DataFrame:
-    """The records of one account as a wide all-text frame, with their source file."""
+    """The records of one account as a wide all-text frame, with their source file.
+
+    Columns are named by ``stored_names``."""
     rows = parsed.records.where((F.col("account_code") == code) & (F.col("record_no") > 0))
     return rows.select(F.col("path").alias(SOURCE_PATH), F.col("record_no").alias(RECORD_NO),
-                       *[F.col("fields")[i].alias(name) for i, name in enumerate(header)])
+                       *[F.col("fields")[i].alias(name)
+                         for i, name in enumerate(stored_names(header, (SOURCE_PATH, RECORD_NO)))])
 
 
 def load_account(parsed: ParsedAccounts, code: str, header: list[str], root: str,
@@ -222,7 +238,11 @@ def client_staging(spark: SparkSession, landing_dir: str, codes=None,
     Runs after every account import has finished.  The layer comes from the same parsed
     records as the account tables, in one pass whatever the number of accounts: each record
     is tagged with its client (the folder above its file) and account, columns are matched by
-    header name and missing ones are NULL.
+    exact header name and missing ones are NULL.
+
+    The table stores its columns under ``stored_names``.  The returned frame gives each its own
+    spelling back, so it may have both ``Email`` and ``email``; only headers that equal a tag
+    (``client``, ``account_code``) keep their number.
     """
     root = root or run_dir(spark, "staging")
     parsed, _ = _load_accounts(spark, landing_dir, codes, root)
@@ -232,10 +252,13 @@ def client_staging(spark: SparkSession, landing_dir: str, codes=None,
         raise ValueError("no account loaded, so there is no staging layer to build")
     cells = F.map_from_arrays("header", "fields")
     rows = parsed.records.where(F.col("record_no") > 0).join(loaded, "account_code")
-    return replace_table(
+    tags, names = ("client", "account_code"), union_columns(headers)
+    stored = stored_names(names, tags)
+    table = replace_table(
         rows.select(client_of(F.col("path")).alias("client"), "account_code",
-                    *[cells.getItem(name).alias(name) for name in union_columns(headers)]),
+                    *[cells.getItem(name).alias(column) for name, column in zip(names, stored)]),
         "client_staging", root)
+    return table.toDF(*tags, *[column if name in tags else name for name, column in zip(names, stored)])
 
 
 def freshness_report(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:

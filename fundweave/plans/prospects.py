@@ -19,11 +19,11 @@ TYPED_COLUMNS = {
 COLUMNS = ["client", "account_code", *TEXT_COLUMNS[:-1], *TYPED_COLUMNS, "notes"]
 
 
-def cell(staged: DataFrame, name: str, trimmed: bool = False) -> Column:
+def cell(column: str | None, trimmed: bool = False) -> Column:
     """A text cell; NULL if it is empty or 'NA', or if no file has the column."""
-    if name not in staged.columns:
+    if column is None:
         return F.lit(None).cast("string")
-    value = F.trim(name) if trimmed else F.col(name)
+    value = F.trim(column) if trimmed else F.col(column)
     return F.when(~value.isin("", "NA"), value)
 
 
@@ -31,15 +31,19 @@ def typed_prospects(staged: DataFrame) -> DataFrame:
     """Each staged record with its cells typed, and ``reason``: the columns that don't fit.
 
     Whole scores, amounts with at most two decimals and real dates are taken in plain digits,
-    with or without spaces around them.  All other columns stay text as written.
+    with or without spaces around them.  All other columns stay text as written.  Columns are
+    taken by their exact name, so ``Email`` is not ``email``.
     """
-    texts = {name: cell(staged, name, trimmed=name in TYPED_COLUMNS) for name in TEXT_COLUMNS + list(TYPED_COLUMNS)}
+    places = {name: f"c{i}" for i, name in enumerate(staged.columns)}
+    staged = staged.toDF(*[f"c{i}" for i in range(len(staged.columns))])
+    texts = {name: cell(places.get(name), trimmed=name in TYPED_COLUMNS)
+             for name in TEXT_COLUMNS + list(TYPED_COLUMNS)}
     values, faults = dict(texts), []
     for name, (kind, pattern) in TYPED_COLUMNS.items():
         values[name] = F.when(texts[name].rlike(pattern), texts[name].try_cast(kind))
         faults.append(F.when(texts[name].isNotNull() & values[name].isNull(), F.lit(name)))
     return staged.select(
-        "client", "account_code", *[values[name].alias(name) for name in COLUMNS[2:]],
+        *[F.col(places[name]).alias(name) for name in COLUMNS[:2]], *[values[name].alias(name) for name in COLUMNS[2:]],
         F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("reason"),
         F.struct(*[texts[name].alias(name) for name in TYPED_COLUMNS]).alias("as_written"))
 

@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundweave.plans.accounts import table_name_for, union_columns
+from fundweave.plans.accounts import RECORD_NO, SOURCE_PATH, stored_names, table_name_for, union_columns
 from fundweave.plans.current_state import CurrentStateTable
 from fundweave.sinks.tables import replace_table
 from fundweave.session import run_dir, shared_dir
@@ -110,9 +110,9 @@ class AccountFileLoader:
                    .where(F.col("account_code") == code)
                    .join(current.select("delivery", "path"), "delivery", "inner"))
         cells = F.map_from_arrays(F.col("header"), F.col("fields"))
-        rows = records.select(F.col("path").alias("_source_path"),
-                              F.col("record_no").alias("_record_no"),
-                              *[cells.getItem(c).alias(c) for c in columns])
+        names = stored_names(columns, (SOURCE_PATH, RECORD_NO))
+        rows = records.select(F.col("path").alias(SOURCE_PATH), F.col("record_no").alias(RECORD_NO),
+                              *[cells.getItem(c).alias(name) for c, name in zip(columns, names)])
         replace_table(rows, table_name_for(code), f"{self.root}/tables")
 
     def read(self) -> DataFrame:

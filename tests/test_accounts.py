@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from fundweave.plans import accounts
+from fundweave.plans import accounts, prospects
 from fundweave.sinks.tables import table_location
 from fundweave.sources import landed_files
+from fundweave.streaming.accounts import stream_account_files
 
 
 def write(folder, rel, text, bom=False):
@@ -150,7 +152,7 @@ def test_brackets_in_names_and_uri_forms(spark, scratch):
 def test_every_account_not_loaded_is_named(spark, scratch):
     write(scratch, "c1/account_Xy_1.csv", "a\n1\n")
     write(scratch, "c1/account_XY_1.csv", "a\n2\n")
-    write(scratch, "c1/account_DC_1.csv", "id,ID\n1,2\n")
+    write(scratch, "c1/account_DC_1.csv", "id,id\n1,2\n")
     write(scratch, "c1/account_FN_1.csv", "a\n1\n")
     audit = accounts.ingest_accounts(spark, scratch, root=f"{scratch}/out")
     assert [r.account_code for r in audit.collect()] == ["FN"]
@@ -159,6 +161,40 @@ def test_every_account_not_loaded_is_named(spark, scratch):
     assert set(rejected) == {"Xy", "XY", "DC"} and all(rejected.values())
 
 
+def test_any_header_names(spark, scratch):
+    """Made-up accounts whose headers clash with each other's, with the tags or within one file."""
+    write(scratch, "client_01/account_HA_1.csv", "prospect_id,Email\n1,A@x\n")
+    write(scratch, "client_02/account_HB_1.csv", "prospect_id,email\n2,b@x\n")
+    write(scratch, "client_02/account_HC_1.csv", "client,account_code,_source_path,a.b,,x y\n3,4,5,6,7,8\n")
+    write(scratch, "client_03/account_HD_1.csv", "id,ID,id_2\n9,10,11\n")
+    staged = accounts.client_staging(spark, f"{scratch}", root=f"{scratch}/out")
+    assert sorted(staged.columns[2:]) == sorted(["prospect_id", "Email", "email", "client_2", "account_code_2",
+                                                 "_source_path", "a.b", "", "x y", "id", "ID", "id_2"])
+    assert {r[1]: {name: value for name, value in zip(staged.columns[2:], r[2:]) if value}
+            for r in staged.collect()} == {
+        "HA": {"prospect_id": "1", "Email": "A@x"}, "HB": {"prospect_id": "2", "email": "b@x"},
+        "HC": {"client_2": "3", "account_code_2": "4", "_source_path": "5", "a.b": "6", "": "7", "x y": "8"},
+        "HD": {"id": "9", "ID": "10", "id_2": "11"}}
+    typed = prospects.build_prospects(staged, f"{scratch}/prospects").collect()
+    assert {(r.client, r.account_code, r.prospect_id, r.email) for r in typed} == {
+        ("client_01", "HA", "1", None), ("client_02", "HB", "2", "b@x"),
+        ("client_02", "HC", None, None), ("client_03", "HD", None, None)}
+    assert spark.table("account_HC_raw_stg").columns == [
+        "_source_path", "_record_no", "client", "account_code", "_source_path_2", "a.b", "unnamed", "x y"]
+    assert spark.table("account_HD_raw_stg").columns[2:] == ["id", "ID_3", "id_2"]
+
+
+def test_streamed_files_of_any_header_names(spark, scratch):
+    # Made-up deliveries of one account that spells a header in two ways.
+    rows = [("c/account_HS_1.csv", 1, "id,Email,_record_no\n1,a,x\n"), ("c/account_HS_2.csv", 2, "id,email\n2,b\n")]
+    (spark.createDataFrame(rows, "path string, transfer_id long, body string")
+     .withColumn("landed_at", F.lit("2026-01-01").cast("timestamp")).write.parquet(f"{scratch}/in/landed_file.parquet"))
+    stream_account_files(spark, f"{scratch}/in", root=f"{scratch}/job")
+    table = spark.table("account_HS_raw_stg").orderBy("id")
+    assert len(table.columns) == 6
+    assert [sorted(str(v) for v in r[2:] if v) for r in table.collect()] == [["1", "a", "x"], ["2", "b"]]
+
+
 def test_failed_table_write_is_raised(spark, scratch, monkeypatch):
     write(scratch, "c1/account_WA_1.csv", "a\n1\n")
     write(scratch, "c1/account_WB_1.csv", "a\n1\n")
