@@ -10,7 +10,9 @@ the read parallel.  An empty cell reads as NULL.
 from __future__ import annotations
 
 import csv
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,26 +73,30 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
                                      .alias("header"))
 
 
+def literal_path(file: str) -> str:
+    """A listed file's address as a path that names this file alone, whatever signs it holds."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(file))
+
+
 def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Read one object's export and type it; columns come out in the object's order.
 
-    Files of one export may order their columns differently.  Each order that occurs is read
-    with its own column names, and only from the files that have it.
+    Files of one export may order their columns differently or have more of them.  The files of
+    each header are read together, by that header, and no others with them; columns that the
+    object doesn't have are left out.
     """
-    headers = file_headers(spark, path)
-    orders = [row["header"] for row in headers.select("header").distinct().orderBy("header").collect()]
+    files = {}
+    for row in file_headers(spark, path).orderBy("header", "file").collect():
+        files.setdefault(row["header"], []).append(literal_path(row["file"]))
     parts = []
-    for order in orders:
+    for order, own in files.items():
         names = next(csv.reader([order]))
         missing = [f for f in OBJECT_FIELDS[entity] if f not in names]
         if missing:
             raise MissingColumnError(f"{entity} export at {path} lacks column(s): {', '.join(missing)}")
-        columns = StructType([StructField(name, StringType()) for name in names])
-        text = spark.read.options(**CSV_OPTIONS).schema(columns).csv(path)
-        if len(orders) > 1:
-            own = headers.where(F.col("header") == order).select("file")
-            text = text.withColumn("file", F.col("_metadata.file_path")).join(own, "file", "left_semi")
-        parts.append(text.select(*[F.col(f"`{f}`").cast(field_type(f)).alias(f)
+        columns = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        text = spark.read.options(**CSV_OPTIONS).schema(columns).csv(own)
+        parts.append(text.select(*[F.col(f"c{names.index(f)}").cast(field_type(f)).alias(f)
                                    for f in OBJECT_FIELDS[entity]]))
     if not parts:
         raise MissingColumnError(f"{entity} export at {path} has no header")

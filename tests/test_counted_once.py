@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from fundweave.plans import crm, skills
 from fundweave.sources import crm_export
@@ -45,6 +46,21 @@ def test_export_files_with_different_column_orders(spark, scratch):
     assert sorted((r.Id, r.Name, r.Type) for r in rows) == [("i0", "Name, 0\nx", None), ("i1", "Name, 1\nx", None)]
 
 
+def test_each_export_file_is_read_by_its_own_header(spark, scratch):
+    """Made-up exports: extra columns, one of them twice but for case, and file names with signs."""
+    fields = crm_export.OBJECT_FIELDS["crm_campaign"]
+    headers = {"plain.csv": fields, "a b [1] 50%.csv": ["Note", *fields[::-1], "note"], "c%20{d}.csv": fields + ["Extra"]}
+    for name, header in headers.items():
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write(",".join(header) + "\n")
+            for i in range(3):
+                out.write(",".join({"Id": f"{name} {i}", "ActualCost": "1.5"}.get(f, "") for f in header) + "\n")
+    table = crm_export.read_export(spark, scratch, "crm_campaign")
+    assert table.columns == fields
+    assert sorted((r.Id, r.ActualCost, r.Name) for r in table.collect()) == sorted(
+        (f"{name} {i}", Decimal("1.50"), None) for name in headers for i in range(3))
+
+
 def test_replaced_sheet_shows_in_the_next_panel(spark, scratch):
     for level in (2, 4):
         for table in ("skill_level", "skill_interest"):
