@@ -5,6 +5,9 @@ The Jaccard distance (1 - similarity) is a metric, so texts can be joined around
 * Texts that share nothing lie at distance 1 from every pivot, and no pivot tells them apart.
   So a text first looks for pivots among its rarest shingles.  Two texts that link must share
   one of them, and of all texts with such a shingle the first is the pivot of a region.
+* Most texts of a region only share a passage.  A bitmap with one bit for each shingle gives a
+  lower bound of how many shingles two sets differ in; texts that this bound separates from all
+  others leave the region before any whole set is moved.
 * A region too large for one task is divided among several of its texts as new pivots.  Each
   text belongs to its nearest pivot (its Voronoi cell).  If x and y link and y belongs to
   pivot q, the triangle inequality puts q at most two link distances farther from x than
@@ -28,6 +31,8 @@ from fundweave.session import store_step
 COUNT_BITS = 18
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MOST_PIVOTS = 64
+#: Larger regions are divided without being thinned out first.
+THINNED_TEXTS = 8192
 
 
 def shingle_set(text: bytes, words_each: int) -> np.ndarray:
@@ -69,24 +74,38 @@ def shingle_counts(docs: DataFrame, text_col: str, words_each: int) -> np.ndarra
     return counts
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit, with at least one bit for each shingle.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    bits = 64 << max(0, (len(shingles) - 1) // 64).bit_length()
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*parts, np.zeros(0, np.int64)])))
+
+
 def describe_sets(text: Column, counts: np.ndarray, words_each: int, percent: int) -> Column:
-    """A struct of a text's set: its size, a digest that equal sets share, and its rarest
-    shingles, enough of them that any set which links shares one."""
-    @F.arrow_udf("struct<size:long,node:long,rare:array<long>>")
+    """A struct of a text's set: its size, a digest that equal sets share, its bitmap, and its
+    rarest shingles, enough of them that any set which links shares one."""
+    @F.arrow_udf("struct<size:long,node:long,bitmap:array<long>,rare:array<long>>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, nodes, rare = [], [], []
+        sizes, nodes, bitmaps, rare = [], [], [], []
         for text in text_bytes(texts):
             shingles = shingle_set(text, words_each)
             size = len(shingles)
             sizes.append(size)
             nodes.append(xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63) if size else None)
+            bitmaps.append(parity_bitmap(shingles))
             order = np.lexsort((shingles, counts[_bucket(shingles)]))
             rare.append(shingles[order[:size - -(-percent * size // 100) + 1]].view(np.int64))
-        ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))],
-            ["size", "node", "rare"])
+            [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _lists(bitmaps), _lists(rare)],
+            ["size", "node", "bitmap", "rare"])
 
     return describe(text)
 
@@ -101,14 +120,16 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets are compared once.  A cell is compared in one task if its texts have at most
     ``cell_shingles`` shingles together, and divided otherwise.  An empty table gives no rows.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be over 50 and at most 100")
     text = F.col(text_col).cast("string")
     counts = shingle_counts(docs, text_col, words_each)
     marked = store_step(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
                     describe_sets(text, counts, words_each, percent).alias("set"))
         .select("id", "text_key", "set.*"), "shingle_sets")
-    regions = store_step(_regions(marked.where("size > 0")), "regions")
-    wanted = (marked.join(regions.select("node").distinct(), "node", "left_semi")
+    regions = store_step(_thinned(_regions(marked.where("size > 0")), marked, percent), "regions")
+    wanted = (marked.select("node", "text_key").join(regions.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min("text_key").alias("text_key")))
     sets = store_step(_sets_of(docs.select(text.alias("text")), wanted, words_each), "region_sets")
     links = compare_regions(regions, sets, percent, cell_shingles)
@@ -129,6 +150,45 @@ def _regions(marked: DataFrame) -> DataFrame:
     return rare.join(pivots, "shingle").select("region", "node").distinct()
 
 
+def _thinned(regions: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
+    """The regions without the sets that certainly link with none of their region."""
+    regions = store_step(regions, "wide_regions")
+    bitmaps = (marked.join(regions.select("node").distinct(), "node", "left_semi")
+               .groupBy("node").agg(F.first("size").alias("size"), F.first("bitmap").alias("bitmap")))
+    large = regions.groupBy("region").count().where(F.col("count") > THINNED_TEXTS).select("region")
+
+    def thin(table: pa.Table) -> pa.Table:
+        return table.select(["region", "node"]).filter(pa.array(may_link(
+            table["size"].to_numpy(), table["bitmap"].to_pylist(), percent)))
+
+    small = regions.join(large, "region", "left_anti").join(bitmaps, "node")
+    return (small.groupBy("region").applyInArrow(thin, "region long, node long")
+            .unionByName(regions.join(large, "region", "left_semi")))
+
+
+def may_link(sizes: np.ndarray, bitmaps: list, percent: int) -> np.ndarray:
+    """Which sets the bitmaps don't separate from all the others."""
+    found = np.zeros(len(sizes), bool)
+    words = np.fromiter(map(len, bitmaps), np.int64, len(sizes))
+    for width in np.unique(words):
+        # Linked sets differ in size by less than a half, so the wider bitmap is at most twice as
+        # wide; folded, it keeps its bound.
+        own, wide = np.flatnonzero(words == width), np.flatnonzero(words == 2 * width)
+        rows = np.concatenate([own, wide])
+        bits = np.array([bitmaps[i] for i in own], np.int64)
+        if len(wide):
+            folded = np.array([bitmaps[i] for i in wide], np.int64)
+            bits = np.concatenate([bits, folded[:, :width] ^ folded[:, width:]])
+        bits = bits.view(np.uint64)
+        for i in range(len(own)):
+            apart = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            both = sizes[rows[i + 1:]] + sizes[rows[i]]
+            near = rows[i + 1:][apart * (100 + percent) <= both * (100 - percent)]
+            if len(near):
+                found[near], found[rows[i]] = True, True
+    return found
+
+
 def _sets_of(texts: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
     """(node, size, shingles) of the wanted sets, taken anew from one text of each."""
     @F.arrow_udf("array<long>")

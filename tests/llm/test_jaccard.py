@@ -68,3 +68,23 @@ def test_visitors_are_linked_with_every_group_of_a_cell():
     nodes, core = np.arange(5) + 10, np.array([True, True, True, False, False])
     source, target = jaccard.linked_sets(nodes, core, pa.array(rows, pa.list_(pa.int64())), 85)
     assert set(zip(source.tolist(), target.tolist())) == {(10, 13), (12, 14)}
+
+
+def test_bitmaps_separate_no_linked_sets():
+    rng = np.random.default_rng(6)
+    sets = []
+    for size in (1, 5, 60, 64, 65, 120, 129, 500):
+        base = rng.integers(0, 2 ** 63, size * 2, dtype=np.uint64)
+        for _ in range(12):
+            kept = base[:size + rng.integers(0, size // 5 + 1)].copy()
+            changed = rng.random(len(kept)) < rng.choice([0, 0.05, 0.1, 0.5])
+            kept[changed] = rng.integers(0, 2 ** 63, changed.sum(), dtype=np.uint64)
+            sets.append(np.unique(kept))
+    linked = np.zeros(len(sets), bool)
+    for i, own in enumerate(sets):
+        for j, other in enumerate(sets):
+            if i != j and 100 * len(np.intersect1d(own, other)) >= 85 * len(np.union1d(own, other)):
+                linked[i] = True
+    sizes = np.array([len(s) for s in sets])
+    found = jaccard.may_link(sizes, [jaccard.parity_bitmap(s).tolist() for s in sets], 85)
+    assert (found | ~linked).all() and linked.any() and not found.all()
