@@ -1,8 +1,7 @@
 """Current-state tables: one row per key, the newest (or first) version winning.
 
-A merge appends the changes it brings and reads nothing that is already held; which version
-of a key counts is settled when the table is read or its changes are merged into larger
-folders (see ``fundweave.sinks.changes``).  "Newest version wins" gives the same table
+A merge stores the changes it brings and reads nothing that is already held; which version
+of a key counts is settled when the table is read.  "Newest version wins" gives the same table
 whatever the order of the batches, and also if one is applied again after a failure.  Rows
 with a NULL key are set aside.
 """
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundweave.operators.current_state import latest_by_key, null_key_rows
 from fundweave.session import run_dir, shared_dir
-from fundweave.sinks.changes import ChangeTable
+from fundweave.sinks.batches import BatchTable
+from fundweave.sinks.tables import replace_table
 from fundweave.sources.tables import read_table
 
 
@@ -24,25 +24,33 @@ class CurrentStateTable:
                  version: str = "LastModifiedDate", keep: str = "last"):
         shared_dir(spark)
         self.keys, self.version, self.keep = list(keys), version, keep
-        self.changes = ChangeTable(spark, f"{path.rstrip('/')}/data", self.newest)
-        self.set_aside = ChangeTable(spark, f"{path.rstrip('/')}/rejects")
+        self.changes = BatchTable(spark, f"{path.rstrip('/')}/data")
+        self.set_aside = BatchTable(spark, f"{path.rstrip('/')}/rejects")
 
     def newest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, self.version, self.keep)
 
-    def read(self) -> DataFrame:
-        return self.changes.read()
+    def read(self) -> DataFrame | None:
+        """One row per key; None before the first merge."""
+        held = self.changes.read()
+        return None if held is None else self.newest(held.drop("batch"))
 
-    def rejects(self) -> DataFrame:
-        return self.set_aside.read()
+    def rejects(self) -> DataFrame | None:
+        held = self.set_aside.read()
+        return None if held is None else held.drop("batch")
+
+    def publish(self, name: str, root: str) -> DataFrame:
+        """Store the rows that count as table ``name``, replaced whole, for readers who should
+        not settle versions themselves."""
+        return replace_table(self.read(), name, root)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Upsert ``changes`` (raw rows, any order, repeats allowed).
 
-        ``batch_id`` keeps the rows set aside from being stored twice if a batch is repeated.
+        A batch with a ``batch_id`` that is already stored changes nothing.
         """
-        self.set_aside.append(null_key_rows(changes, self.keys), batch_id)
-        self.changes.append(self.newest(changes))
+        self.set_aside.write(null_key_rows(changes, self.keys), batch_id)
+        self.changes.write(self.newest(changes), batch_id)
 
 
 def merge_current_state(spark: SparkSession, base_dir: str, table: str,

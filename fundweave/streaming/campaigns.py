@@ -38,11 +38,11 @@ def stream_campaign_responses(spark: SparkSession, base_dir: str, root: str | No
     """Count members and responders per campaign as membership rows stream in."""
     root = root or run_dir(spark, "campaign_responses")
     # The pair key may hold a NULL contact, so it is wrapped in a struct that is never NULL.
-    state = CurrentStateTable(spark, f"{root}/pairs", keys=("pair",), version="batch")
+    state = CurrentStateTable(spark, f"{root}/pairs", keys=("pair",), version="counted_in")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state.merge(batch.withColumn("pair", F.struct("campaign_id", "contact_id"))
-                    .withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+                    .withColumn("counted_in", F.lit(batch_id).cast("bigint")), batch_id)
 
     stream = table_stream(spark, base_dir, "crm_campaign_member", max_files_per_trigger)
     query = start_batches(pair_counts(stream), upsert, f"{root}/checkpoint", output_mode="update")

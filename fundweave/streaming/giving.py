@@ -1,15 +1,14 @@
 """Running donor totals from change streams.
 
-``GiftTotals`` keeps the current version of every gift and the won totals per contact.  A
-batch appends the new totals of the contacts it touches, those that a changed gift belongs to
-now or belonged to before, and then its gift changes.
+``GiftTotals`` keeps won totals per contact: a batch looks up the earlier versions of the gifts
+it changes and stores by how much the totals of their contacts differ.
 
 ``DonorTableStream`` keeps the donor mart current as contact and gift rows are appended: each
 batch recomputes the mart rows of the contacts it brings rows for, with the same
 ``contact_giving`` code as the batch job.
 
-Both write in proportion to the touched contacts.  A batch that is applied again after a
-failure brings the same rows and gives the same result.
+Held rows are stored in parts by a hash of their key, and a batch reads only the parts of the
+keys it touches.  A batch that is applied again after a failure gives the same result.
 """
 
 from __future__ import annotations
@@ -20,52 +19,63 @@ from pyspark.sql import functions as F
 from fundweave.operators.current_state import latest_by_key
 from fundweave.operators.giving import contact_giving
 from fundweave.operators.staging import stg_contacts, stg_opportunities
-from fundweave.plans.current_state import CurrentStateTable
 from fundweave.session import run_dir, shared_dir
-from fundweave.sinks.changes import ChangeTable
+from fundweave.sinks.batches import BatchTable
 from fundweave.streaming.sources import run_available, start_batches, table_stream
 
 GIFT_COLUMNS = ["Id", "ContactId", "Amount", "CloseDate", "IsWon", "LastModifiedDate"]
-TOTAL_COLUMNS = ["contact_id", "lifetime_giving_amount", "lifetime_gift_count",
-                 "first_gift_date", "last_gift_date"]
+#: Folders that the held rows of each batch are split into.
+PARTS = 64
 
 
-def won_totals(gifts: DataFrame) -> DataFrame:
-    """Won totals per non-NULL contact over current gift versions (raw column names)."""
-    counted = gifts.where(F.col("IsWon") & F.col("ContactId").isNotNull())
-    return (counted.groupBy(F.col("ContactId").alias("contact_id"))
-            .agg(F.coalesce(F.sum("Amount"), F.lit(0)).cast("decimal(28,2)")
-                 .alias("lifetime_giving_amount"),
-                 F.count(F.lit(1)).alias("lifetime_gift_count"),
-                 F.min("CloseDate").alias("first_gift_date"),
-                 F.max("CloseDate").alias("last_gift_date")))
+def part_of(key: str):
+    return F.pmod(F.hash(key), F.lit(PARTS)).alias("part")
+
+
+def held_rows(table: BatchTable, keys: DataFrame, key: str, end: int) -> DataFrame | None:
+    """The rows of batches before ``end`` that share a ``key`` with ``keys`` (key, part)."""
+    rows = table.read()
+    if rows is None:
+        return None
+    parts = [row.part for row in keys.select("part").distinct().collect()]
+    return (rows.where((F.col("batch") < end) & F.col("part").isin(parts)).drop("batch")
+            .join(keys.select(key), key, "left_semi"))
+
+
+def counted_gifts(gifts: DataFrame, sign: int) -> DataFrame:
+    """What the gifts add to (or, with sign -1, take from) their contacts' totals per day."""
+    return gifts.where(F.col("IsWon") & F.col("ContactId").isNotNull()).select(
+        F.col("ContactId").alias("contact_id"), F.col("CloseDate").alias("day"), F.lit(sign).alias("gifts"),
+        F.coalesce(F.col("Amount") * sign, F.lit(0)).cast("decimal(28,2)").alias("amount"))
 
 
 class GiftTotals:
     def __init__(self, spark: SparkSession, root: str):
-        self.gifts = CurrentStateTable(spark, f"{root}/gifts")
-        self.totals = CurrentStateTable(spark, f"{root}/totals", keys=("contact_id",), version="step")
+        shared_dir(spark)
+        self.gifts = BatchTable(spark, f"{root}/gifts", "part")
+        self.differences = BatchTable(spark, f"{root}/differences")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(*GIFT_COLUMNS)
-        held = self.gifts.changes.rows()
-        held = changes if held is None else held.unionByName(changes)
-        touched = (held.join(changes.select("Id").distinct(), "Id", "left_semi")
-                   .select("ContactId").where("ContactId IS NOT NULL").distinct().checkpoint())
-        # A gift may have left a touched contact, so all versions of it decide.
-        gifts = held.join(touched, "ContactId", "left_semi").select("Id").distinct()
-        current = latest_by_key(held.join(gifts, "Id", "left_semi"), ["Id"], "LastModifiedDate")
-        # A contact without a won gift left gets a row without a count, which hides its old total.
-        totals = (touched.withColumnRenamed("ContactId", "contact_id")
-                  .join(won_totals(current), "contact_id", "left")
-                  .withColumn("step", F.lit(self.totals.changes.next_number())))
-        # The gifts come last: merging them may drop the version that names the old contact,
-        # which a batch that failed before its totals were stored still needs.
-        self.totals.merge(totals, batch_id)
-        self.gifts.merge(changes, batch_id)
+        changes = (latest_by_key(batch.select(*GIFT_COLUMNS), ["Id"], "LastModifiedDate")
+                   .select("*", part_of("Id")).checkpoint())
+        held = held_rows(self.gifts, changes, "Id", batch_id)
+        moved = counted_gifts(changes, 1)
+        if held is not None:
+            before = latest_by_key(held, ["Id"], "LastModifiedDate")
+            after = latest_by_key(held.unionByName(changes), ["Id"], "LastModifiedDate")
+            moved = counted_gifts(after, 1).unionByName(counted_gifts(before, -1))
+        self.differences.write(moved.groupBy("contact_id", "day").agg(
+            F.sum("gifts").alias("gifts"), F.sum("amount").alias("amount")).where("gifts != 0 OR amount != 0"), batch_id)
+        self.gifts.write(changes, batch_id)
 
     def read(self) -> DataFrame:
-        return self.totals.read().where("lifetime_gift_count > 0").select(*TOTAL_COLUMNS)
+        """Totals of contacts with a won gift; the days that still have gifts give the dates."""
+        days = self.differences.read().groupBy("contact_id", "day").agg(
+            F.sum("gifts").alias("gifts"), F.sum("amount").alias("amount")).where("gifts > 0")
+        return days.groupBy("contact_id").agg(
+            F.sum("amount").cast("decimal(28,2)").alias("lifetime_giving_amount"),
+            F.sum("gifts").alias("lifetime_gift_count"), F.min("day").alias("first_gift_date"),
+            F.max("day").alias("last_gift_date"))
 
 
 def stream_gift_totals(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -96,27 +106,29 @@ class DonorTableStream:
     def __init__(self, spark: SparkSession, root: str, as_of: str):
         shared_dir(spark)
         self.as_of = as_of
-        self.contacts = ChangeTable(spark, f"{root}/contacts")
-        self.gifts = ChangeTable(spark, f"{root}/gifts")
-        self.donors = ChangeTable(spark, f"{root}/donors", newest_batch_rows)
+        self.contacts = BatchTable(spark, f"{root}/contacts", "part")
+        self.gifts = BatchTable(spark, f"{root}/gifts", "part")
+        self.donors = BatchTable(spark, f"{root}/donors")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint()
-        contacts = rows.where("kind = 'contact'").select("contact.*")
-        gifts = rows.where("kind = 'gift'").select("gift.*")
-        self.contacts.append(contacts, batch_id)
-        self.gifts.append(gifts, batch_id)
-        touched = (contacts.select("Id").union(gifts.select("ContactId"))
+        contacts = rows.where("kind = 'contact'").select("contact.*").select("*", part_of("Id"))
+        gifts = rows.where("kind = 'gift'").select("gift.*").select("*", part_of("ContactId"))
+        # Contacts without an id and gifts without a contact meet nothing later.
+        self.contacts.write(contacts.where("Id IS NOT NULL"), batch_id)
+        self.gifts.write(gifts.where("ContactId IS NOT NULL"), batch_id)
+        touched = (contacts.select("Id", "part").union(gifts.select("ContactId", "part"))
                    .where("Id IS NOT NULL").distinct().checkpoint())
-        # Contacts without an id meet no gift, so those of earlier batches never change.
-        people = (self.contacts.read().join(touched, "Id", "left_semi").select(*contacts.columns)
-                  .unionByName(contacts.where("Id IS NULL")))
-        given = self.gifts.read().join(touched.withColumnRenamed("Id", "ContactId"), "ContactId", "left_semi")
-        donors = contact_giving(stg_contacts(people), stg_opportunities(given), self.as_of)
-        self.donors.append(donors.withColumn("batch", F.lit(batch_id)), batch_id)
+        people = held_rows(self.contacts, touched, "Id", batch_id + 1)
+        unknown = contacts.where("Id IS NULL")
+        people = unknown if people is None else people.unionByName(unknown)
+        given = held_rows(self.gifts, touched.withColumnRenamed("Id", "ContactId"), "ContactId", batch_id + 1)
+        donors = contact_giving(stg_contacts(people), stg_opportunities(gifts.limit(0) if given is None else given),
+                                self.as_of)
+        self.donors.write(donors, batch_id)
 
     def read(self) -> DataFrame:
-        return self.donors.read().drop("batch")
+        return newest_batch_rows(self.donors.read()).drop("batch")
 
 
 def appended_rows(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None):

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fundweave.plans import crm_sql, stations_sql
 from fundweave.plans.current_state import CurrentStateTable
-from fundweave.sinks.changes import ChangeTable
+from fundweave.sinks.batches import BatchTable
 from fundweave.streaming import accounts, campaigns, giving, upserts
-from fundweave.streaming.giving import GiftTotals
+from fundweave.streaming.giving import GiftTotals, held_rows, part_of
 from tests.compare import assert_same, duck
 
 
@@ -188,33 +188,35 @@ def test_account_codes_that_differ_in_case(spark, scratch):
     assert [(r.account_code, r.reason) for r in reasons] == [("CS", "another account code differs only in case")]
 
 
-def test_small_batches_leave_held_rows_alone(spark, sf0001, scratch):
-    """Fifty batches: each writes only its own rows, and few folders are read in the end."""
-    gifts = spark.read.parquet(f"{sf0001}/crm_opportunity.parquet").select("Id", "LastModifiedDate").checkpoint()
-    state = CurrentStateTable(spark, f"{scratch}/state")
-    state.merge(gifts)
-    for i in range(1, 50):
-        state.merge(gifts.where(F.pmod(F.hash("Id"), F.lit(50)) == i))
-        first, end, folder = state.changes.stored()[-1]
-        if end - first == 1:
-            assert spark.read.parquet(folder).count() < gifts.count() / 10
-    assert len(state.changes.stored()) <= 14
-    assert state.read().count() == gifts.select("Id").distinct().count()
+def test_batches_are_stored_once_and_apart(spark, scratch):
+    state = CurrentStateTable(spark, f"{scratch}/state", version="version")
 
+    def rows(*values):
+        return spark.createDataFrame(values, "Id string, version int, batch_note string")
 
-def test_unfinished_write_is_not_read(spark, scratch):
-    table = ChangeTable(spark, f"{scratch}/t", fan_in=2)
+    assert state.read() is None
+    state.merge(rows(("a", 1, "x"), ("b", 1, "x"), (None, 1, "y")), 0)
+    state.merge(rows(("a", 3, "x")), 1)
+    state.merge(rows(("a", 9, "repeated delivery")), 1)
+    # A batch that a lost job left without its completion mark counts once it is applied again.
+    rows(("lost", 1, "z")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/state/data/batch=2")
+    state.merge(rows(("b", 2, "x"), ("a", 2, "late")), 2)
+    assert sorted(map(tuple, state.read().collect())) == [("a", 3, "x"), ("b", 2, "x")]
+    assert state.rejects().count() == 1
+    assert sorted(map(tuple, state.publish("two_rows", scratch).collect())) == [("a", 3, "x"), ("b", 2, "x")]
+
+
+def test_a_batch_reads_only_the_parts_it_touches(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t", "part")
     for i in range(3):
-        table.append(spark.range(i, i + 1), i)
-    before = sorted(r.id for r in table.read().collect())
-    # A merged folder and a batch that a lost job left without their completion marks.
-    for name in ("0-4-lost", "3-4-lost"):
-        spark.range(100).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            f"{scratch}/t/{name}")
-    assert sorted(r.id for r in table.read().collect()) == before == [0, 1, 2]
-    table.append(spark.range(3, 4), 3)
-    table.append(spark.range(3, 4), 3)
-    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3]
+        table.write(spark.range(200).select(F.col("id").cast("string").alias("Id")).select("Id", part_of("Id")), i)
+    keys = spark.createDataFrame([("7",)], "Id string").select("Id", part_of("Id"))
+    held = held_rows(table, keys, "Id", 2)
+    assert [r.Id for r in held.collect()] == ["7", "7"]
+    scan = held._jdf.queryExecution().executedPlan().toString()
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "batch#" in filters and "part#" in filters
 
 
 def test_gift_that_moves_leaves_its_old_donor(spark, scratch):
