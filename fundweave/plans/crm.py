@@ -17,6 +17,7 @@ from fundweave.operators import campaigns as camp
 from fundweave.operators import checks
 from fundweave.operators import gift_credit
 from fundweave.operators import giving
+from fundweave.operators import near_matches
 from fundweave.operators import people
 from fundweave.operators import repeat_giving
 from fundweave.operators import staging
@@ -308,6 +309,12 @@ def merged_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.person_giving(stored, newest_rows(spark, base_dir, "crm_opportunity"))
 
 
+def near_match_report(spark: SparkSession, base_dir: str, least: float = 0.7) -> DataFrame:
+    """Pairs of contacts with almost the same name and city, to review misspelt duplicates."""
+    contacts = newest_rows(spark, base_dir, "crm_contact").select("Id", near_matches.name_and_city().alias("text"))
+    return near_matches.similar_pairs(contacts, least, "Id").toDF("contact_id", "other_contact_id", "similarity")
+
+
 def newest_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """The raw rows of ``table``, each record only in its newest version."""
     return latest_by_key(read_table(spark, base_dir, table), ["Id"], "LastModifiedDate")

@@ -61,3 +61,18 @@ WHERE i.capacity IS NOT NULL
 GROUP BY r.station_id, i.capacity
 HAVING COUNT(CASE WHEN r.total <> i.capacity THEN 1 END) > 0
 """
+
+# Spells of 30 minutes or more without bikes, as the reports that were newest on arrival say.
+STATION_EMPTY_ALERTS = """
+WITH arrived AS (
+  SELECT DISTINCT station_id, fetched_at, last_reported, num_bikes_available = 0 AS empty FROM station_status),
+known AS (
+  SELECT * FROM arrived QUALIFY last_reported >= COALESCE(MAX(last_reported) OVER (
+    PARTITION BY station_id ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), last_reported)),
+turns AS (
+  SELECT * FROM known QUALIFY empty IS DISTINCT FROM LAG(empty) OVER (PARTITION BY station_id ORDER BY fetched_at)),
+spells AS (
+  SELECT *, LEAD(fetched_at) OVER (PARTITION BY station_id ORDER BY fetched_at) AS ended_at FROM turns)
+SELECT station_id, fetched_at AS empty_since, fetched_at + INTERVAL 30 MINUTE AS alert_at
+FROM spells WHERE empty AND (ended_at IS NULL OR ended_at >= fetched_at + INTERVAL 30 MINUTE)
+"""

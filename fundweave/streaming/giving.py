@@ -21,7 +21,7 @@ from fundweave.operators.giving import contact_giving
 from fundweave.operators.staging import stg_contacts, stg_opportunities
 from fundweave.session import run_dir, shared_dir
 from fundweave.sinks.batches import BatchTable
-from fundweave.streaming.sources import run_available, start_batches, table_stream
+from fundweave.streaming.sources import run_available, start_batches, table_stream, tagged_stream
 
 GIFT_COLUMNS = ["Id", "ContactId", "Amount", "CloseDate", "IsWon", "LastModifiedDate"]
 #: Folders that the held rows of each batch are split into.
@@ -112,8 +112,8 @@ class DonorTableStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint()
-        contacts = rows.where("kind = 'contact'").select("contact.*").select("*", part_of("Id"))
-        gifts = rows.where("kind = 'gift'").select("gift.*").select("*", part_of("ContactId"))
+        contacts = rows.where("kind = 'crm_contact'").select("crm_contact.*").select("*", part_of("Id"))
+        gifts = rows.where("kind = 'crm_opportunity'").select("crm_opportunity.*").select("*", part_of("ContactId"))
         # Contacts without an id and gifts without a contact meet nothing later.
         self.contacts.write(contacts.where("Id IS NOT NULL"), batch_id)
         self.gifts.write(gifts.where("ContactId IS NOT NULL"), batch_id)
@@ -131,19 +131,6 @@ class DonorTableStream:
         return newest_batch_rows(self.donors.read()).drop("batch")
 
 
-def appended_rows(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None):
-    """Contact and gift streams as one stream of tagged rows."""
-    contacts = table_stream(spark, base_dir, "crm_contact", max_files_per_trigger)
-    gifts = table_stream(spark, base_dir, "crm_opportunity", max_files_per_trigger)
-    contact_type = contacts.schema.simpleString()
-    gift_type = gifts.schema.simpleString()
-    return (contacts.select(F.lit("contact").alias("kind"), F.struct("*").alias("contact"),
-                            F.lit(None).cast(gift_type).alias("gift"))
-            .unionByName(gifts.select(F.lit("gift").alias("kind"),
-                                      F.lit(None).cast(contact_type).alias("contact"),
-                                      F.struct("*").alias("gift"))))
-
-
 def stream_donor_table(spark: SparkSession, base_dir: str, as_of: str | None = None,
                        root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -151,7 +138,7 @@ def stream_donor_table(spark: SparkSession, base_dir: str, as_of: str | None = N
     from fundweave.plans.crm import report_date
     root = root or run_dir(spark, "donor_stream")
     table = DonorTableStream(spark, f"{root}/tables", report_date(spark, as_of))
-    query = start_batches(appended_rows(spark, base_dir, max_files_per_trigger), table.apply,
-                          f"{root}/checkpoint")
+    rows = tagged_stream(spark, base_dir, ["crm_contact", "crm_opportunity"], max_files_per_trigger)
+    query = start_batches(rows, table.apply, f"{root}/checkpoint")
     run_available(query)
     return table.read()

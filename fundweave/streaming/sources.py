@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundweave.sources.tables import table_path
@@ -32,6 +35,18 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return reader.load(folder.rstrip("/"))
 
 
+def tagged_stream(spark: SparkSession, folder: str, names: list[str],
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Several tables as one stream: ``kind`` names a row's table, and the column of that name
+    holds the row."""
+    streams = {name: table_stream(spark, folder, name, max_files_per_trigger) for name in names}
+    types = {name: stream.schema.simpleString() for name, stream in streams.items()}
+    rows = [stream.select(F.lit(own).alias("kind"), *[
+        (F.struct("*") if name == own else F.lit(None).cast(types[name])).alias(name) for name in names])
+        for own, stream in streams.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def start_batches(stream: DataFrame, apply, checkpoint: str, processing_time: str | None = None,
                   output_mode: str | None = None) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``apply(batch, batch_id)``.
