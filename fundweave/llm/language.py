@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,11 @@ class LanguageModel:
     names: tuple[str, ...]
     chances: np.ndarray
 
+    @cached_property
+    def usual(self) -> np.ndarray:
+        """The log-likelihood per trigram that texts of each language have on average."""
+        return (self.chances * np.log(self.chances)).sum(axis=1)
+
     def mixture(self, counts: np.ndarray, chances: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
         """Shares of the languages in ``chances`` and the log-likelihood of the counts."""
         shares = np.full(len(chances), 1 / len(chances))
@@ -57,11 +63,16 @@ class LanguageModel:
         ``penalty`` is what a further language must add to the log-likelihood, in units of
         the logarithm of the number of trigrams.  Ties go to the name that sorts first.
         """
+        return self.explain(text, penalty, rounds)[:2]
+
+    def explain(self, text: str | None, penalty: float, rounds: int = 30) -> tuple[str, float, float | None]:
+        """As ``predict``, and how well the mixture fits by its log-likelihood per trigram: 1 if that
+        is as usual for its languages, 0 if it is that of trigrams never learned."""
         if not self.names or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, None
         grams = trigram_buckets(text)
         if not len(grams):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, None
         buckets, counts = np.unique(grams, return_counts=True)
         chances, counts = self.chances[:, buckets], counts.astype(np.float64)
         alone = np.log(chances) @ counts
@@ -79,7 +90,11 @@ class LanguageModel:
                 break
             chosen, best, shares_of = trial, likelihood - cost * (size - 1), trial_shares
         main = int(np.argmax(shares_of))
-        return self.names[chosen[main]], min(1.0, float(shares_of[main]))
+        likelihood = best + cost * (len(chosen) - 1)
+        usual = float(shares_of @ self.usual[chosen])
+        strange = float(shares_of @ np.log(self.chances[chosen].min(axis=1)))
+        fit = (likelihood / counts.sum() - strange) / (usual - strange) if usual > strange else 1.0
+        return self.names[chosen[main]], min(1.0, float(shares_of[main])), fit
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -117,14 +132,15 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def detect_language(column: Column | str, model: LanguageModel, penalty: float = 2.0) -> Column:
-    """A struct column (lang, score): a text's main language and that language's share of it."""
+    """A struct column (lang, score, fit): a text's main language, that language's share of it, and
+    how well the text fits the learned languages at all (see ``LanguageModel.explain``)."""
     shared = model
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,fit:double>")
     def detect(texts: pa.Array) -> pa.Array:
-        found = [shared.predict(text, penalty) for text in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
-                                           pa.array([score for _, score in found], pa.float64())],
-                                          names=["lang", "score"])
+        found = [shared.explain(text, penalty) for text in texts.to_pylist()]
+        langs, scores, fits = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(fits, pa.float64())], names=["lang", "score", "fit"])
 
     return detect(column)

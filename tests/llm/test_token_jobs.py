@@ -210,13 +210,31 @@ def test_one_row_stays_of_each_group_of_copies(spark):
 
     rows = [(None, text(1)), (None, text(2)), (None, text(2)), (7, text(3)), (7, text(3)), (None, text(4)),
             (9, text(4)), (8, text(4)), (5, text(5)), (5, text(6))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame(rows, "doc_id long, row_key string").repartition(3)
+    keyed = corpus_pipeline.drop_near_duplicates(spark, docs.withColumn("text", docs.row_key), "")
+    assert keyed.columns == ["doc_id", "row_key", "text"] and keyed.where("row_key = text").count() == 6
+    docs = docs.withColumnRenamed("row_key", "text")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(None, text(1)), (None, text(2)), (7, text(3)), (8, text(4)), (5, text(5)), (5, text(6))], key=str)
 
 
+def test_only_known_languages_are_kept(spark, sf0001):
+    """Labelled documents with invented additions in other languages, and in several known ones."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("text", "lang").where(
+        "lang IS NOT NULL AND length(text) > 300")
+    labelled = docs.collect()
+    texts = {r.lang: r.text for r in labelled}
+    mixed = " ".join(texts.values())
+    letters = random.Random(3)
+    others = ["Съешь ещё этих мягких французских булок, да выпей чаю. " * 9, "日本語の文章です。東京は大きな都市です。" * 9,
+              " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(300)), "12 34 !"]
+    more = spark.createDataFrame([(text, None) for text in [mixed, *others]], "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(more), "").collect()
+    assert sorted(r.text for r in kept) == sorted([r.text for r in labelled] + [mixed])
+
+
 def test_corpus_without_labels_is_kept(spark):
     docs = spark.createDataFrame([(1, "any text", None), (2, None, None)], "doc_id long, text string, lang string")
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
