@@ -21,17 +21,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.keep_good_documents(docs)
 
 
+#: How well a text must fit the known languages.  Labelled texts reach 0.85 and more; other scripts,
+#: distant languages and random letters stay below 0.4.
+LEAST_FIT = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; texts in several languages stay.
+    """Documents in the languages of the labelled ones, or in several of them at once.
 
-    The languages are learned from the labelled documents.  If none is labelled, no text can
-    be told from another and all stay.
+    Texts in any other language, random letters and texts without letters go.  If no document
+    is labelled, no text can be told from another and all stay.
     """
     model = language.learn_languages(docs)
     if not model.names:
         return docs
     found = language.detect_language(F.col("text"), model)
-    return docs.where(found["lang"] != language.UNKNOWN)
+    return docs.where((found["lang"] != language.UNKNOWN) & (found["fit"] >= LEAST_FIT))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +45,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Every stored row gets a key of its own, so rows without an id are compared like any other
     (they only yield to a copy that has one), and of a row that came twice one stays.
     """
-    keyed = store_step(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus")
-    groups = simhash.near_duplicate_groups(keyed, id_col="row_key", shingle_words=4, max_bits=4)
-    first = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = store_step(docs.withColumn(key, F.monotonically_increasing_id()), "corpus")
+    groups = simhash.near_duplicate_groups(keyed, id_col=key, shingle_words=4, max_bits=4)
+    first = (keyed.select(key, "doc_id").join(groups, key).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)).alias("first")))
+    return keyed.join(first.select(f"first.{key}"), key, "left_semi").drop(key)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
