@@ -1,9 +1,9 @@
-"""License notices in texts, found by their wording and measured by compression.
+"""License notices in texts, found by conditional compression and confirmed by their wording.
 
-Passages that mention licensing are aligned word by word with every known notice, and the
-differences in wording decide.  What was found is compressed once plainly and once with the
-notice as a raw dictionary; the saving tells how much of it the notice explains.  Compression
-doesn't choose the notices: amid other text, a short one saves too few bytes to be noticed.
+Around every word that hints at licensing, a block of about a notice's length is compressed
+once plainly and once with each known notice as a raw dictionary.  The notices that make it
+shorter are ranked by how much they save, and each is then aligned with the block word by
+word: the differences in wording decide.
 """
 
 from __future__ import annotations
@@ -17,40 +17,115 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public license notices, by SPDX identifier.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files (the \"Software\"), to deal in the Software "
-            "without restriction, including without limitation the rights to use, copy, modify, merge, "
-            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-            "to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
-                   "this file except in compliance with the License. You may obtain a copy of the "
-                   "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under "
-                         "the terms of the GNU General Public License as published by the Free Software "
-                         "Foundation, either version 3 of the License, or (at your option) any later "
-                         "version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met:"),
+#: Licenses by SPDX identifier, with the names that notices call them by.
+NAMES = {
+    "MIT": "MIT License",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
+    "ISC": "ISC License",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "Unlicense": "Unlicense",
+    "EPL-1.0": "Eclipse Public License, version 1.0",
+    "EPL-2.0": "Eclipse Public License, version 2.0",
+    "CDDL-1.0": "Common Development and Distribution License, version 1.0",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "Zlib": "zlib License",
+    "Artistic-2.0": "Artistic License 2.0",
+    "EUPL-1.2": "European Union Public Licence, version 1.2",
+    "PostgreSQL": "PostgreSQL License",
+    "OFL-1.1": "SIL Open Font License, Version 1.1",
+    "ODbL-1.0": "Open Database License, version 1.0",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3",
+    "CC-BY-4.0": "CC BY 4.0",
+    "CC-BY-SA-4.0": "CC BY-SA 4.0",
+    "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "CC-BY-ND-4.0": "CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    "CC0-1.0": "CC0 1.0",
+}
+#: The headers that the licenses themselves recommend, or their opening sentences.
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+        "version.")
+_CONDITIONS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met:")
+_TWO_CLAUSES = (_CONDITIONS + " 1. Redistributions of source code must retain the above copyright notice, this list of "
+                "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+                "copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+                "other materials provided with the distribution.")
+_CC = "This work is licensed under a Creative Commons {} International License."
+HEADERS = (
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0-or-later", _GNU.format("General Public License", "2")),
+    ("GPL-3.0-or-later", _GNU.format("General Public License", "3")),
+    ("LGPL-2.1-or-later", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0-or-later", _GNU.format("Affero General Public License", "3")),
+    ("BSD", _CONDITIONS),
+    ("BSD-2-Clause", _TWO_CLAUSES),
+    ("BSD-3-Clause", _TWO_CLAUSES + " 3. Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific prior written "
+                     "permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.3"),
+    ("CC-BY-4.0", _CC.format("Attribution 4.0")),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike 4.0")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial 4.0")),
+    ("CC-BY-ND-4.0", _CC.format("Attribution-NoDerivatives 4.0")),
+    ("CC-BY-NC-SA-4.0", _CC.format("Attribution-NonCommercial-ShareAlike 4.0")),
+    ("CC-BY-NC-ND-4.0", _CC.format("Attribution-NonCommercial-NoDerivatives 4.0")),
 )
-CUE = re.compile(r"licen[cs]e|permission\s+is\s+hereby|redistribut|copyright|public domain|\bCC0\b|spdx", re.I)
+
+
+def _known_notices() -> tuple[tuple[str, str], ...]:
+    """Every header, and every license's name in the sentences and tags that usually hold it."""
+    notices = list(HEADERS)
+    for license_id, name in NAMES.items():
+        the = "" if name.startswith("CC") else "the "
+        notices += [(license_id, f"{opening} under {the}{name}.") for opening in (
+            "Licensed", "Released", "This work is licensed")]
+        notices.append((license_id, f"SPDX-License-Identifier: {license_id}"))
+    notices += [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id, _ in HEADERS
+                if license_id.endswith("-or-later") or license_id == "0BSD"]
+    return tuple(notices)
+
+
+NOTICES = _known_notices()
+CUE = re.compile(r"licen[cs]e|permission|redistribut|copyright|public domain|warranty|\bCC(?:0|\s+BY)\b|spdx", re.I)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Words in which versions and variants of a license differ.
-VARIANT = re.compile(r"[\d-]")
+VARIANT = re.compile(r"[\d-]|^(?:lesser|affero)$")
 #: Share of a notice's words that may be missing or added.
 TOLERANCE = 0.1
-#: No notice takes up more words than this, added ones included.
-REACH = max(int(len(WORD.findall(notice)) * (1 + TOLERANCE)) for _, notice in NOTICES)
+#: A notice is aligned with a block that it makes shorter by this share of its own length.  Blocks
+#: that hold a notice save 0.3 and more, other text hardly more than 0.15.
+LEAST_SAVING = 0.2
 MATCHES_DDL = ("array<struct<license:string,start:long,end:long,saving:double,"
                "missing:array<string>,added:array<string>>>")
 MATCH = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
@@ -58,33 +133,53 @@ MATCH = pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.i
                    ("added", pa.list_(pa.string()))])
 
 
-def candidate_passages(text: str, words: list[re.Match]) -> list[tuple[int, int]]:
-    """Ranges of words that mention licensing.
+def _by_length() -> dict[int, dict[str, list[str]]]:
+    """Notices by the power of two that holds all words of one, added ones included, and license.
 
-    Passages are twice ``REACH`` long and start every ``REACH`` words, so each notice lies
-    whole in one of them, wherever its lines break.
+    The notices of a license that are about as long share one dictionary.
     """
-    starts = [word.start() for word in words]
-    firsts = set()
-    for cue in CUE.finditer(text):
-        part = max(bisect_right(starts, cue.start()) - 1, 0) // REACH
-        firsts.update((max(part - 1, 0), part))
-    return [(part * REACH, min((part + 2) * REACH, len(words))) for part in sorted(firsts)]
+    lengths: dict[int, dict[str, list[str]]] = {}
+    for license_id, notice in NOTICES:
+        most = int(len(WORD.findall(notice)) * (1 + TOLERANCE))
+        lengths.setdefault(max(8, 1 << (most - 1).bit_length()), {}).setdefault(license_id, []).append(notice)
+    return lengths
+
+
+BLOCKS = _by_length()
+
+
+def candidate_blocks(cues: list[int], words: int, reach: int) -> list[tuple[int, int]]:
+    """Ranges of words that hold whole every notice of up to ``reach`` words with a cue in it.
+
+    Each notice lies in the block of its first cue, so a block starts after the cue before.
+    """
+    return [(max(cue - reach, before + 1), min(cue + reach, words)) for before, cue in zip([-1, *cues], cues)]
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
-    plain = zstandard.ZstdCompressor(level=19)
-    return plain, [zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-        notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, notice in NOTICES]
+def _compressors() -> tuple[zstandard.ZstdCompressor, dict[int, dict[str, zstandard.ZstdCompressor]]]:
+    def primed(notices: list[str]) -> zstandard.ZstdCompressor:
+        words = "\n".join(" ".join(_words_of(notice)) for notice in notices)
+        known = zstandard.ZstdCompressionDict(words.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=19)
+        return zstandard.ZstdCompressor(level=19, dict_data=known)
+
+    return zstandard.ZstdCompressor(level=19), {
+        reach: {license_id: primed(notices) for license_id, notices in known.items()} for reach, known in BLOCKS.items()}
 
 
 @lru_cache(maxsize=20_000)
-def saving_of(found: str, notice: int) -> float:
-    """The share of a notice's length that it saves when the found text is compressed."""
+def ranked_licenses(block: str, reach: int) -> list[tuple[float, str]]:
+    """(saving, license) of the licenses whose notices of this length shorten the block, best first.
+
+    The saving is a share of the length of the license's shortest such notice.
+    """
     plain, primed = _compressors()
-    data = " ".join(found.lower().split()).encode("utf-8", "replace")
-    return (len(plain.compress(data)) - len(primed[notice].compress(data))) / len(NOTICES[notice][1])
+    data = block.encode("utf-8", "replace")
+    size = len(plain.compress(data))
+    savings = [((size - len(compressor.compress(data))) / min(map(len, BLOCKS[reach][license_id])), license_id)
+               for license_id, compressor in primed[reach].items()]
+    return sorted((s for s in savings if s[0] >= LEAST_SAVING), key=lambda s: (-s[0], s[1]))
 
 
 @lru_cache(maxsize=None)
@@ -122,23 +217,27 @@ def find_wording(ours: list[str], theirs: tuple[str, ...]) -> list[tuple[int, in
 
 
 def find_notices(text: str) -> list[dict]:
-    """All confirmed notices of a text by place, without those inside a longer one."""
+    """All confirmed notices of a text by place, without those inside a longer one.
+
+    Of several notices that fit the same words, the one with the closest wording counts.
+    """
     if not CUE.search(text):
         return []
     words, found = list(WORD.finditer(text)), []
-    for first, last in candidate_passages(text, words):
-        ours = [word[0].lower() for word in words[first:last]]
-        for i, (name, notice) in enumerate(NOTICES):
-            for start, end, missing, added in find_wording(ours, _words_of(notice)):
-                # What starts in the second half is seen whole by the next passage.
-                if start < REACH:
-                    begin, stop = words[first + start].start(), words[first + end - 1].end()
-                    stop += text.startswith(notice[-1], stop)
-                    found.append({"license": name, "start": begin, "end": stop,
-                                  "saving": saving_of(text[begin:stop], i),
-                                  "missing": list(missing), "added": list(added)})
+    lower, starts = [word[0].lower() for word in words], [word.start() for word in words]
+    cues = sorted({max(bisect_right(starts, cue.start()) - 1, 0) for cue in CUE.finditer(text)})
+    for reach in BLOCKS:
+        for first, last in candidate_blocks(cues, len(words), reach):
+            ours = lower[first:last]
+            for saving, name in ranked_licenses(" ".join(ours), reach):
+                for notice in BLOCKS[reach][name]:
+                    for start, end, missing, added in find_wording(ours, _words_of(notice)):
+                        begin, stop = words[first + start].start(), words[first + end - 1].end()
+                        stop += text.startswith(notice[-1], stop)
+                        found.append({"license": name, "start": begin, "end": stop, "saving": saving,
+                                      "missing": list(missing), "added": list(added)})
     kept, reached = [], 0
-    for match in sorted(found, key=lambda m: (m["start"], -m["end"])):
+    for match in sorted(found, key=lambda m: (m["start"], -m["end"], len(m["missing"] + m["added"]), -m["saving"])):
         if match["end"] > reached:
             kept.append(match)
             reached = match["end"]

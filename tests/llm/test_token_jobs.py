@@ -119,7 +119,7 @@ def test_languages(spark):
 
 
 def test_licenses(spark):
-    grant = licenses.NOTICES[1][1]
+    grant = dict(licenses.HEADERS)["MIT"]
     texts = [None, "", "no notice here", "Some prose.\nReleased under the MIT License.",
              "A\n\n" + grant.replace("copies of", "any copies of").replace(", publish", ",\n publish") + "\nB",
              "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 4.0.", "Ask for a license at the desk.",
@@ -147,6 +147,47 @@ def test_wrapped_license_notices_amid_prose():
                 assert text[found[0]["start"]:found[0]["end"]] == wrapped[len(mark):]
 
 
+def aligned_everywhere(text):
+    """Every notice aligned with the whole text, without compression or blocks."""
+    words = list(licenses.WORD.finditer(text))
+    ours, found = [w[0].lower() for w in words], []
+    for name, notice in licenses.NOTICES:
+        for start, end, missing, added in licenses.find_wording(ours, licenses._words_of(notice)):
+            found.append((start, -end, len(missing) + len(added), name))
+    kept, reached = [], 0
+    for start, end, _, name in sorted(found):
+        if -end > reached:
+            kept.append((name, words[start].start()))
+            reached = -end
+    return kept
+
+
+def test_ranking_by_compression_loses_no_notice():
+    rng = random.Random(10)
+    prose = ["permission", "a", "license", "für", "software", "the", "under", "terms", "model", "of", "copyright", "12"]
+    for _ in range(150):
+        parts = []
+        for _, notice in rng.choices(licenses.NOTICES, k=rng.randint(0, 3)):
+            words = notice.split()
+            if len(words) > 12 and rng.random() < 0.5:
+                words.insert(rng.randrange(1, 9), "really")
+            parts += rng.choices(prose, k=rng.randrange(40)) + words
+        text = " ".join(parts + rng.choices(prose, k=rng.randrange(40)))
+        assert [(m["license"], m["start"]) for m in licenses.find_notices(text)] == aligned_everywhere(text), text
+
+
+def test_variants_of_licenses_are_told_apart():
+    headers = [notice for name, notice in licenses.HEADERS if name.startswith("BSD")]
+    gnu = dict(licenses.HEADERS)["GPL-2.0-or-later"].replace("software:", "software;").replace("Foundation,", "Foundation;")
+    cases = {"/* SPDX-License-Identifier: MIT */": "MIT", "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+             headers[0]: "BSD", headers[1]: "BSD-2-Clause", headers[2]: "BSD-3-Clause", gnu: "GPL-2.0-or-later",
+             gnu.replace("GNU", "GNU Lesser").replace("program", "library").replace("2 of", "2.1 of"): "LGPL-2.1-or-later",
+             headers[2].replace("the copyright holder", "Example Corp."): "BSD-3-Clause"}
+    for text, name in cases.items():
+        assert [m["license"] for m in licenses.find_notices(f"x = 1\n{text}\ny = 2")] == [name], text
+    assert len({name for name, _ in licenses.NOTICES}) >= 35
+
+
 def test_every_license_of_a_text_is_found():
     dual = "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."
     assert [m["license"] for m in licenses.find_notices(dual)] == ["MIT", "Apache-2.0"]
