@@ -4,7 +4,11 @@ Vectors are projected to a few dimensions and ordered along a Hilbert curve, whi
 close points close in the order.  One curve separates some neighbours, so several shifted
 curves over different projections are used.  Each order is cut into key ranges of bounded
 size; a query is compared with all vectors of the ranges around its own key, and the best
-of all curves are merged.
+of all curves are merged.  How far it must look is measured on a sample: the more structure
+the vectors have, the less.
+
+Ranges hold vectors rounded to one byte per component.  They choose the candidates, whose
+whole vectors are then fetched to rank them exactly.
 """
 
 from __future__ import annotations
@@ -20,19 +24,19 @@ from pyspark.sql import functions as F
 from fundweave.session import store_step
 
 KEY_BITS = 4
+#: Candidates of a query whose whole vectors are compared.
+RERANKED = 64
+#: Queries on the sample that measure the window.
+TRIED = 512
 
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """Projections, shifts and key ranges of the curves.
-
-    ``window`` is the share of all vectors that a query is compared with on each curve.
-    """
+    """Projections, shifts and key ranges of the curves."""
 
     projections: np.ndarray     # curves x vector size x projected size
     levels: np.ndarray          # curves x projected size x grid steps, in rising order
     bounds: list[np.ndarray]    # upper keys of the ranges of each curve
-    window: float
 
     def keys(self, units: np.ndarray, curve: int) -> np.ndarray:
         """Positions along one curve; different vectors in one grid cell are spread by a hash."""
@@ -68,9 +72,8 @@ def hilbert_position(points: np.ndarray, bits: int) -> np.ndarray:
     return position
 
 
-def fit_curves(sample: np.ndarray, ranges: int, curves: int, dimensions: int,
-               window: float) -> CurveIndex:
-    """Random projections, and grid steps and key ranges that split the sample evenly."""
+def fit_curves(sample: np.ndarray, curves: int, dimensions: int) -> CurveIndex:
+    """Random projections, and grid steps that split the sample evenly."""
     rng = np.random.default_rng(7)
     projections = rng.normal(size=(curves, sample.shape[1], dimensions))
     steps = np.arange(1, 1 << KEY_BITS)
@@ -80,24 +83,36 @@ def fit_curves(sample: np.ndarray, ranges: int, curves: int, dimensions: int,
         shares = (steps[None, :] - rng.random((dimensions, 1)) * 0.5) / (1 << KEY_BITS)
         points = sample @ projection
         levels.append([np.quantile(column, share) for column, share in zip(points.T, shares)])
-    index = CurveIndex(projections, np.array(levels), [], window)
-    for curve in range(curves):
-        keys = np.sort(index.keys(sample, curve))
-        index.bounds.append(keys[np.arange(1, ranges) * len(keys) // ranges])
-    return index
+    return CurveIndex(projections, np.array(levels), [])
+
+
+def needed_window(places: np.ndarray, sample: np.ndarray, nearest: int, recall: float) -> float:
+    """The share of all vectors around a query, on each curve, that holds ``recall`` of its
+    neighbours on one curve at least.
+
+    ``places`` (curves x vectors) tells how far along each curve the sample's vectors lie, from
+    0 to 1.  The neighbours are the true ones within the sample.
+    """
+    tried = np.random.default_rng(8).permutation(len(sample))[:TRIED]
+    scores = sample[tried] @ sample.T
+    scores[np.arange(len(tried)), tried] = -2
+    near = np.argsort(-scores, axis=1)[:, :nearest]
+    apart = np.abs(places[:, near] - places[:, tried, None]).min(axis=0)
+    return min(1.0, 2 * float(np.quantile(apart, recall)))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col: str = "vec_id",
                     vector_col: str = "embedding", curves: int = 16, dimensions: int = 8,
-                    window: float = 0.08, range_rows: int = 2048, sample_rows: int = 20_000) -> DataFrame:
+                    recall: float = 0.96, range_rows: int = 2048, sample_rows: int = 20_000) -> DataFrame:
     """(query_id, rank, id, score) of the ``nearest`` vectors found for each query row.
 
     ``is_query`` is a SQL condition on the rows; candidates are all rows but the query's own.
     The score is the cosine in double precision, ties go to the smaller id.  Vectors that are
     NULL, empty, zero, or hold a NULL or non-finite component take no part; shorter vectors
-    count as padded with zeros.  Every vector is indexed; only the grid and the key ranges are
-    fitted, on a sample of at most ``sample_rows`` vectors.  The share of true neighbours found
-    depends on ``curves`` and ``window``, not on the number of vectors.
+    count as padded with zeros.  Every vector is indexed; only the grid, the key ranges and the
+    window are fitted, on a sample of at most ``sample_rows`` vectors.  The window is the smallest
+    that finds ``recall`` of the sample's true neighbours.  Ranges have at most ``range_rows``
+    vectors, and fewer where the window is narrower than that.
     """
     spark = vectors.sparkSession
     component = F.col(vector_col).cast("array<double>")
@@ -119,10 +134,16 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
     if not total:
         return spark.createDataFrame([], schema)
     sample = candidates.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()
-    ranges = max(1, math.ceil(total / range_rows))
-    index = fit_curves(unit_vectors(sample["vector"], size), ranges, curves, dimensions, window)
-    # A query's own range and the ones beside it together hold the window.
-    reach = window * ranges / 2
+    sample = unit_vectors(sample["vector"], size)
+    index = fit_curves(sample, curves, dimensions)
+    keys = np.array([index.keys(sample, curve) for curve in range(curves)])
+    places = np.argsort(np.argsort(keys, axis=1), axis=1) / len(sample)
+    window = needed_window(places, sample, nearest, recall) if len(sample) > 1 else 1.0
+    # Half a window spans two ranges, so that it is hardly widened by their borders.
+    ranges = max(1, math.ceil(total / range_rows), math.ceil(min(4 / max(window, 1e-6), total / (4 * nearest))))
+    for own in np.sort(keys, axis=1):
+        index.bounds.append(own[np.arange(1, ranges) * len(own) // ranges])
+    reach = max(window * ranges / 2, 0.5)
 
     def place(batches):
         for batch in batches:
@@ -130,42 +151,53 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
             if not len(ids):
                 continue
             units = unit_vectors(batch.column(1).to_pylist(), size)
+            codes = pa.array([code.tobytes() for code in np.round(units * 127).astype(np.int8)], pa.binary())
             for curve in range(curves):
                 keys = index.keys(units, curve)
                 own = np.searchsorted(index.bounds[curve], keys, side="right")
                 middle = own + _place_in_range(keys, own, index.bounds[curve])
-                first = np.where(query, np.clip(np.round(middle - max(reach, 1)), 0, ranges - 1), own)
-                last = np.where(query, np.clip(np.round(middle + max(reach, 1)) - 1, 0, ranges - 1), own)
+                first = np.where(query, np.clip(np.floor(middle - reach), 0, ranges - 1), own)
+                last = np.where(query, np.clip(np.floor(middle + reach), 0, ranges - 1), own)
                 first, last = first.astype(np.int64), np.maximum(first, last).astype(np.int64)
                 for step in range(int((last - first).max()) + 1):
                     here = np.flatnonzero(first + step <= last)
                     yield pa.record_batch([
                         pa.array(np.full(len(here), curve, np.int32)), pa.array((first + step)[here]),
                         pa.array(ids[here]), pa.array(query[here]),
-                        batch.column(1).take(pa.array(here))], names=["curve", "range", "id", "query", "vector"])
+                        codes.take(pa.array(here))], names=["curve", "range", "id", "query", "code"])
 
     def compare(table: pa.Table) -> pa.Table:
-        query = table["query"].to_numpy()
-        ids, units = table["id"].to_numpy(), unit_vectors(table["vector"].to_pylist(), size)
-        asked, units_asked = ids[query], units[query]
-        ids, units = ids[~query], units[~query]
-        found = [(asked[:0], ids[:0], np.zeros(0))]
+        table = table.sort_by("id")
+        query, ids = table["query"].to_numpy(), table["id"].to_numpy()
+        codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.int8).reshape(len(ids), size).astype(np.float32)
+        asked, codes_asked = ids[query], codes[query]
+        ids, codes = ids[~query], codes[~query]
+        found = [(asked[:0], ids[:0], np.zeros(0, np.int64))]
         for start in range(0, len(asked), 256):
-            scores = units_asked[start:start + 256] @ units.T
-            # Matrix products may round equal cosines apart, so they only choose; the score
-            # itself is summed the same way for every pair.
-            best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores.round(12)), axis=1)[:, :nearest + 1]
-            top = np.einsum("qd,qnd->qn", units_asked[start:start + 256], units[best])
-            found.append((np.repeat(asked[start:start + 256], best.shape[1]), ids[best].ravel(), top.ravel()))
-        return pa.table(dict(zip(("first", "id", "score"), map(np.concatenate, zip(*found)))))
+            # These products are whole numbers, so equal vectors tie; the smaller id goes first.
+            rough = (codes_asked[start:start + 256] @ codes.T).astype(np.int64)
+            order = rough * len(ids) - np.arange(len(ids))
+            best = np.argpartition(-order, min(RERANKED, len(ids) - 1), axis=1)[:, :RERANKED] if len(ids) else rough
+            found.append((np.repeat(asked[start:start + 256], best.shape[1]), ids[best].ravel(),
+                          np.take_along_axis(rough, best, axis=1).ravel()))
+        return pa.table(dict(zip(("first", "id", "rough"), map(np.concatenate, zip(*found)))))
+
+    @F.arrow_udf("double")
+    def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("nd,nd->n", unit_vectors(one.to_pylist(), size), unit_vectors(other.to_pylist(), size)))
 
     searched = firsts.join(queries.select("first").distinct(), "first", "left_semi")
     rows = (candidates.select("id", "vector", F.lit(False).alias("query"))
             .unionByName(searched.select(F.col("first").alias("id"), "vector", F.lit(True).alias("query"))))
-    compared = (rows.mapInArrow(place, "curve int, range long, id long, query boolean, vector array<double>")
-                .groupBy("curve", "range").applyInArrow(compare, "first long, id long, score double"))
+    compared = (rows.mapInArrow(place, "curve int, range long, id long, query boolean, code binary")
+                .groupBy("curve", "range").applyInArrow(compare, "first long, id long, rough long"))
+    by_rough = Window.partitionBy("first").orderBy(F.desc("rough"), "id")
+    chosen = (compared.groupBy("first", "id").agg(F.max("rough").alias("rough"))
+              .withColumn("place", F.row_number().over(by_rough)).where(F.col("place") <= RERANKED))
+    whole = (chosen.join(candidates.select("id", "vector"), "id")
+             .join(firsts.withColumnRenamed("vector", "asked"), "first"))
     by_score = Window.partitionBy("first").orderBy(F.desc("score"), "id")
-    best = (compared.groupBy("first", "id").agg(F.max("score").alias("score"))
+    best = (whole.select("first", "id", cosine("asked", "vector").alias("score"))
             .withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= nearest + 1))
     merged = queries.join(best, "first").where("id != query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

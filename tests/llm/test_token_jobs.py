@@ -218,6 +218,8 @@ def test_neighbours(spark):
         best = np.lexsort((ids, -np.round(scores, 12)))[:5]
         got = sorted(found.pop(query))
         assert [rank for rank, _, _ in got] == [1, 2, 3, 4, 5]
+        place = {i: at for at, i in enumerate(ids.tolist())}
+        assert np.allclose([score for _, _, score in got], [scores[place[i]] for _, i, _ in got], rtol=1e-12, atol=1e-15)
         hits += len({i for _, i, _ in got} & set(ids[best].tolist()))
         total += 5
     assert not found and hits / total >= 0.9
@@ -226,6 +228,20 @@ def test_neighbours(spark):
     assert neighbours.nearest_vectors(df.limit(0), "vec_id = 0").count() == 0
 
 
+def test_structured_vectors_need_a_narrow_window():
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(200, 32))
+    near = centers[rng.integers(0, 200, 6000)] + rng.normal(size=(6000, 32)) * 0.2
+    windows = []
+    for sample in (near, rng.normal(size=(6000, 32))):
+        units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+        index = neighbours.fit_curves(units, curves=16, dimensions=8)
+        keys = np.array([index.keys(units, curve) for curve in range(16)])
+        windows.append(neighbours.needed_window(np.argsort(np.argsort(keys)) / len(units), units, 5, 0.96))
+    # Sixteen curves at a window of 1/16 would compare a query with as many vectors as there are.
+    assert windows[0] < 0.01 < windows[1]
+
+
 def test_pipeline_on_odd_rows(spark):
     good = " ".join(hashlib.md5(str(i).encode()).hexdigest()[:6] + "ing" for i in range(300))
     other = " ".join(hashlib.md5(str(i).encode()).hexdigest()[:6] + "ung" for i in range(900, 1200))
