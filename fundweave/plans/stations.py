@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundweave.operators.nearby import nearest_place
 from fundweave.operators.stations import (station_capacity_mismatch,
                                           station_hourly_availability, station_latest_status,
                                           station_outage_periods)
@@ -48,6 +49,22 @@ def latest_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                  read_table(spark, base_dir, "station_information"))
 
 
+def neighbour_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every station, the nearest other one with bikes to rent and the nearest with free docks.
+
+    Stations at latitude and longitude 0 have no known place and are left out.
+    """
+    stations = read_table(spark, base_dir, "station_information").where("lat != 0 OR lon != 0")
+    places = stations.select(F.col("station_id").alias("id"), "lat", "lon")
+    latest = latest_status_report(spark, base_dir).withColumnRenamed("station_id", "id")
+    report = stations.select("station_id")
+    for kind, offer in (("bike", "is_renting AND num_bikes_available > 0"),
+                        ("dock", "is_returning AND num_docks_available > 0")):
+        nearest = nearest_place(places, places.join(latest.where(offer), "id", "left_semi"))
+        report = report.join(nearest.toDF("station_id", f"{kind}_station_id", f"{kind}_distance_m"), "station_id", "left")
+    return report
+
+
 def hourly_availability_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average bikes and docks available per station and hour of day."""
     return station_hourly_availability(read_table(spark, base_dir, "station_status"))

@@ -76,3 +76,22 @@ spells AS (
 SELECT station_id, fetched_at AS empty_since, fetched_at + INTERVAL 30 MINUTE AS alert_at
 FROM spells WHERE empty AND (ended_at IS NULL OR ended_at >= fetched_at + INTERVAL 30 MINUTE)
 """
+
+STATION_NEIGHBOURS = """
+WITH latest AS (
+  SELECT * FROM station_status
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY last_reported DESC, fetched_at DESC) = 1),
+placed AS (SELECT station_id, radians(lat) AS lat, radians(lon) AS lon FROM station_information WHERE lat <> 0 OR lon <> 0),
+pairs AS (
+  SELECT a.station_id, b.station_id AS other,
+         CAST(round(2 * 6371000 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2)
+              + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))))) AS BIGINT) AS distance_m
+  FROM placed a JOIN placed b ON a.station_id <> b.station_id),
+bikes AS (SELECT p.* FROM pairs p JOIN latest l ON l.station_id = other WHERE is_renting AND num_bikes_available > 0
+          QUALIFY ROW_NUMBER() OVER (PARTITION BY p.station_id ORDER BY distance_m, other) = 1),
+docks AS (SELECT p.* FROM pairs p JOIN latest l ON l.station_id = other WHERE is_returning AND num_docks_available > 0
+          QUALIFY ROW_NUMBER() OVER (PARTITION BY p.station_id ORDER BY distance_m, other) = 1)
+SELECT p.station_id, b.other AS bike_station_id, b.distance_m AS bike_distance_m,
+       d.other AS dock_station_id, d.distance_m AS dock_distance_m
+FROM placed p LEFT JOIN bikes b ON b.station_id = p.station_id LEFT JOIN docks d ON d.station_id = p.station_id
+"""

@@ -1,15 +1,10 @@
-"""JSON-lines documents and JDBC exports."""
+"""Exports to outside databases."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_json_lines(docs: DataFrame, path: str, column: str = "json") -> None:
-    """Write one document per line as text files under ``path`` (a new folder)."""
-    docs.select(column).write.mode("errorifexists").text(path)
-
-
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                 num_partitions: int | None = None, batch_size: int = 10000) -> None:
     """Replace ``table`` in an outside database with the rows of ``df``.
