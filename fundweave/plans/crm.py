@@ -19,7 +19,9 @@ from fundweave.operators import gift_credit
 from fundweave.operators import giving
 from fundweave.operators import near_matches
 from fundweave.operators import people
+from fundweave.operators import regular_giving
 from fundweave.operators import repeat_giving
+from fundweave.operators import response_sets
 from fundweave.operators import staging
 from fundweave.operators.current_state import latest_by_key
 from fundweave.session import run_dir, store_step
@@ -315,6 +317,16 @@ def near_match_report(spark: SparkSession, base_dir: str, least: float = 0.7) ->
     return near_matches.similar_pairs(contacts, least, "Id").toDF("contact_id", "other_contact_id", "similarity")
 
 
+def regular_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Donors who give monthly, quarterly or yearly, and when their next gift is due."""
+    return regular_giving.regular_series(newest_rows(spark, base_dir, "crm_opportunity"))
+
+
+def response_set_report(spark: SparkSession, base_dir: str, min_contacts: int = 3) -> DataFrame:
+    """Sets of campaigns that the same contacts responded to, with the number of contacts."""
+    return response_sets.response_sets(newest_rows(spark, base_dir, "crm_campaign_member"), min_contacts)
+
+
 def newest_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """The raw rows of ``table``, each record only in its newest version."""
     return latest_by_key(read_table(spark, base_dir, table), ["Id"], "LastModifiedDate")
