@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from fundweave.session import store_step
 
 KEY_BITS = 4
-#: Candidates of a query whose whole vectors are compared.
-RERANKED = 64
 #: Queries on the sample that measure the window.
 TRIED = 512
 
@@ -144,6 +142,9 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
     for own in np.sort(keys, axis=1):
         index.bounds.append(own[np.arange(1, ranges) * len(own) // ranges])
     reach = max(window * ranges / 2, 0.5)
+    # Rounded vectors hardly change the order, so the nearest are among twice as many candidates
+    # of their range, and among a few times as many of all ranges.
+    per_range, reranked = 2 * nearest + 6, 10 * nearest + 14
 
     def place(batches):
         for batch in batches:
@@ -177,7 +178,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
             # These products are whole numbers, so equal vectors tie; the smaller id goes first.
             rough = (codes_asked[start:start + 256] @ codes.T).astype(np.int64)
             order = rough * len(ids) - np.arange(len(ids))
-            best = np.argpartition(-order, min(RERANKED, len(ids) - 1), axis=1)[:, :RERANKED] if len(ids) else rough
+            best = np.argpartition(-order, min(per_range, len(ids) - 1), axis=1)[:, :per_range] if len(ids) else rough
             found.append((np.repeat(asked[start:start + 256], best.shape[1]), ids[best].ravel(),
                           np.take_along_axis(rough, best, axis=1).ravel()))
         return pa.table(dict(zip(("first", "id", "rough"), map(np.concatenate, zip(*found)))))
@@ -193,7 +194,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
                 .groupBy("curve", "range").applyInArrow(compare, "first long, id long, rough long"))
     by_rough = Window.partitionBy("first").orderBy(F.desc("rough"), "id")
     chosen = (compared.groupBy("first", "id").agg(F.max("rough").alias("rough"))
-              .withColumn("place", F.row_number().over(by_rough)).where(F.col("place") <= RERANKED))
+              .withColumn("place", F.row_number().over(by_rough)).where(F.col("place") <= reranked))
     whole = (chosen.join(candidates.select("id", "vector"), "id")
              .join(firsts.withColumnRenamed("vector", "asked"), "first"))
     by_score = Window.partitionBy("first").orderBy(F.desc("score"), "id")
