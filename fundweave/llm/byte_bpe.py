@@ -32,9 +32,9 @@ WORDS = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
                       .replace(r"\S", r"\P{White_Space}"))
 #: A space inside a run of white space; elsewhere a space always starts a new word.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 6_000_000
 #: Fewest and most parts that the distinct words are dealt to.
-BUCKETS = (64, 65_536)
+BUCKETS = (256, 65_536)
 WORD_ROW = "block long, mark long, bucket int, numbers binary, words binary"
 IDS_ROW = "block long, mark long, numbers binary, sizes binary, ids binary"
 DOCS_ROW = "block long, mark long, doc long, numbers binary"
@@ -153,11 +153,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     be readable on every machine.  ``docs`` is read twice and must give the same rows in the
     same order both times, as a stored table does; if it doesn't, the job fails.  A task
     holds the distinct words of one of the ``buckets`` at a time; unless their number is given,
-    there are as many as blocks of documents, so that a bucket doesn't grow with the corpus.
+    there are four for each block of documents, so that a bucket doesn't grow with the corpus.
     """
     if buckets is None:
         chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-        buckets = min(max(chars // BLOCK_CHARS, BUCKETS[0]), BUCKETS[1])
+        buckets = min(max(4 * chars // BLOCK_CHARS, BUCKETS[0]), BUCKETS[1])
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     words = texts.mapInArrow(lambda batches: _distinct_words(batches, buckets), WORD_ROW)
     numbered = texts.mapInArrow(_numbered_documents, DOCS_ROW)

@@ -130,10 +130,10 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, siz
                         "clusters")
     order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
     first = stored.orderBy(order, "parts").limit(clusters).collect()
-    schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
     if not first:
-        return stored.select(F.col("id").alias(id_col)).join(spark.createDataFrame([], f"{schema}, distance long")) \
-            .select(id_col, "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+        return stored.selectExpr(f"id AS `{id_col}`", "CAST(NULL AS int) AS cluster", "CAST(NULL AS long) AS distance",
+                                 "CAST(NULL AS long) AS cluster_inertia", "CAST(NULL AS long) AS inertia",
+                                 "CAST(NULL AS string) AS centroid_sha256")
     tree = vantage_tree(np.array([row.parts for row in first], np.int64))
     for _ in range(rounds):
         tree = vantage_tree(_move(stored, tree))
@@ -152,6 +152,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, siz
     digests = [hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest()
                for centroid in tree.centroids]
     report = spark.createDataFrame(
-        [(number, total, sum(sums.values()), digests[number]) for number, total in sums.items()], schema)
+        [(number, total, sum(sums.values()), digests[number]) for number, total in sums.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return assigned.join(F.broadcast(report), "cluster").select(
         F.col("id").alias(id_col), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
