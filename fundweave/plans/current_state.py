@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundweave.operators.current_state import latest_by_key, null_key_rows
 from fundweave.session import run_dir, shared_dir
-from fundweave.sinks.batches import BatchTable
+from fundweave.sinks.batches import UNNUMBERED, BatchTable
 from fundweave.sinks.tables import replace_table
 from fundweave.sources.tables import read_table
 
@@ -32,8 +32,12 @@ class CurrentStateTable:
 
     def read(self) -> DataFrame | None:
         """One row per key; None before the first merge."""
-        held = self.changes.read()
-        return None if held is None else self.newest(held.drop("batch"))
+        batches = self.changes.numbers()
+        if not batches:
+            return None
+        held = self.changes.read().drop("batch")
+        # A single batch was already settled when it was stored.
+        return held if len(batches) == 1 and batches[0] != UNNUMBERED else self.newest(held)
 
     def rejects(self) -> DataFrame | None:
         held = self.set_aside.read()
@@ -53,11 +57,10 @@ class CurrentStateTable:
         self.changes.write(self.newest(changes), batch_id)
 
 
-def merge_current_state(spark: SparkSession, base_dir: str, table: str,
-                        root: str | None = None) -> DataFrame:
+def merge_current_state(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Merge every raw row of ``table`` into a new current-state table and return it."""
-    state = CurrentStateTable(spark, f"{root or run_dir(spark, 'state')}/{table}")
-    state.merge(read_table(spark, base_dir, table))
+    state = CurrentStateTable(spark, f"{run_dir(spark, 'state')}/{table}")
+    state.merge(read_table(spark, base_dir, table), batch_id=0)
     return state.read()
 
 

@@ -20,9 +20,20 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, *part_by: str):
         self.spark, self.path, self.part_by = spark, path.rstrip("/"), part_by
 
-    def exists(self, name: str) -> bool:
+    def _files(self, name: str = ""):
+        """The file system of a folder of this table, and the folder in it."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self, name: str = "") -> bool:
+        files, path = self._files(name)
+        return files.exists(path)
+
+    def numbers(self) -> list[int]:
+        """The numbers of the stored batches, ``UNNUMBERED`` included."""
+        files, path = self._files()
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch; without a number its rows are added to those without one."""
@@ -35,4 +46,4 @@ class BatchTable:
 
     def read(self) -> DataFrame | None:
         """All rows with their ``batch``; None before the first batch."""
-        return self.spark.read.parquet(self.path) if self.exists("") else None
+        return self.spark.read.parquet(self.path) if self.exists() else None
