@@ -17,7 +17,8 @@ def store_copy(rows: DataFrame, key: str, path: str, parts: int = PARTS) -> Data
     part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
     (rows.where(F.col(key).isNotNull()).withColumn("part", part).repartition("part")
      .write.partitionBy("part").parquet(path))
-    return rows.sparkSession.read.schema(StructType(rows.schema.fields + [StructField("part", IntegerType())])).parquet(path)
+    columns = StructType(rows.schema.fields + [StructField("part", IntegerType())])
+    return rows.sparkSession.read.schema(columns).parquet(path)
 
 
 def part_checksums(copy: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def part_checksums(copy: DataFrame) -> DataFrame:
               for i, name in enumerate(copy.columns) if name != "part"]
     row = F.xxhash64(*values)
     return copy.groupBy("part").agg(F.struct(
-        F.count("*").alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("sum"), F.bit_xor(row).alias("xor")).alias("checksum"))
+        F.count("*").alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("sum"),
+        F.bit_xor(row).alias("xor")).alias("checksum"))
 
 
 def record_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -42,7 +44,8 @@ def record_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     sums = part_checksums(old).join(part_checksums(new).withColumnRenamed("checksum", "other"), "part", "full")
     parts = [row.part for row in sums.where(~F.col("checksum").eqNullSafe(F.col("other"))).select("part").collect()]
     before, after = (copy.where(F.col("part").isin(parts)).select(F.col(key).alias("key"), F.struct(
-        *[f"`{name}`" for name in copy.columns if name != "part"]).alias(side)) for copy, side in ((old, "old"), (new, "new")))
+        *[f"`{name}`" for name in copy.columns if name != "part"]).alias(side))
+        for copy, side in ((old, "old"), (new, "new")))
     differs = [F.when(~F.col(f"old.`{name}`").eqNullSafe(F.col(f"new.`{name}`")), F.lit(name))
                for name in new.columns if name != "part"]
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

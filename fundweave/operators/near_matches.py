@@ -36,8 +36,8 @@ def similar_pairs(records: DataFrame, least: float = 0.7, id_col: str = "id", te
     """
     if not 0.5 < least <= 1:
         raise ValueError("the least similarity must be over 0.5 and at most 1")
-    texts = (records.select(F.col(text_col).alias("text")).distinct().select("text", letter_pieces(F.col("text")).alias("pieces"))
-             .where(F.size("pieces") > 0))
+    texts = (records.select(F.col(text_col).alias("text")).distinct()
+             .select("text", letter_pieces(F.col("text")).alias("pieces")).where(F.size("pieces") > 0))
     found = texts.select("text", F.size("pieces").alias("n"), F.explode("pieces").alias("piece"))
     counts = found.groupBy("piece").agg(F.count("*").alias("texts"))
     ordered = store_step(found.join(counts, "piece").groupBy("text", "n").agg(
@@ -64,7 +64,8 @@ def similar_pairs(records: DataFrame, least: float = 0.7, id_col: str = "id", te
     similarity = F.size(F.array_intersect("pieces_a", "pieces_b")) / F.size(F.array_union("pieces_a", "pieces_b"))
     similar = compared.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= least)
     same = texts.select(F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(1.0).alias("similarity"))
-    first, second = (records.select(F.col(id_col).alias(f"id_{side}"), F.col(text_col).alias(f"text_{side}")) for side in "ab")
+    first, second = (records.select(F.col(id_col).alias(f"id_{side}"), F.col(text_col).alias(f"text_{side}"))
+                     for side in "ab")
     pairs = similar.unionByName(same).join(first, "text_a").join(second, "text_b")
     return (pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("id_a") < F.col("id_b")))
             .select(F.least("id_a", "id_b").alias("id"), F.greatest("id_a", "id_b").alias("other_id"), "similarity"))

@@ -45,3 +45,25 @@ def person_giving(people: DataFrame, gifts: DataFrame) -> DataFrame:
                    F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("person_giving_amount")))
     return people.join(totals, "person_id").select("contact_id", "person_id", "person_contacts",
                                                    "person_gift_count", "person_giving_amount")
+
+
+def golden_records(people: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One record per person, made of the newest filled details of the contacts that belong to them.
+
+    ``people`` is :func:`person_of_contact` of ``contacts``, which hold one row per id.  First and
+    last name come from one contact, and so do the four mailing fields, so that names and addresses
+    don't mix.  Of equally new contacts the one with the least id counts.  Where no contact has a
+    detail, the newest contact's value is taken as it is.
+    """
+    def newest(values: Column | str, filled: str) -> Column:
+        is_filled = F.coalesce(F.trim(filled) != "", F.lit(False))
+        return F.min_by(values, F.struct(~is_filled, -F.unix_micros("LastModifiedDate"), F.col("Id")))
+
+    address = ["MailingCity", "MailingState", "MailingPostalCode", "MailingCountry"]
+    rows = contacts.join(people.withColumnRenamed("contact_id", "Id"), "Id").groupBy("person_id").agg(
+        F.count("*").alias("contacts"), F.bool_and("IsDeleted").alias("is_deleted"),
+        newest(F.struct("FirstName", "LastName"), "FirstName").alias("name"), newest("Email", "Email").alias("email"),
+        newest("Phone", "Phone").alias("phone"), newest(F.struct(*address), "MailingPostalCode").alias("address"))
+    return rows.select("person_id", "contacts", "is_deleted", "name.*", "email", "phone", "address.*").withColumnsRenamed({
+        "FirstName": "first_name", "LastName": "last_name", "MailingCity": "mailing_city",
+        "MailingState": "mailing_state", "MailingPostalCode": "mailing_postal_code", "MailingCountry": "mailing_country"})

@@ -311,6 +311,13 @@ def merged_donor_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.person_giving(stored, newest_rows(spark, base_dir, "crm_opportunity"))
 
 
+def golden_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per person with their newest known details, stored as table ``donor_golden_record``."""
+    contacts = newest_rows(spark, base_dir, "crm_contact")
+    records = people.golden_records(people.person_of_contact(contacts), contacts)
+    return replace_table(records, "donor_golden_record", run_dir(spark, "people"))
+
+
 def near_match_report(spark: SparkSession, base_dir: str, least: float = 0.7) -> DataFrame:
     """Pairs of contacts with almost the same name and city, to review misspelt duplicates."""
     contacts = newest_rows(spark, base_dir, "crm_contact").select("Id", near_matches.name_and_city().alias("text"))

@@ -55,7 +55,8 @@ class ResponseGifts:
             F.col("LastModifiedDate").alias("response_version"), part_of("ContactId")).distinct()
         given = gifts.where("IsWon AND ContactId IS NOT NULL").select(
             F.col("Id").alias("opportunity_id"), F.col("ContactId").alias("contact_id"), F.col("Amount").alias("amount"),
-            F.col("CloseDate").alias("day"), F.col("LastModifiedDate").alias("gift_version"), part_of("ContactId")).distinct()
+            F.col("CloseDate").alias("day"), F.col("LastModifiedDate").alias("gift_version"),
+            part_of("ContactId")).distinct()
 
         pairs = gifts_after_responses(responses, given, self.days)
         earlier = held_rows(self.gifts, responses, "contact_id", batch_id)

@@ -1,7 +1,7 @@
 """Current-state upserts fed by change streams.
 
-``stream_into_state`` appends each micro-batch to a ``CurrentStateTable``; the merge is "newest version wins", so late rows, replays and any
-batch order give the same table.
+``stream_into_state`` stores each micro-batch in a ``CurrentStateTable``; the merge is "newest
+version wins", so late rows, replays and any batch order give the same table.
 """
 
 from __future__ import annotations

@@ -42,3 +42,23 @@ def test_people_match_plain_search(spark, request, which):
             totals[root(g.ContactId)][2] += g.Amount or 0
     got = {r.contact_id: tuple(r)[1:] for r in crm.merged_donor_report(spark, folder).collect()}
     assert got == {c: (root(c), *totals[root(c)]) for c in contacts}
+
+
+def test_golden_records_match_a_plain_choice(spark, odd):
+    contacts, members = newest(spark, odd, "crm_contact"), {}
+    for r in crm.merged_donor_report(spark, odd).select("contact_id", "person_id").collect():
+        members.setdefault(r.person_id, []).append(contacts[r.contact_id])
+
+    def chosen(own, filled):
+        return min(own, key=lambda r: (not (r[filled] or "").strip(" "), -r.LastModifiedDate.timestamp(), r.Id))
+
+    expected = {}
+    for person, own in members.items():
+        name, place = chosen(own, "FirstName"), chosen(own, "MailingPostalCode")
+        expected[person] = (len(own), all(r.IsDeleted for r in own), name.FirstName, name.LastName,
+                            chosen(own, "Email").Email, chosen(own, "Phone").Phone, place.MailingCity,
+                            place.MailingState, place.MailingPostalCode, place.MailingCountry)
+    found = crm.golden_record_report(spark, odd)
+    assert found.columns[:6] == ["person_id", "contacts", "is_deleted", "first_name", "last_name", "email"]
+    assert {r.person_id: tuple(r)[1:] for r in found.collect()} == expected
+    assert any(len(own) > 1 for own in members.values())
