@@ -34,7 +34,7 @@ WORDS = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 BLOCK_CHARS = 6_000_000
 #: Fewest and most parts that the distinct words are dealt to.
-BUCKETS = (256, 65_536)
+BUCKETS = (64, 65_536)
 WORD_ROW = "block long, mark long, bucket int, numbers binary, words binary"
 IDS_ROW = "block long, mark long, numbers binary, sizes binary, ids binary"
 DOCS_ROW = "block long, mark long, doc long, numbers binary"
@@ -89,17 +89,28 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
         yield name, block
 
 
+@lru_cache(maxsize=None)
+def _compressor(level: int) -> zstandard.ZstdCompressor:
+    """One compressor per process: each holds a large work space."""
+    return zstandard.ZstdCompressor(level=level)
+
+
+@lru_cache(maxsize=1)
+def _decompressor() -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor()
+
+
 def pack_ints(values: np.ndarray) -> bytes:
     """Non-negative 32-bit integers, compressed.
 
     Bytes of equal weight lie together, so the mostly zero high bytes cost nothing.
     """
     planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return _compressor(1).compress(planes.tobytes())
 
 
 def unpack_ints(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    planes = np.frombuffer(_decompressor().decompress(packed), np.uint8)
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
@@ -113,7 +124,6 @@ def _batch(ddl: str, rows: list[tuple]) -> pa.RecordBatch:
 
 def _distinct_words(batches, buckets: int):
     """A row per bucket of a block's distinct words; the bucket depends on the word alone."""
-    compressor = zstandard.ZstdCompressor(level=3)
     for name, block in _blocks(batches):
         words = np.array(list(block.numbers), object)
         bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
@@ -123,7 +133,7 @@ def _distinct_words(batches, buckets: int):
         for i, own in enumerate(np.split(order, ends[:-1])):
             if len(own):
                 rows.append((name, block.mark, i, pack_ints(np.diff(own, prepend=0)),
-                             compressor.compress(json.dumps(words[own].tolist()).encode())))
+                             _compressor(3).compress(json.dumps(words[own].tolist()).encode())))
         yield _batch(WORD_ROW, rows)
 
 
@@ -153,11 +163,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     be readable on every machine.  ``docs`` is read twice and must give the same rows in the
     same order both times, as a stored table does; if it doesn't, the job fails.  A task
     holds the distinct words of one of the ``buckets`` at a time; unless their number is given,
-    there are four for each block of documents, so that a bucket doesn't grow with the corpus.
+    there are as many as blocks of documents, so that a bucket doesn't grow with the corpus.
     """
     if buckets is None:
         chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-        buckets = min(max(4 * chars // BLOCK_CHARS, BUCKETS[0]), BUCKETS[1])
+        buckets = min(max(chars // BLOCK_CHARS, BUCKETS[0]), BUCKETS[1])
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     words = texts.mapInArrow(lambda batches: _distinct_words(batches, buckets), WORD_ROW)
     numbered = texts.mapInArrow(_numbered_documents, DOCS_ROW)
@@ -170,7 +180,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
                 if own != bucket:
                     bucket, known = own, {}
                 ids = []
-                for word in json.loads(zstandard.ZstdDecompressor().decompress(packed)):
+                for word in json.loads(_decompressor().decompress(packed)):
                     if word not in known:
                         known[word] = np.array(encoding.encode_ordinary(word), "<u4").tobytes()
                     ids.append(known[word])
