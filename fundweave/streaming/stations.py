@@ -117,7 +117,12 @@ class EmptyStationAlerts:
 
 def stream_empty_stations(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raise one alert per spell of 30 minutes in which a station had no bikes; returns the alerts."""
+    """Raise one alert per spell of 30 minutes in which a station had no bikes; returns the alerts.
+
+    Reports must arrive in the order of fetched_at.  What has landed since the last run is one batch,
+    in which order doesn't matter; with ``max_files_per_trigger`` files are read in the order of
+    their modification times, so these must differ.
+    """
     root = root or run_dir(spark, "empty_stations")
     alerts = EmptyStationAlerts(spark, f"{root}/tables")
     changes = alerts.changes(table_stream(spark, base_dir, "station_status", max_files_per_trigger))

@@ -23,6 +23,8 @@ def test_alerts_match_sql_over_restarts(spark, odd, scratch, parts):
     os.makedirs(inbox)
     for i, rows in enumerate(np.array_split(np.arange(table.num_rows), parts)):
         pq.write_table(table.take(rows), f"{inbox}/station_status-{i}.parquet")
+        # Files are read in the order of their times, which may be equal if written at once.
+        os.utime(f"{inbox}/station_status-{i}.parquet", (1_800_000_000 + i, 1_800_000_000 + i))
         if i % 2 or i == parts - 1:
             out = stations.stream_empty_stations(spark, inbox, root=f"{scratch}/job", max_files_per_trigger=1)
     assert out.count() > 0
