@@ -7,8 +7,9 @@ size; a query is compared with all vectors of the ranges around its own key, and
 of all curves are merged.  How far it must look is measured on a sample: the more structure
 the vectors have, the less.
 
-Ranges hold vectors rounded to one byte per component.  They choose the candidates, whose
-whole vectors are then fetched to rank them exactly.
+Ranges hold rounded vectors.  They choose the candidates, whose whole vectors are then
+fetched to rank them exactly.  One byte per component is enough to tell most vectors apart;
+where they lie closer together, as in dense clusters or far from the origin, more are used.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from fundweave.session import store_step
 KEY_BITS = 4
 #: Queries on the sample that measure the window.
 TRIED = 512
+#: Whole numbers that components are rounded to, with the steps from 0 to 1.  Products of such
+#: vectors are exact in double precision.
+ROUNDINGS = ((np.int8, 127), (np.int16, 32_767), (np.int32, 1 << 22))
 
 
 @dataclass(frozen=True)
@@ -84,14 +88,23 @@ def fit_curves(sample: np.ndarray, curves: int, dimensions: int) -> CurveIndex:
     return CurveIndex(projections, np.array(levels), [])
 
 
-def needed_window(places: np.ndarray, sample: np.ndarray, nearest: int, recall: float) -> float:
+def tried_rows(query: np.ndarray) -> np.ndarray:
+    """The sample's rows to measure on: its queries, which may differ from the other rows, or any
+    rows if there are too few queries."""
+    rows = np.flatnonzero(query)
+    rows = rows if len(rows) >= TRIED // 4 else np.arange(len(query))
+    return np.random.default_rng(8).permutation(rows)[:TRIED]
+
+
+def needed_window(places: np.ndarray, sample: np.ndarray, nearest: int, recall: float,
+                  tried: np.ndarray | None = None) -> float:
     """The share of all vectors around a query, on each curve, that holds ``recall`` of its
     neighbours on one curve at least.
 
     ``places`` (curves x vectors) tells how far along each curve the sample's vectors lie, from
     0 to 1.  The neighbours are the true ones within the sample.
     """
-    tried = np.random.default_rng(8).permutation(len(sample))[:TRIED]
+    tried = tried_rows(np.ones(len(sample), bool)) if tried is None else tried
     scores = sample[tried] @ sample.T
     scores[np.arange(len(tried)), tried] = -2
     near = np.argsort(-scores, axis=1)[:, :nearest]
@@ -99,6 +112,28 @@ def needed_window(places: np.ndarray, sample: np.ndarray, nearest: int, recall:
     return min(1.0, 2 * float(np.quantile(apart, recall)))
 
 
+def closeness(asked: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A number per pair of rounded vectors that grows as their distance shrinks, for each row of
+    ``asked``.  Unlike their product it hardly suffers from the rounding of close vectors."""
+    return 2 * (asked @ others.T) - np.einsum("nd,nd->n", others, others)
+
+
+def needed_rounding(sample: np.ndarray, tried: np.ndarray, kept: float = 0.99) -> tuple[type, int]:
+    """The coarsest of ``ROUNDINGS`` that leaves the nearest vector among the first three for a
+    share ``kept`` of the ``tried`` rows."""
+    own = np.arange(len(tried)), tried
+    scores = sample[tried] @ sample.T
+    scores[own] = -2
+    for kind, steps in ROUNDINGS[:-1]:
+        whole = np.round(sample * steps)
+        rough = closeness(whole[tried], whole)
+        rough[own] = -np.inf
+        first = np.argpartition(-rough, min(3, len(sample) - 1), axis=1)[:, :3]
+        if np.mean(np.take_along_axis(scores, first, axis=1).max(axis=1) >= scores.max(axis=1) - 1e-14) >= kept:
+            return kind, steps
+    return ROUNDINGS[-1]
+
+
 def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col: str = "vec_id",
                     vector_col: str = "embedding", curves: int = 16, dimensions: int = 8,
                     recall: float = 0.96, range_rows: int = 2048, sample_rows: int = 20_000) -> DataFrame:
@@ -107,8 +142,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
     ``is_query`` is a SQL condition on the rows; candidates are all rows but the query's own.
     The score is the cosine in double precision, ties go to the smaller id.  Vectors that are
     NULL, empty, zero, or hold a NULL or non-finite component take no part; shorter vectors
-    count as padded with zeros.  Every vector is indexed; only the grid, the key ranges and the
-    window are fitted, on a sample of at most ``sample_rows`` vectors.  The window is the smallest
+    count as padded with zeros.  Every vector is indexed; only the grid, the key ranges, the window
+    and the rounding are fitted, on a sample of at most ``sample_rows`` vectors.  The window is the smallest
     that finds ``recall`` of the sample's true neighbours.  Ranges have at most ``range_rows``
     vectors, and fewer where the window is narrower than that.
     """
@@ -123,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
     # searched once, under its smallest id, whatever the number of its copies.
     same = Window.partitionBy("vector").orderBy("id")
     candidates = store_step(usable.withColumn("copy", F.row_number().over(same))
-                            .where(F.col("copy") <= nearest + 1).select("id", "vector", "copy"), "vectors")
+                            .where(F.col("copy") <= nearest + 1).select("id", "vector", "copy", "query"), "vectors")
     firsts = candidates.where("copy = 1").select(F.col("id").alias("first"), "vector")
     queries = store_step(usable.where("query").join(firsts, "vector")
                          .select(F.col("id").alias("query_id"), "first"), "queries")
@@ -131,12 +166,15 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
     schema = f"query_id long, rank int, {id_col} long, score double"
     if not total:
         return spark.createDataFrame([], schema)
-    sample = candidates.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()
+    sample = candidates.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select(
+        "vector", F.coalesce("query", F.lit(False)).alias("query")).toPandas()
+    tried = tried_rows(sample["query"].to_numpy(bool))
     sample = unit_vectors(sample["vector"], size)
     index = fit_curves(sample, curves, dimensions)
     keys = np.array([index.keys(sample, curve) for curve in range(curves)])
     places = np.argsort(np.argsort(keys, axis=1), axis=1) / len(sample)
-    window = needed_window(places, sample, nearest, recall) if len(sample) > 1 else 1.0
+    window = needed_window(places, sample, nearest, recall, tried) if len(sample) > 1 else 1.0
+    kind, steps = needed_rounding(sample, tried)
     # Half a window spans two ranges, so that it is hardly widened by their borders.
     ranges = max(1, math.ceil(total / range_rows), math.ceil(min(4 / max(window, 1e-6), total / (4 * nearest))))
     for own in np.sort(keys, axis=1):
@@ -152,7 +190,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
             if not len(ids):
                 continue
             units = unit_vectors(batch.column(1).to_pylist(), size)
-            codes = pa.array([code.tobytes() for code in np.round(units * 127).astype(np.int8)], pa.binary())
+            codes = pa.array([code.tobytes() for code in np.round(units * steps).astype(kind)], pa.binary())
             for curve in range(curves):
                 keys = index.keys(units, curve)
                 own = np.searchsorted(index.bounds[curve], keys, side="right")
@@ -170,13 +208,14 @@ def nearest_vectors(vectors: DataFrame, is_query: str, nearest: int = 5, id_col:
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         query, ids = table["query"].to_numpy(), table["id"].to_numpy()
-        codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.int8).reshape(len(ids), size).astype(np.float32)
+        codes = np.frombuffer(b"".join(table["code"].to_pylist()), kind).reshape(len(ids), size)
+        codes = codes.astype(np.float32 if kind is np.int8 else np.float64)
         asked, codes_asked = ids[query], codes[query]
         ids, codes = ids[~query], codes[~query]
         found = [(asked[:0], ids[:0], np.zeros(0, np.int64))]
         for start in range(0, len(asked), 256):
-            # These products are whole numbers, so equal vectors tie; the smaller id goes first.
-            rough = (codes_asked[start:start + 256] @ codes.T).astype(np.int64)
+            # These are whole numbers, so equal vectors tie; the smaller id goes first.
+            rough = closeness(codes_asked[start:start + 256], codes).astype(np.int64)
             order = rough * len(ids) - np.arange(len(ids))
             best = np.argpartition(-order, min(per_range, len(ids) - 1), axis=1)[:, :per_range] if len(ids) else rough
             found.append((np.repeat(asked[start:start + 256], best.shape[1]), ids[best].ravel(),

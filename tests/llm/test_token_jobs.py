@@ -228,6 +228,36 @@ def test_neighbours(spark):
     assert neighbours.nearest_vectors(df.limit(0), "vec_id = 0").count() == 0
 
 
+def share_found(spark, vectors):
+    """The share of the true five nearest that are found for every fiftieth vector."""
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_vectors(df, "vec_id % 50 = 0").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query, ids in found.items():
+        scores = units @ units[query]
+        scores[query] = -2
+        hits += np.sum(scores[ids] >= np.sort(scores)[-5] - 1e-15)
+    return hits / (5 * len(range(0, len(vectors), 50)))
+
+
+def test_neighbours_among_vectors_that_lie_close_together(spark):
+    rng = np.random.default_rng(6)
+    far_from_origin = rng.normal(size=(4000, 32)) * 0.05 + rng.normal(size=32)
+    dense_clusters = rng.normal(size=(10, 32))[rng.integers(0, 10, 4000)] + rng.normal(size=(4000, 32)) * 0.002
+    assert share_found(spark, far_from_origin) >= 0.9
+    assert share_found(spark, dense_clusters) >= 0.9
+
+
+def test_neighbours_of_queries_unlike_the_other_vectors(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(100, 32))[rng.integers(0, 100, 8000)] + rng.normal(size=(8000, 32)) * 0.1
+    vectors[::50] = rng.normal(size=(160, 32))
+    assert share_found(spark, vectors) >= 0.9
+
+
 def test_structured_vectors_need_a_narrow_window():
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(200, 32))
