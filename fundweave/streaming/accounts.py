@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fundweave.plans.accounts import RECORD_NO, SOURCE_PATH, stored_names, table_name_for, union_columns
 from fundweave.plans.current_state import CurrentStateTable
+from fundweave.sinks.batches import BatchTable
 from fundweave.sinks.tables import replace_table
 from fundweave.session import run_dir, shared_dir
 from fundweave.sources import csv_records
@@ -73,18 +74,21 @@ class AccountFileLoader:
         (judged.where(F.col("status") == "quarantined")
          .select("account_code", "path", "landed_at", F.col("error").alias("reason"))
          .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}"))
-        (parsed.where(F.col("record_no") > 0)
-         .join(judged.where(F.col("status") == "loaded").select("delivery", "account_code", "header"),
-               F.col("path") == F.col("delivery"), "inner")
-         .select("account_code", "delivery", "record_no", "header", "fields",
-                 F.lit(batch_id).alias("batch"))
+        (loaded_records(parsed, judged).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("account_code", "batch").parquet(self.records_path))
         self.state.merge(judged, batch_id)
         touched = judged.join(owners, F.col("account_code") == F.col("owner"), "left_semi")
-        codes = [r["account_code"] for r in touched.select("account_code").distinct().collect()]
+        codes = touched.select("account_code").distinct()
+        # Settled once for all accounts; the driver gets their names and different headers.
+        current = (self.state.read().where(F.col("status") == "loaded")
+                   .select("account_code", "path", "delivery", "header")
+                   .join(codes, "account_code", "left_semi").checkpoint())
+        headers = {r["account_code"]: [] for r in codes.collect()}
+        for r in current.select("account_code", "header").distinct().collect():
+            headers[r["account_code"]].append(list(r["header"]))
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            list(pool.map(self.rebuild, sorted(codes)))
+            list(pool.map(lambda code: self.rebuild(code, current, headers[code]), sorted(headers)))
 
     def table_owners(self, deliveries: DataFrame) -> DataFrame:
         """(lower_code, owner): which spelling of a code owns the table of that name.
@@ -99,16 +103,20 @@ class AccountFileLoader:
         return codes.groupBy(F.lower("account_code").alias("lower_code")).agg(
             F.min_by("account_code", F.struct("new", "landed_at", "account_code")).alias("owner"))
 
-    def rebuild(self, code: str) -> None:
-        """Replace one account's table with the records of each path's current delivery."""
-        current = self.state.read().where((F.col("account_code") == code)
-                                          & (F.col("status") == "loaded"))
-        headers = [list(r["header"]) for r in current.select("header").distinct().collect()]
+    def logged_records(self, code: str) -> DataFrame:
+        """All logged records of one account; no other account's folder is listed or read."""
+        folder = f"account_code={code}"
+        if not BatchTable(self.spark, self.records_path).exists(folder):
+            return self.spark.createDataFrame([], LOGGED_RECORDS)
+        return (self.spark.read.schema(LOGGED_RECORDS).option("basePath", self.records_path)
+                .parquet(f"{self.records_path}/{folder}"))
+
+    def rebuild(self, code: str, current: DataFrame, headers: list[list[str]]) -> None:
+        """Replace one account's table with the records of each path's ``current`` delivery."""
         columns = union_columns(headers)
-        # The schema is stated because a first batch may hold no record to take it from.
-        records = (self.spark.read.schema(LOGGED_RECORDS).parquet(self.records_path)
-                   .where(F.col("account_code") == code)
-                   .join(current.select("delivery", "path"), "delivery", "inner"))
+        files = current.where(F.col("account_code") == code).select("delivery", "path")
+        # One row per file of the account is broadcast, never its records.
+        records = self.logged_records(code).join(F.broadcast(files), "delivery", "inner")
         cells = F.map_from_arrays(F.col("header"), F.col("fields"))
         names = stored_names(columns, (SOURCE_PATH, RECORD_NO))
         rows = records.select(F.col("path").alias(SOURCE_PATH), F.col("record_no").alias(RECORD_NO),
@@ -122,6 +130,15 @@ class AccountFileLoader:
         return self.spark.read.parquet(self.quarantine_path)
 
 
+def loaded_records(parsed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The parsed records of the deliveries that were judged as loaded, with their header."""
+    loaded = judged.where(F.col("status") == "loaded").select("delivery", "account_code", "header")
+    # The hint keeps the records, whose size Spark can't foresee, from being broadcast.
+    return (parsed.where(F.col("record_no") > 0).hint("merge")
+            .join(loaded, F.col("path") == F.col("delivery"), "inner")
+            .select("account_code", "delivery", "record_no", "header", "fields"))
+
+
 def stream_account_files(spark: SparkSession, base_dir: str, root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Load account files from the delivery feed as they land; returns each path's status."""

@@ -151,6 +151,26 @@ def test_account_file_stream_replay_after_failure(spark, odd, scratch):
         assert spark.table(f"account_{code}_raw_stg").count() == rows, code
 
 
+def test_records_of_account_files_stay_off_the_driver(spark, scratch):
+    # Made-up deliveries of two accounts.
+    rows = [("c/account_KA_1.csv", 1, "2026-01-01", "a,b\n1,2\n"), ("c/account_KB_1.csv", 2, "2026-01-01", "a\n3\n4\n")]
+    (spark.createDataFrame(rows, "path string, transfer_id long, landed_at string, body string")
+     .withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+     .write.parquet(f"{scratch}/in/landed_file.parquet"))
+    accounts.stream_account_files(spark, f"{scratch}/in", root=f"{scratch}/job")
+    loader = accounts.AccountFileLoader(spark, f"{scratch}/job/tables")
+    own = loader.logged_records("KB")
+    assert own.count() == 2 and all("account_code=KB/" in name for name in own.inputFiles())
+    assert loader.logged_records("KC").count() == 0
+    parsed = spark.createDataFrame([("d", 0, ["a"]), ("d", 1, ["1"]), ("e", 1, ["2"])],
+                                   "path string, record_no long, fields array<string>")
+    judged = spark.createDataFrame([("d", "KA", ["a"], "loaded"), ("e", "KA", ["a"], "quarantined")],
+                                   "delivery string, account_code string, header array<string>, status string")
+    records = accounts.loaded_records(parsed, judged)
+    assert [tuple(r) for r in records.collect()] == [("KA", "d", 1, ["a"], ["1"])]
+    assert "Broadcast" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_table_stored_as_a_folder_streams_added_files(spark, sf0001, scratch):
     gifts = spark.read.parquet(f"{sf0001}/crm_opportunity.parquet")
     first, second = gifts.where("pmod(hash(Id), 2) = 0"), gifts.where("pmod(hash(Id), 2) = 1")
