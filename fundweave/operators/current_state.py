@@ -25,7 +25,8 @@ def latest_by_key(rows: DataFrame, keys: list[str], version: str, keep: str = "l
     return (rows.where(present)
             .groupBy(*keys)
             .agg(pick(payload, F.col(version)).alias("r"))
-            .select(*[F.col("r")[c].alias(c) for c in columns]))
+            # The keys stay those grouped by, so that Spark knows how the rows are distributed.
+            .select(*[(F.col(c) if c in keys else F.col("r")[c]).alias(c) for c in columns]))
 
 
 def null_key_rows(rows: DataFrame, keys: list[str]) -> DataFrame:

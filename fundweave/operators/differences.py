@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-PARTS = 64
 
 
-def store_copy(rows: DataFrame, key: str, path: str, parts: int = PARTS) -> DataFrame:
-    """Store a copy in parts by a hash of its key, so that a part can be read alone.
+def store_copy(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Store a copy in buckets by its key, and return it with each row's ``part``, its bucket.
 
-    Rows without a key are left out.
+    There are as many buckets as the session has shuffle partitions.  So rows that were just
+    grouped by the key are stored where they are, and two copies are joined by it without moving
+    any row.  Rows without a key are left out.
     """
-    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-    (rows.where(F.col(key).isNotNull()).withColumn("part", part).repartition("part")
-     .write.partitionBy("part").parquet(path))
-    columns = StructType(rows.schema.fields + [StructField("part", IntegerType())])
-    return rows.sparkSession.read.schema(columns).parquet(path)
+    spark = rows.sparkSession
+    parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"copy_{uuid.uuid4().hex}"
+    (rows.where(F.col(key).isNotNull()).repartition(key).write.bucketBy(parts, key)
+     .option("path", path).saveAsTable(name, format="parquet"))
+    return spark.table(name).withColumn("part", F.pmod(F.hash(key), F.lit(parts)))
 
 
 def part_checksums(copy: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def record_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     ``change`` is 'added', 'removed' or 'changed'; ``changed_columns`` lists what differs, NULL
     equalling only NULL; ``new`` holds the new record, NULL if it was removed.  Keys are unique in
-    each copy.  Rows are only read and compared in parts whose checksums differ.
+    each copy.  Rows are only compared in parts whose checksums differ.
     """
     sums = part_checksums(old).join(part_checksums(new).withColumnRenamed("checksum", "other"), "part", "full")
     parts = [row.part for row in sums.where(~F.col("checksum").eqNullSafe(F.col("other"))).select("part").collect()]

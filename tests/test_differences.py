@@ -1,5 +1,7 @@
 """Differences between two stored copies of a table."""
 
+from pyspark.sql import functions as F
+
 from fundweave.operators.differences import part_checksums, record_changes, store_copy
 
 
@@ -19,3 +21,12 @@ def test_changes_between_copies(spark, scratch):
     empty = store_copy(spark.createDataFrame([], schema), "Id", f"{scratch}/empty")
     assert record_changes(empty, copies[0], "Id").count() == 2005
     assert record_changes(copies[0], copies[0], "Id").count() == 0
+
+
+def test_stored_copies_are_joined_where_they_lie(spark, scratch):
+    ids = spark.range(3000).select(F.col("id").cast("string").alias("Id"), F.lit("x").alias("a"))
+    copies = [store_copy(rows, "Id", f"{scratch}/{i}")
+              for i, rows in enumerate((ids, ids.withColumn("a", F.when(F.col("Id") != "7", F.col("a")))))]
+    changes = record_changes(*copies, "Id")
+    assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:3] for r in changes.collect()] == [("7", "changed", "a")]
