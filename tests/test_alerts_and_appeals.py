@@ -1,12 +1,14 @@
 """Empty-station alerts and gifts after responses, over stops, late rows and silent stations."""
 
 import datetime as dt
+import itertools
 import os
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fundweave.operators import near_matches
 from fundweave.plans import crm, crm_sql, stations_sql
 from fundweave.streaming import appeals, stations
 from tests.compare import assert_same, duck
@@ -74,3 +76,17 @@ def test_response_gifts_in_any_order(spark, odd, scratch):
 
 def test_near_matches_match_sql(spark, odd):
     assert_same(crm.near_match_report(spark, odd), duck(odd), crm_sql.CONTACT_NEAR_MATCHES)
+
+
+@pytest.mark.parametrize("block", [7, 50_000])
+def test_near_matches_of_common_names(spark, block):
+    """Names that many share are dealt to blocks, and no pair is lost or found twice."""
+    first = ["ann", "anna", "anne", "joanna", "zoë", "li", "jo", "", "maximilian", "max", "名前"]
+    texts = [f"{a} {b} {c}".strip() for a in first for b in ("smith", "smithers", "smyth") for c in ("anket bay", "anket falls")]
+    people = [(f"p{i:03}", text) for i, text in enumerate([*texts, *texts[:9], "li", "", None, "aaaaaaa", "aaa"])]
+    pieces = {i: {text[k:k + 3] for k in range(len(text or "") - 2)} for i, text in people}
+    want = sorted((a, b, len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]))
+                  for a, b in itertools.combinations(sorted(pieces), 2) if pieces[a] and pieces[b]
+                  and len(pieces[a] & pieces[b]) >= 0.7 * len(pieces[a] | pieces[b]))
+    found = near_matches.similar_pairs(spark.createDataFrame(people, "id string, text string"), 0.7, block=block)
+    assert sorted(map(tuple, found.collect())) == want
